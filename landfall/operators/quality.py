@@ -24,10 +24,8 @@ class QualityCheckError(RuntimeError):
 
     def __init__(self, failures: list[dict]):
         self.failures = failures
-        lines = ", ".join(
-            f"{f['table_name']}.{f['column_name'] or '*'} {f['check_name']} observed {f['observed']}" for f in failures
-        )
-        super().__init__(f"data quality check failed: {lines}")
+        detail = "; ".join(", ".join(f"{k}={v}" for k, v in f.items()) for f in failures)
+        super().__init__(f"data quality check failed: {detail}")
 
 
 def _passed(check: Column, observed: Column) -> Column:
