@@ -96,6 +96,12 @@ def primary_key_check(df: DataFrame, table: str, key: str) -> DataFrame:
     return _report(counts, table, [("primary_key", key, observed)])
 
 
+def distinct_rows_check(df: DataFrame, table: str) -> DataFrame:
+    """``distinct_rows``: rows minus distinct rows, NULLs equal to NULLs."""
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return _report(groups, table, [("distinct_rows", None, F.sum(F.col("_n") - 1))])
+
+
 def failures(report: DataFrame) -> list[dict]:
     """The failing rows of a report, collected (a report is a handful of rows)."""
     return [r.asDict() for r in report.where(~F.col("passed")).collect()]

@@ -179,3 +179,6 @@ ARRIVAL_COLUMNS = (
     "entdepu", "matflag", "biryear", "dtaddto", "gender", "insnum", "airline", "admnum", "fltno", "visatype",
 )
 PROFILE_MISSING_ARRIVALS_SQL = _profile_sql("arrivals", [(c, f'"{c}"') for c in ARRIVAL_COLUMNS])
+
+
+CLEAN_ARRIVALS_SQL = MODEL_SQL + "SELECT cicid, i94port, visatype FROM immigration"
