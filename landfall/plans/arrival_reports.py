@@ -15,6 +15,7 @@ from landfall.operators.ports import parse_port_lines
 from landfall.operators.profile import profile_missing
 from landfall.plans.model import MODEL_SQL
 from landfall.sources import RawInputs
+from landfall.sources.raw import ARRIVAL_COLUMNS
 
 
 def _count():
@@ -173,11 +174,6 @@ def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
     return " UNION ALL ".join(parts)
 
 
-ARRIVAL_COLUMNS = (
-    "cicid", "_c0", "i94yr", "i94mon", "i94cit", "i94res", "i94port", "arrdate", "i94mode", "i94addr",
-    "depdate", "i94bir", "i94visa", "count", "dtadfile", "visapost", "occup", "entdepa", "entdepd",
-    "entdepu", "matflag", "biryear", "dtaddto", "gender", "insnum", "airline", "admnum", "fltno", "visatype",
-)
 PROFILE_MISSING_ARRIVALS_SQL = _profile_sql("arrivals", [(c, f'"{c}"') for c in ARRIVAL_COLUMNS])
 
 

@@ -11,6 +11,7 @@ from landfall.operators.profile import profile_missing
 from landfall.plans.model import MODEL_SQL, _READING
 from landfall.plans.arrival_reports import _profile_sql
 from landfall.sources import RawInputs
+from landfall.sources.raw import TEMPERATURE_COLUMNS
 
 # Relative rank error of the approximate percentiles: 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -86,19 +87,14 @@ NAMESAKE_CITIES_SQL = (
     "WHERE Country = 'United States' GROUP BY City HAVING count(DISTINCT (Latitude, Longitude)) >= 2"
 )
 
-_RAW_TEMPERATURE_COLUMNS = (
-    "dt", "AverageTemperature", "AverageTemperatureUncertainty", "City", "Country", "Latitude", "Longitude",
-)
-
-
 def repeated_reading_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows delivered more than once (all columns, NULLs equal), with copies."""
-    raw = _raw(spark, folder).select(*_RAW_TEMPERATURE_COLUMNS)
-    return raw.groupBy(*_RAW_TEMPERATURE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    raw = _raw(spark, folder).select(*TEMPERATURE_COLUMNS)
+    return raw.groupBy(*TEMPERATURE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 REPEATED_READING_ROWS_SQL = (
-    f"SELECT {', '.join(_RAW_TEMPERATURE_COLUMNS)}, count(*)::BIGINT AS copies FROM city_temperatures "
+    f"SELECT {', '.join(TEMPERATURE_COLUMNS)}, count(*)::BIGINT AS copies FROM city_temperatures "
     f"GROUP BY ALL HAVING count(*) > 1"
 )
 

@@ -15,6 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Columns of a raw arrivals file, in file order.
+ARRIVAL_COLUMNS = (
+    "cicid", "_c0", "i94yr", "i94mon", "i94cit", "i94res", "i94port", "arrdate", "i94mode", "i94addr",
+    "depdate", "i94bir", "i94visa", "count", "dtadfile", "visapost", "occup", "entdepa", "entdepd",
+    "entdepu", "matflag", "biryear", "dtaddto", "gender", "insnum", "airline", "admnum", "fltno", "visatype",
+)
+# Columns of a raw city temperatures file, in file order.
+TEMPERATURE_COLUMNS = (
+    "dt", "AverageTemperature", "AverageTemperatureUncertainty", "City", "Country", "Latitude", "Longitude",
+)
+
+
+def text_schema(columns: tuple[str, ...]) -> T.StructType:
+    """All-text schema for raw files, as a stream reader needs it up front."""
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV as all-text columns, named and ordered as in the header.
 
@@ -26,8 +43,11 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("nullValue", None)
-        .option("emptyValue", "")
+        # An unquoted empty field reads as this marker and so as NULL, while a
+        # quoted empty field stays ''.  No text field consists of a NUL alone.
+        .option("nullValue", "\u0000")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
