@@ -31,7 +31,12 @@ def is_placeholder_value(c: Column | str) -> Column:
     separately, never here.
     """
     c = _col(c).cast("string")
-    reads_nan = F.coalesce(F.isnan(F.trim(c).try_cast("double")), F.lit(False))
+    # Only text containing "nan" can read as NaN; testing that first avoids a
+    # failing number parse (costly) on every ordinary text value.
+    could_be_nan = F.lower(c).contains("nan")
+    reads_nan = F.when(could_be_nan, F.coalesce(F.isnan(F.trim(c).try_cast("double")), F.lit(False))).otherwise(
+        F.lit(False)
+    )
     return c.isNotNull() & (c.contains("NULL") | (c == F.lit("")) | reads_nan)
 
 
