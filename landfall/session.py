@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "landfall") -> SparkSession:
-    """A ``local[cores]`` session: adaptive execution on, UI off."""
+    """A ``local[cores]`` session: adaptive execution on, UI off.
+
+    A cluster session should carry the same SQL settings.
+    """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -20,6 +23,12 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Broadcast only what is measured: no broadcast from file-size estimates
+        # at planning time; adaptive execution broadcasts a side whose shuffle
+        # output it has measured below the threshold, and the jobs broadcast
+        # dimensions whose row count they have checked.
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
