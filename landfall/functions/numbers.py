@@ -28,7 +28,23 @@ def lenient_int(c: Column | str) -> Column:
     Surrounding spaces are ignored.  Empty, non-numeric or out-of-range text
     gives NULL, so ``'7.0'`` is 7, ``'-3.7'`` is -3 and ``'1e3'`` is 1000.
     """
-    return F.trim(_col(c)).try_cast(_INT_TEXT_DECIMAL).try_cast("int")
+    text = F.trim(_col(c))
+    # Fast path: a double parse is much cheaper than a decimal one and, for a
+    # text of at most 15 characters (at most 14 significant digits), truncates
+    # to the same integer.  The double parser accepts more than decimals only
+    # for NaN, Infinity, hex literals (0x...) and d/f suffixes; requiring a
+    # final digit and no x leaves those to the exact decimal path.
+    last = F.substring(text, -1, 1)
+    plain = (
+        (F.length(text) <= 15) & (last >= F.lit("0")) & (last <= F.lit("9"))
+        & ~text.contains("x") & ~text.contains("X")
+    )
+    as_double = text.try_cast("double")
+    dec = text.try_cast(_INT_TEXT_DECIMAL)
+    # Truncate first: Spark's decimal-to-int range check looks at the untruncated
+    # value and rejects texts such as 2147483647.99999999999.
+    exact = F.when(dec >= 0, F.floor(dec)).otherwise(F.ceil(dec)).try_cast("int")
+    return F.when(plain & as_double.isNotNull(), as_double.try_cast("int")).otherwise(exact)
 
 
 def rounded_reading(c: Column | str) -> Column:

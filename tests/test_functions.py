@@ -14,6 +14,11 @@ def test_lenient_int(spark):
     cases = {
         "7.0": 7, " 12.0 ": 12, "-3.7": -3, "1e3": 1000, "2147483647.9": 2147483647,
         "2147483648": None, "abc": None, "": None, None: None, "NaN": None,
+        # texts a double parser reads but a decimal reader does not
+        "0x1p3": None, "7.0d": None, "7.0F": None, "Infinity": None, "-Infinity": None,
+        # long texts take the exact decimal path
+        "2147483647.99999999999": 2147483647, "-2147483648.999999999999": -2147483648,
+        "99999999999999999999.9": None, "1.5e-300": 0, "-0.5": 0, "+12.": 12, ".9": 0,
     }
     df = spark.createDataFrame([(k,) for k in cases], "x string")
     got = {r.x: r.i for r in df.select("x", lenient_int("x").alias("i")).collect()}
