@@ -18,6 +18,12 @@ def is_placeholder_line(value: str = "value"):
     return cond
 
 
+def state_suffix(value: str = "value"):
+    """The piece after the first comma of the body, without quotes and spaces."""
+    body = F.split(F.get(F.split(F.col(value), "="), 1), ",")
+    return F.translate(F.get(body, 1), "' ", "")
+
+
 def parse_port_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Listing lines to ``(code, city, statename)``, one row per kept line.
 
@@ -30,7 +36,7 @@ def parse_port_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     kept = lines.where(~is_placeholder_line(value))
     sides = F.split(F.col(value), "=")
     body = F.split(F.get(sides, 1), ",")
-    state = F.translate(F.get(body, 1), "' ", "")
+    state = state_suffix(value)
     return kept.select(
         F.translate(F.get(sides, 0), "' \t", "").alias("code"),
         title_case(F.translate(F.get(body, 0), "'\t", "")).alias("city"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions import lenient_int
 from landfall.operators import joins, quality
 from landfall.operators.arrivals import arrival_mode, clean_arrivals
 from landfall.operators.ports import parse_port_lines
@@ -178,3 +179,38 @@ PROFILE_MISSING_ARRIVALS_SQL = _profile_sql("arrivals", [(c, f'"{c}"') for c in
 
 
 CLEAN_ARRIVALS_SQL = MODEL_SQL + "SELECT cicid, i94port, visatype FROM immigration"
+
+
+# Arrival days are counted from this date in the raw files.
+ARRIVAL_DAY_ZERO = "1960-01-01"
+# Day counts beyond this many days from day zero are not dates of this data.
+_MAX_DAY_OFFSET = 200_000
+
+
+def late_arrival_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per port: raw records, and those whose arrival day lies before the file's month.
+
+    A monthly file also carries records that arrived in an earlier month.  The
+    arrival day is ``arrdate`` days after 1960-01-01; the file month is
+    ``(i94yr, i94mon)``.  Records without a readable day or month are not late.
+    """
+    raw = _raw_arrivals(spark, folder)
+    days = lenient_int("arrdate")
+    arrived = F.when(F.abs(days) <= _MAX_DAY_OFFSET, F.date_add(F.lit(ARRIVAL_DAY_ZERO).cast("date"), days))
+    arrival_month = F.year(arrived) * 12 + F.month(arrived)
+    file_month = lenient_int("i94yr") * 12 + lenient_int("i94mon")
+    late = F.coalesce(arrival_month < file_month, F.lit(False))
+    return raw.groupBy("i94port").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records")
+    )
+
+
+LATE_ARRIVAL_RECORDS_SQL = (
+    "WITH r AS (SELECT i94port, try_cast(trunc(try_cast(trim(arrdate) AS DOUBLE)) AS INTEGER) AS d, "
+    "try_cast(trunc(try_cast(trim(i94yr) AS DOUBLE)) AS INTEGER) * 12 "
+    "+ try_cast(trunc(try_cast(trim(i94mon) AS DOUBLE)) AS INTEGER) AS file_month FROM arrivals), "
+    "a AS (SELECT i94port, file_month, CASE WHEN abs(d) <= 200000 THEN DATE '1960-01-01' + d END AS day FROM r) "
+    "SELECT i94port, count(*)::BIGINT AS records, "
+    "count(*) FILTER (WHERE year(day) * 12 + month(day) < file_month)::BIGINT AS late_records "
+    "FROM a GROUP BY i94port"
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions import normalized_city
+from landfall.functions import normalized_city, state_name
 from landfall.operators import ports as port_ops
 from landfall.operators.temperatures import city_temperature_stats
 from landfall.plans.model import MODEL_SQL
@@ -89,3 +89,23 @@ CASE_ONLY_CITY_MISMATCHES_SQL = MODEL_SQL + (
     "JOIN temperature t ON trim(lower(a.city), ' ' || chr(9)) = trim(lower(t.city), ' ' || chr(9)) "
     "WHERE NOT EXISTS (SELECT 1 FROM temperature t2 WHERE t2.city = a.city)"
 )
+
+
+def port_state_suffixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Text after the comma of ports that get no state name, with port counts.
+
+    An audit of what the parser leaves without a state: DC, territories,
+    foreign countries, notes such as ``CA#ARPT``; NULL stands for no comma.
+    """
+    lines = _lines(spark, folder)
+    parsed = lines.where(~port_ops.is_placeholder_line("value")).select(
+        port_ops.state_suffix("value").alias("suffix")
+    )
+    stateless = parsed.where(state_name(F.col("suffix")).isNull())
+    return stateless.groupBy("suffix").agg(F.count(F.lit(1)).alias("ports"))
+
+
+PORT_STATE_SUFFIXES_SQL = MODEL_SQL + (
+    "SELECT state AS suffix, count(*)::BIGINT AS ports FROM parsed_ports p "
+    "WHERE NOT EXISTS (SELECT 1 FROM state_names s WHERE s.abbr = p.state) GROUP BY state"
+)
