@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from landfall.operators.quality import REPORT_SCHEMA, QualityCheckError
 from landfall.plans.jobs import DATASETS, clean_raw_files_job
 from landfall.plans.model import MODEL_SQL, Dimensions
-from landfall.plans.quality_reports import full_report, stage_fact
+from landfall.operators.keys import with_row_ids
+from landfall.plans.quality_reports import full_report
+from landfall.warehouse.contracts import CONTRACTS
 from landfall.sources import RawInputs
 from landfall.sources.scratch import scratch_path
 from landfall.warehouse import Warehouse
@@ -64,7 +66,10 @@ def refresh_warehouse_job(
     dims = Dimensions(staged["immigration"], staged["temperature"], staged["airportcode"])
 
     step("stage_fact")
-    fact = stage_fact(spark, dims.fact())
+    fact_path = scratch_path(spark, "fact-rows")
+    dims.fact().write.parquet(fact_path)
+    fact_rows = spark.read.parquet(fact_path)
+    fact = CONTRACTS["fact"].conform(with_row_ids(fact_rows, "factid", start=1))
 
     step("check")
     rows = full_report({**staged, "fact": fact}).collect()
@@ -80,11 +85,11 @@ def refresh_warehouse_job(
     warehouse.create_if_absent()
     for d in DATASETS:
         step(f"reload:{d}")
-        warehouse.reload(d, staged[d])
+        warehouse.reload(d, staged[d], staged=True)
     step("truncate:fact")
     warehouse.truncate("fact")
     step("append:fact")
-    warehouse.append("fact", fact.drop("factid"), key_column="factid")
+    warehouse.append("fact", fact_rows, key_column="factid", staged=True)
     return report
 
 
