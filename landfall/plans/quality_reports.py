@@ -7,6 +7,8 @@ repeatable scan.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from landfall.plans.model import MODEL_SQL, Dimensions
 from landfall.sources.scratch import scratch_path
 from landfall.warehouse.contracts import CONTRACTS, DIMENSIONS
 
+log = logging.getLogger(__name__)
+
 TABLE_ORDER = ("immigration", "temperature", "airportcode", "fact")
 
 
@@ -130,9 +134,11 @@ def over_width_values(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _gate(spark: SparkSession, report: DataFrame, schema: str) -> DataFrame:
+def _gate(spark: SparkSession, report: DataFrame, schema: str, log_rows: bool = False) -> DataFrame:
     """Evaluate a small report once; raise when any row failed, else return it."""
     rows = report.collect()
+    for r in rows if log_rows else ():
+        log.info("quality check %s", r.asDict())
     failed = [r.asDict() for r in rows if not r["passed"]]
     result = spark.createDataFrame(rows, schema)
     if failed:
@@ -150,9 +156,10 @@ def dimensions_non_empty(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_dimensions_non_empty(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count of each dimension; the run fails when any is empty."""
+    """Row count of each dimension, each logged; the run fails when any is empty."""
     report = dimensions_non_empty(built_tables(spark, folder))
-    return _gate(spark, report, "table_name string, row_count bigint, passed boolean")
+    result = _gate(spark, report, "table_name string, row_count bigint, passed boolean", log_rows=True)
+    return result
 
 
 def fact_cicid_unique(fact: DataFrame) -> DataFrame:

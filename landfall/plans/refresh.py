@@ -23,7 +23,7 @@ from landfall.operators.keys import with_row_ids
 from landfall.plans.quality_reports import full_report
 from landfall.warehouse.contracts import CONTRACTS
 from landfall.sources import RawInputs
-from landfall.sources.scratch import scratch_path
+from landfall.sources.scratch import remove_scratch, scratch_path
 from landfall.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -90,6 +90,8 @@ def refresh_warehouse_job(
     warehouse.truncate("fact")
     step("append:fact")
     warehouse.append("fact", fact_rows, key_column="factid", staged=True)
+    remove_scratch(spark, staging)
+    remove_scratch(spark, fact_path)
     return report
 
 

@@ -32,6 +32,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+# Scratch locations handed out by this process; only these may be removed.
+_MADE: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique location for one run's staged data."""
-    return f"{checkpoint_root(spark)}/landfall/{label}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/landfall/{label}-{uuid.uuid4().hex}"
+    _MADE.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch location made by :func:`scratch_path` in this process.
+
+    Staged copies can be as large as the tables they feed, so a job removes
+    them once the load that used them is done.  Any other path is refused.
+    """
+    if path not in _MADE:
+        raise ValueError(f"not a scratch location of this run: {path}")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+    _MADE.discard(path)

@@ -31,3 +31,20 @@ def test_raw_table_rejects_typed_columns(spark, tmp_folder):
     except TypeError:
         return
     raise AssertionError("a typed column was accepted as raw text")
+
+
+def test_only_own_scratch_folders_are_removed(spark, tmp_folder):
+    import os
+
+    import pytest
+
+    from landfall.sources.scratch import remove_scratch, scratch_path
+
+    spark.range(2).write.parquet(f"{tmp_folder}/kept")
+    with pytest.raises(ValueError):
+        remove_scratch(spark, f"{tmp_folder}/kept")
+    assert os.path.exists(f"{tmp_folder}/kept")
+    made = scratch_path(spark, "probe")
+    spark.range(2).write.parquet(made)
+    remove_scratch(spark, made)
+    assert spark.sparkContext.getCheckpointDir() and not os.path.exists(made.replace("file:", ""))
