@@ -1,15 +1,22 @@
 """Streaming February statistics over readings that arrive late or repeated.
 
-Readings are made distinct on ``(dt, city, reading)`` by a streaming
-deduplication whose state remembers every reading ever seen, so a copy that
-arrives in a later batch is dropped.  No watermark is used: a reading for an
-old month must still count whenever it arrives.  The statistics are kept as
-mergeable partial aggregates (min, max, sum of hundredths, counts) and the
-exact rounded mean is derived from them when the result is written.
+Readings are counted per ``(dt, city, reading)`` by a streaming aggregation:
+copies in one batch are combined map-side before the shuffle, and the state
+remembers every reading ever seen, so a copy arriving in a later batch only
+updates a count.  A reading is new when its first and last sightings carry
+the same batch timestamp (fixed per micro-batch and replayed unchanged).  No
+watermark is used: a reading for an old month must still count whenever it
+arrives.
+
+The sink folds each batch's new readings into per-city partial statistics
+(min, max, sum of hundredths, counts), one small table per batch, and derives
+the exact rounded mean from them.  A batch run again after a restart reads the
+partials of the batch before it and rewrites its own, so nothing is doubled.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,9 +24,49 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.functions import exact_mean_2dp, reading_hundredths, rounded_reading
 from landfall.operators.temperatures import FEBRUARY, UNITED_STATES, month_pattern
 from landfall.sources.raw import TEMPERATURE_COLUMNS, text_schema
-from landfall.streaming.common import raw_stream, run_available
+from landfall.streaming.common import BATCH_COLUMN, raw_stream, run_available
 
 STATS_SCHEMA = "city string, min_temp double, avg_temp double, max_temp double"
+PARTIALS_SCHEMA = (
+    "city string, min_temp double, max_temp double, h_sum long, h_n long, nan long, pinf long, ninf long, "
+    f"{BATCH_COLUMN} long"
+)
+_PARTIAL_COLUMNS = ("min_temp", "max_temp", "h_sum", "h_n", "nan", "pinf", "ninf")
+
+
+def _partials(readings: DataFrame) -> DataFrame:
+    r = F.col("r")
+    h = reading_hundredths(r)
+    inf = F.lit(float("inf"))
+    return readings.groupBy("city").agg(
+        F.min(r).alias("min_temp"),
+        F.max(r).alias("max_temp"),
+        F.sum(h).alias("h_sum"),
+        F.count(h).alias("h_n"),
+        F.count_if(F.isnan(r)).alias("nan"),
+        F.count_if(r == inf).alias("pinf"),
+        F.count_if(r == -inf).alias("ninf"),
+    )
+
+
+def _merge(partials: DataFrame) -> DataFrame:
+    """Partial statistics of several batches combined per city."""
+    return partials.groupBy("city").agg(
+        F.min("min_temp").alias("min_temp"),
+        F.max("max_temp").alias("max_temp"),
+        *[F.sum(c).alias(c) for c in ("h_sum", "h_n", "nan", "pinf", "ninf")],
+    )
+
+
+def _previous(spark: SparkSession, partials_dir: str, batch_id: int) -> DataFrame | None:
+    try:
+        written = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_dir)
+    except AnalysisException:
+        return None
+    last = written.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return None
+    return written.where(F.col(BATCH_COLUMN) == last).select("city", *_PARTIAL_COLUMNS)
 
 
 def start_temperature_stats_stream(
@@ -33,33 +80,36 @@ def start_temperature_stats_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     raw = raw_stream(spark, source_dir, text_schema(TEMPERATURE_COLUMNS), fmt, max_files_per_trigger)
-    readings = (
+    sightings = (
         raw.where((F.col("Country") == F.lit(UNITED_STATES)) & F.col("dt").rlike(month_pattern(FEBRUARY)))
-        .select("dt", F.col("City").alias("city"), rounded_reading("AverageTemperature").alias("r"))
-        .dropDuplicates(["dt", "city", "r"])
-    )
-    inf = F.lit(float("inf"))
-    h = reading_hundredths("r")
-    partial = readings.groupBy("city").agg(
-        F.min("r").alias("min_temp"),
-        F.max("r").alias("max_temp"),
-        F.sum(h).alias("h_sum"),
-        F.count(h).alias("h_n"),
-        F.count_if(F.isnan("r")).alias("nan"),
-        F.count_if(F.col("r") == inf).alias("pinf"),
-        F.count_if(F.col("r") == -inf).alias("ninf"),
+        .select(
+            "dt",
+            F.col("City").alias("city"),
+            rounded_reading("AverageTemperature").alias("r"),
+            F.current_timestamp().alias("seen"),
+        )
+        .groupBy("dt", "city", "r")
+        .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
     )
+    partials_dir = f"{output_dir}/partials"
+    stats_dir = f"{output_dir}/stats"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stats = batch.select(
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("city", "r")
+        merged = _partials(new)
+        before = _previous(spark, partials_dir, batch_id)
+        if before is not None:
+            merged = _merge(before.unionByName(merged))
+        merged.write.mode("overwrite").parquet(f"{partials_dir}/{BATCH_COLUMN}={batch_id}")
+        current = spark.read.parquet(f"{partials_dir}/{BATCH_COLUMN}={batch_id}")
+        current.select(
             "city",
             "min_temp",
             exact_mean_2dp("h_sum", "h_n", "nan", "pinf", "ninf").alias("avg_temp"),
             "max_temp",
-        )
-        stats.write.mode("overwrite").parquet(output_dir)
+        ).write.mode("overwrite").parquet(stats_dir)
 
-    writer = partial.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
+    writer = sightings.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -67,4 +117,4 @@ def start_temperature_stats_stream(
 def temperature_stats_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, **kw) -> DataFrame:
     """Process every arrived file, then return the current city statistics."""
     run_available(start_temperature_stats_stream(spark, source_dir, output_dir, checkpoint_dir, **kw))
-    return spark.read.schema(STATS_SCHEMA).parquet(output_dir)
+    return spark.read.schema(STATS_SCHEMA).parquet(f"{output_dir}/stats")
