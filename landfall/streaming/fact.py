@@ -23,6 +23,7 @@ from landfall.streaming.common import BATCH_COLUMN, raw_stream, read_batches, ru
 
 FACT_SCHEMA = "factid int, cicid int, city string, code string"
 _LAST_IDS = "last_ids"
+_LARGEST_FACT_ID = 2**31 - 1
 
 
 def _last_id_before(spark: SparkSession, output_dir: str, batch_id: int) -> int:
@@ -59,7 +60,10 @@ def start_fact_stream(
         staged_path = scratch_path(spark, f"fact-batch-{batch_id}")
         batch.write.parquet(staged_path)
         start = _last_id_before(spark, output_dir, batch_id) + 1
-        numbered = with_row_ids(spark.read.parquet(staged_path), "factid", start=start)
+        staged = spark.read.parquet(staged_path)
+        if start - 1 + staged.count() > _LARGEST_FACT_ID:
+            raise OverflowError(f"fact ids of batch {batch_id} would pass {_LARGEST_FACT_ID}")
+        numbered = with_row_ids(staged, "factid", start=start)
         write_batch(numbered.select("factid", "cicid", "city", "code"), fact_dir, batch_id)
         written = spark.read.parquet(f"{fact_dir}/{BATCH_COLUMN}={batch_id}").count()
         spark.createDataFrame([(start - 1 + written,)], "last_id long").write.mode("overwrite").parquet(

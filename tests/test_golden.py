@@ -67,6 +67,21 @@ def test_fact(dims):
     )
 
 
+def test_same_rows_with_ansi_mode_off(spark, dims):
+    expected = {name: rows(df) for name, df in {**dims.tables(), "fact": dims.fact()}.items()}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        lenient = Dimensions(
+            clean_arrivals(arrivals_df(spark)),
+            city_temperature_stats(temperatures_df(spark)),
+            parse_port_lines(ports_df(spark)),
+        )
+        got = {name: rows(df) for name, df in {**lenient.tables(), "fact": lenient.fact()}.items()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert got == expected
+
+
 def test_results_do_not_depend_on_partitioning(spark, dims):
     spread = Dimensions(
         clean_arrivals(arrivals_df(spark).repartition(7)),
