@@ -11,7 +11,7 @@ from landfall.plans.model import Dimensions
 from landfall.streaming.arrivals import arrivals_per_port_stream, clean_arrivals_stream
 from landfall.streaming.fact import fact_stream
 from landfall.streaming.temperatures import temperature_stats_stream
-from tests.fixtures import ARRIVALS, TEMPERATURES, arrivals_df, ports_df, temperatures_df
+from tests.fixtures import TEMPERATURES, arrivals_df, ports_df, temperatures_df
 
 
 def rows(df):
