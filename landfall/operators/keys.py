@@ -1,34 +1,29 @@
-"""Surrogate keys: distinct consecutive integers for the rows of a table."""
+"""Surrogate keys: distinct integers for the rows of staged Parquet files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART_SHIFT = 1 << 33  # monotonically_increasing_id puts the partition above bit 33
-
 
 def with_row_ids(df: DataFrame, name: str, start: int = 1, as_type: str = "int") -> DataFrame:
-    """``df`` with a column of ids ``start, start + 1, ...``, one per row.
-
-    Each row's id is its partition's offset plus its position in the
-    partition.  The offsets come from per-partition counts: a table of one row
-    per partition, small by construction, summed in order and broadcast.  No
-    row ever leaves its partition and no shuffle is needed, whatever the keys.
+    """``df`` with a column of distinct ids from ``start`` on, one per row.
 
-    ``df`` must have a repeatable partitioning, such as a scan of staged
-    Parquet files: both passes over it must see the same partitions.  Casting
-    to ``int`` fails rather than wraps when the ids do not fit.
+    ``df`` must be a scan of Parquet files (filters and projections on top are
+    fine).  A row's id is its file's offset plus its index within that file.
+    The offsets come from a table of one row per file (its highest row index
+    plus one), summed in file order and broadcast: small by construction, and
+    no row ever leaves its task.  File paths and row indexes belong to the
+    data, not to how Spark splits or retries the scan, so the ids stay the
+    same when tasks are rerun after a lost executor.  An unfiltered scan gets
+    consecutive ids.  Casting to ``int`` fails rather than wraps in ANSI mode;
+    callers check the range first.
     """
-    pid = F.spark_partition_id()
     tagged = df.withColumns(
-        {
-            "_lf_part": pid,
-            "_lf_pos": F.monotonically_increasing_id() - pid.cast("long") * F.lit(_PART_SHIFT),
-        }
+        {"_lf_file": F.col("_metadata.file_path"), "_lf_row": F.col("_metadata.row_index")}
     )
-    counts = tagged.groupBy("_lf_part").agg(F.count(F.lit(1)).alias("_lf_n"))
-    before = Window.orderBy("_lf_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_lf_part", F.coalesce(F.sum("_lf_n").over(before), F.lit(0)).alias("_lf_offset"))
-    ids = (F.lit(start) + F.col("_lf_offset") + F.col("_lf_pos")).cast(as_type)
-    return tagged.join(F.broadcast(offsets), "_lf_part").select(ids.alias(name), *[F.col(c) for c in df.columns])
+    spans = tagged.groupBy("_lf_file").agg((F.max("_lf_row") + 1).alias("_lf_span"))
+    before = Window.orderBy("_lf_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select("_lf_file", F.coalesce(F.sum("_lf_span").over(before), F.lit(0)).alias("_lf_offset"))
+    ids = (F.lit(start) + F.col("_lf_offset") + F.col("_lf_row")).cast(as_type)
+    return tagged.join(F.broadcast(offsets), "_lf_file").select(ids.alias(name), *[F.col(c) for c in df.columns])
