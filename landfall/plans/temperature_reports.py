@@ -141,3 +141,51 @@ def approx_february_quantiles(spark: SparkSession, folder: str, accuracy: int =
     q = F.percentile_approx("average_temperature", [0.1, 0.5, 0.9], accuracy)
     per_city = readings.groupBy("city").agg(q.alias("q"))
     return per_city.select("city", *[F.col("q")[i].alias(n) for i, n in enumerate(("p10", "p50", "p90"))])
+
+
+def temperature_coverage_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per US city name: first and last month with a reading, and the gaps between.
+
+    A row's month is that of the first ``yyyy-MM-dd`` date in ``dt``; rows
+    without one are left out.  ``months`` counts distinct months with at least
+    one reading; ``missing_months`` the months between first and last without
+    one.  Namesake locations merge, as in the statistics.  A city with no
+    reading at all has NULL first and last months.
+    """
+    raw = _raw(spark, folder).where(
+        (F.col("Country") == F.lit(temps.UNITED_STATES)) & F.col("dt").rlike(temps.DATE_PATTERN)
+    )
+    year = F.regexp_extract("dt", temps.DATE_PATTERN, 1).cast("int")
+    month = F.regexp_extract("dt", temps.DATE_PATTERN, 2).cast("int")
+    has_reading = rounded_reading("AverageTemperature").isNotNull()
+    per_month = raw.select(
+        F.col("City").alias("city"), F.when(has_reading, year * 12 + month - 1).alias("m")
+    ).dropDuplicates()
+    per_city = per_month.groupBy("city").agg(
+        F.min("m").alias("first"), F.max("m").alias("last"), F.count("m").alias("months")
+    )
+
+    def label(m):
+        return F.format_string("%04d-%02d", F.floor(m / 12).cast("int"), (m % 12 + 1).cast("int"))
+
+    return per_city.select(
+        "city",
+        F.when(F.col("first").isNotNull(), label(F.col("first"))).alias("first_month"),
+        F.when(F.col("last").isNotNull(), label(F.col("last"))).alias("last_month"),
+        F.col("months").cast("long").alias("months"),
+        (F.col("last") - F.col("first") + 1 - F.col("months")).cast("long").alias("missing_months"),
+    )
+
+
+TEMPERATURE_COVERAGE_BY_CITY_SQL = (
+    "WITH r AS (SELECT City AS city, "
+    "CAST(regexp_extract(dt, '(\\d{4})-(\\d{2})-(\\d{2})', 1) AS INTEGER) * 12 "
+    "+ CAST(regexp_extract(dt, '(\\d{4})-(\\d{2})-(\\d{2})', 2) AS INTEGER) - 1 AS m, "
+    f"({_READING}) IS NOT NULL AS has FROM city_temperatures "
+    "WHERE Country = 'United States' AND regexp_matches(dt, '\\d{4}-\\d{2}-\\d{2}')), "
+    "c AS (SELECT city, min(m) FILTER (WHERE has) AS f, max(m) FILTER (WHERE has) AS l, "
+    "count(DISTINCT m) FILTER (WHERE has)::BIGINT AS months FROM r GROUP BY city) "
+    "SELECT city, CASE WHEN f IS NOT NULL THEN printf('%04d-%02d', f // 12, f % 12 + 1) END AS first_month, "
+    "CASE WHEN l IS NOT NULL THEN printf('%04d-%02d', l // 12, l % 12 + 1) END AS last_month, months, "
+    "(l - f + 1 - months)::BIGINT AS missing_months FROM c"
+)
