@@ -47,6 +47,7 @@ def fact_rows(
     *,
     temperature_keyed: bool = False,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    extra: list[str] | None = None,
 ) -> DataFrame:
     """Fact rows ``(cicid, city, code)``: arrivals whose port city has temperatures.
 
@@ -54,12 +55,13 @@ def fact_rows(
     joined to the arrivals.  When the temperature table is known to hold one
     row per city (``temperature_keyed``), the pairs can be no more than the port
     rows, which bounds the broadcast without running the temperature work twice.
+    ``extra`` names more arrival columns to carry along.
     """
     ports = ports_with_temperature(airportcode, temperature)
     bound = airportcode.limit(max_broadcast_rows + 1).count() if temperature_keyed else None
     side = sized(ports, max_broadcast_rows, bound)
     return immigration.join(side, immigration["i94port"] == side["code"], "inner").select(
-        immigration["cicid"], side["city"], side["code"]
+        immigration["cicid"], side["city"], side["code"], *[immigration[c] for c in extra or []]
     )
 
 

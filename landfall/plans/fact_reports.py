@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from landfall.operators import joins
 from landfall.plans.model import MODEL_SQL, Dimensions
 from landfall.sources import RawInputs
+from landfall.sources.scratch import scratch_path
 
 
 def fact_arrivals_per_city(dims: Dimensions) -> DataFrame:
@@ -91,14 +92,30 @@ FACT_DROPOUTS_SQL = MODEL_SQL + (
 def visa_mix_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows per (city, visa class), pairing each fact row with the arrivals of its cicid.
 
-    Both sides are counted per cicid before the join, so a cicid shared by many
-    rows meets as a handful of counted rows, never as all pairs.
+    A fact row comes from one arrival.  When its cicid is on no other arrival,
+    that arrival is its only pair, so its own visa class is carried through
+    the broadcast fact join and counted without any shuffle of rows.  Only
+    cicids on several arrivals (found by one combining shuffle of the cicid
+    column) go through the general pairing, where both sides are counted per
+    cicid first, so a cicid shared by many rows meets as a handful of counted
+    rows, never as all pairs.
     """
     dims = Dimensions.from_folder(spark, folder)
-    fact = dims.fact().groupBy("cicid", "city").agg(F.count(F.lit(1)).alias("_nf"))
-    visas = dims.immigration.groupBy("cicid", "visatype").agg(F.count(F.lit(1)).alias("_na"))
-    pairs = fact.join(visas, "cicid", "inner")
-    return pairs.groupBy("city", "visatype").agg(F.sum(F.col("_nf") * F.col("_na")).cast("long").alias("arrivals"))
+    imm = dims.immigration.where(F.col("cicid").isNotNull())
+    # Staged once: usually a handful of keys, then provably small enough to
+    # broadcast, so neither side's rows are shuffled to find their pairs.
+    shared_path = scratch_path(spark, "shared-cicids")
+    imm.groupBy("cicid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("cicid").write.parquet(
+        shared_path
+    )
+    shared = joins.sized(spark.read.parquet(shared_path))
+    # Fact rows keep the visa class of the arrival they come from.
+    own = Dimensions(imm, dims.temperature, dims.airportcode).fact_with(["visatype"])
+    single = own.join(shared, "cicid", "left_anti").groupBy("city", "visatype").agg(F.count(F.lit(1)).alias("_c"))
+    fact = own.join(shared, "cicid", "left_semi").groupBy("cicid", "city").agg(F.count(F.lit(1)).alias("_nf"))
+    visas = imm.join(shared, "cicid", "left_semi").groupBy("cicid", "visatype").agg(F.count(F.lit(1)).alias("_na"))
+    multi = fact.join(visas, "cicid", "inner").select("city", "visatype", (F.col("_nf") * F.col("_na")).alias("_c"))
+    return single.unionByName(multi).groupBy("city", "visatype").agg(F.sum("_c").cast("long").alias("arrivals"))
 
 
 VISA_MIX_BY_CITY_SQL = MODEL_SQL + (

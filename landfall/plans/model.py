@@ -48,6 +48,13 @@ class Dimensions:
             self.immigration, self.airportcode, self.temperature, temperature_keyed=self.temperature_keyed
         )
 
+    def fact_with(self, extra: list[str]) -> DataFrame:
+        """Fact rows with more columns carried from each row's arrival."""
+        return joins.fact_rows(
+            self.immigration, self.airportcode, self.temperature,
+            temperature_keyed=self.temperature_keyed, extra=extra,
+        )
+
     def tables(self) -> dict[str, DataFrame]:
         return {"immigration": self.immigration, "temperature": self.temperature, "airportcode": self.airportcode}
 

@@ -72,3 +72,19 @@ def test_cleaning_reads_csv_and_text_inputs(spark, tmp_folder):
     from_parquet = Dimensions.from_raw(spark, parquet)
     assert rows(spark.read.parquet(f"{tmp_folder}/out/airportcode")) == rows(from_parquet.airportcode)
     assert rows(spark.read.parquet(f"{tmp_folder}/out/temperature")) == rows(from_parquet.temperature)
+
+
+def test_visa_mix_with_shared_cicids_equals_all_pairs(spark, tmp_folder):
+    # Made-up arrivals where texts '1', '1.0' and '1.00' share cicid 1 (and 2 twice).
+    arrivals = ARRIVALS[1:] + [("1", "NYC", "1.0", "F1"), ("1.00", "POM", "1.0", "B2"), ("1.0", "NYC", "1.0", "B2"),
+                               ("2", "NYC", "1.0", "WT")]
+    folder = write_inputs(spark, f"{tmp_folder}/raw", arrivals=arrivals)
+    got = rows(fact_reports.visa_mix_by_city(spark, folder))
+    dims = Dimensions.from_folder(spark, folder)
+    f = dims.fact().alias("f")
+    i = dims.immigration.alias("i")
+    pairs = f.join(i, F.col("f.cicid") == F.col("i.cicid")).groupBy("f.city", "i.visatype").agg(
+        F.count(F.lit(1)).alias("arrivals")
+    )
+    assert got == rows(pairs)
+    assert ("New York", "B2", 4) in got  # two fact rows of cicid 1 times its two B2 arrivals
