@@ -40,3 +40,27 @@ def clean_arrivals(raw: DataFrame, mode: int = AIR_MODE) -> DataFrame:
 def arrival_mode(raw: DataFrame) -> DataFrame:
     """Each raw record's travel mode as an integer (NULL when not a number)."""
     return raw.select(lenient_int("i94mode").alias("mode"))
+
+
+def key_check_candidates(raw: DataFrame, shared_keys: DataFrame) -> DataFrame:
+    """Raw rows that could break a key check: integer key shared or missing.
+
+    Two rows with the same raw ``cicid`` text, or two identical cleaned rows,
+    always have the same integer ``cicid`` (or none), so they are all among
+    these rows.  ``shared_keys`` holds the integer keys on several rows
+    (column ``_key``); it is joined as a small side.
+    """
+    keyed = raw.withColumn("_key", lenient_int(F.coalesce(F.col("cicid"), F.lit(""))))
+    marked = keyed.join(shared_keys.withColumn("_shared", F.lit(True)), "_key", "left")
+    return marked.where(F.col("_key").isNull() | F.col("_shared")).drop("_key", "_shared")
+
+
+def shared_integer_keys(raw: DataFrame) -> DataFrame:
+    """Integer ``cicid`` values on more than one raw row: ``(_key)``.
+
+    One shuffle of a single integer column, combined map-side.
+    """
+    keys = raw.select(lenient_int(F.coalesce(F.col("cicid"), F.lit(""))).alias("_key")).where(
+        F.col("_key").isNotNull()
+    )
+    return keys.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_key")

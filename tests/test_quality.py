@@ -1,6 +1,7 @@
 """Each quality check passes on good input and fails on input broken one way."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.operators import quality
 from landfall.operators.arrivals import clean_arrivals
@@ -103,3 +104,22 @@ def test_clean_job_fails_on_identical_cleaned_rows(spark, tmp_folder):
     arrivals_df(spark, ARRIVALS + [("1", "NYC", "1.0", "B2")]).write.parquet(src)
     with pytest.raises(quality.QualityCheckError, match="distinct_rows"):
         clean_arrivals_job(spark, src, f"{tmp_folder}/immigration")
+
+
+def test_candidate_key_checks_equal_direct_checks(spark):
+    from landfall.plans.jobs import arrival_key_checks
+
+    # Made-up keys: missing, non-numeric, equal as numbers but not as text, repeated in other modes.
+    messy = ARRIVALS + [
+        (None, "NYC", "1.0", "B2"), (None, "NYC", "1.0", "B2"), ("abc", "POM", "1.0", "WT"), ("abc", "POM", "2.0", "WT"),
+        ("1", "NYC", "1.0", "B2"), ("1.00", "NYC", "1.0", "B2"), ("3", "POM", "1.0", "XX"), ("9.0", "WAS", "3.0", "B2"),
+        ("11.5", "NYC", "1.0", "B2"), ("11.9", "NYC", "1.0", "B2"), ("12", "NYC", "1.0", None),
+    ]
+    raw = arrivals_df(spark, messy)
+    got = {(r.table_name, r.check_name): r.observed for r in arrival_key_checks(spark, raw).collect()}
+    keys = raw.select(F.coalesce(F.col("cicid"), F.lit("")).alias("cicid"))
+    direct_unique = quality.unique_check(keys, "arrivals", "cicid").first().observed
+    direct_distinct = quality.distinct_rows_check(clean_arrivals(raw), "immigration").first().observed
+    assert got == {("arrivals", "unique"): direct_unique, ("immigration", "distinct_rows"): direct_distinct}
+    # three rows clean to (1, NYC, B2), two to (NULL, NYC, B2), two to (11, NYC, B2)
+    assert direct_unique == 3 and direct_distinct == 4
