@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import lenient_int
-from landfall.operators import joins, quality
+from landfall.operators import joins
 from landfall.operators.arrivals import arrival_mode, clean_arrivals
 from landfall.operators.ports import parse_port_lines
 from landfall.operators.profile import profile_missing
+from landfall.plans.keychecks import arrival_key_checks
 from landfall.plans.model import MODEL_SQL
 from landfall.sources import RawInputs
 from landfall.sources.raw import ARRIVAL_COLUMNS
@@ -129,10 +130,13 @@ TOP_PORTS_SQL = MODEL_SQL + (
 
 
 def check_raw_cicid_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw record keys occurring twice, before cleaning (a missing key is ``''``)."""
-    keys = _raw_arrivals(spark, folder).select(F.coalesce(F.col("cicid"), F.lit("")).alias("cicid"))
-    report = quality.unique_check(keys, "arrivals", "cicid")
-    return report.select("table_name", "column_name", "observed", "passed")
+    """Raw record keys occurring twice, before cleaning (a missing key is ``''``).
+
+    Only rows whose integer key is shared or missing can repeat a text, so the
+    exact count is taken over those (see :func:`arrival_key_checks`).
+    """
+    report = arrival_key_checks(spark, _raw_arrivals(spark, folder))
+    return report.where(F.col("check_name") == "unique").select("table_name", "column_name", "observed", "passed")
 
 
 CHECK_RAW_CICID_UNIQUE_SQL = (
@@ -142,11 +146,13 @@ CHECK_RAW_CICID_UNIQUE_SQL = (
 
 
 def check_immigration_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned rows minus distinct cleaned rows (NULLs equal), and whether it is 0."""
-    imm = _immigration(spark, folder)
-    groups = imm.groupBy(*imm.columns).agg(F.count(F.lit(1)).alias("n"))
-    observed = F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long")
-    return groups.agg(observed.alias("observed")).withColumn("passed", F.col("observed") == 0)
+    """Cleaned rows minus distinct cleaned rows (NULLs equal), and whether it is 0.
+
+    Identical cleaned rows share their integer key, so the exact count is
+    taken over rows whose key is shared or missing.
+    """
+    report = arrival_key_checks(spark, _raw_arrivals(spark, folder))
+    return report.where(F.col("check_name") == "distinct_rows").select("observed", "passed")
 
 
 CHECK_IMMIGRATION_DISTINCT_SQL = MODEL_SQL + (

@@ -7,12 +7,10 @@ its Parquet dataset; a failing check raises and writes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall.operators import quality
-from landfall.operators import joins
 from landfall.operators.arrivals import clean_arrivals as clean_arrival_rows
-from landfall.operators.arrivals import key_check_candidates, shared_integer_keys
+from landfall.plans.keychecks import arrival_key_checks
 from landfall.operators.ports import parse_port_lines
 from landfall.operators.temperatures import city_temperature_stats as temperature_stats
 from landfall.plans.model import MODEL_SQL, Dimensions
@@ -23,25 +21,6 @@ from landfall.warehouse import Warehouse
 DATASETS = ("immigration", "temperature", "airportcode")
 
 
-def arrival_key_checks(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """Both key checks of the cleaning job, with exact counts, in one narrow shuffle.
-
-    ``unique`` on arrivals.cicid (raw text, a missing key as ``''``) and
-    ``distinct_rows`` on the cleaned rows.  Every row that can break either
-    check shares its integer cicid with another row or has none, so the
-    integer keys on several rows are found first (staged: usually none or a
-    few, then broadcast) and both checks run on those rows only.
-    """
-    shared_path = scratch_path(spark, "shared-keys")
-    shared_integer_keys(raw).write.parquet(shared_path)
-    shared = joins.sized(spark.read.parquet(shared_path))
-    candidates = key_check_candidates(raw, shared)
-    texts = candidates.select(F.coalesce(F.col("cicid"), F.lit("")).alias("cicid"))
-    return quality.unique_check(texts, "arrivals", "cicid").unionByName(
-        quality.distinct_rows_check(clean_arrival_rows(candidates), "immigration")
-    )
-
-
 def clean_arrivals_job(spark: SparkSession, source: str, output: str) -> None:
     """Raw arrivals to the immigration dataset at ``output``.
 
