@@ -1,6 +1,6 @@
 """Warehouse tables: declared contracts, and loads that enforce them."""
 
 from landfall.warehouse.contracts import CONTRACTS, DIMENSIONS, TableContract
-from landfall.warehouse.tables import LoadRejected, Warehouse
+from landfall.warehouse.tables import FACT_ROWS_SQL, LoadRejected, Warehouse
 
-__all__ = ["CONTRACTS", "DIMENSIONS", "LoadRejected", "TableContract", "Warehouse"]
+__all__ = ["CONTRACTS", "DIMENSIONS", "FACT_ROWS_SQL", "LoadRejected", "TableContract", "Warehouse"]
