@@ -6,7 +6,8 @@ Commands:
   report   NAME INPUTS        print a report (e.g. fact_city_summary, quality_report)
 
 INPUTS is a folder holding arrivals.parquet, city_temperatures.parquet and
-port_lines.parquet.  Run with spark-submit on a cluster; the session's
+port_lines.parquet, or with --raw-format csv arrivals.csv, city_temperatures.csv
+and port_lines.txt (each a file or a folder of files).  Reports read Parquet.  Run with spark-submit on a cluster; the session's
 spark.checkpoint.dir must name a shared folder for staged data.
 """
 
@@ -46,13 +47,19 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("name")
     report.add_argument("inputs")
     report.add_argument("--rows", type=int, default=50)
+    for command in (clean, refresh, report):
+        command.add_argument(
+            "--raw-format", choices=("parquet", "csv"), default="parquet",
+            help="parquet: *.parquet tables; csv: arrivals.csv, city_temperatures.csv and port_lines.txt",
+        )
     args = parser.parse_args(argv)
+    inputs = RawInputs.in_folder(args.inputs, layout=args.raw_format)
 
     spark = SparkSession.builder.appName(f"landfall-{args.command}").getOrCreate()
     if args.command == "clean":
-        clean_raw_files_job(spark, RawInputs.in_folder(args.inputs), args.output).show()
+        clean_raw_files_job(spark, inputs, args.output).show()
     elif args.command == "refresh":
-        refresh_warehouse_job(spark, RawInputs.in_folder(args.inputs), args.warehouse).show(100, truncate=False)
+        refresh_warehouse_job(spark, inputs, args.warehouse).show(100, truncate=False)
     else:
         _report(args.name)(spark, args.inputs).show(args.rows, truncate=False)
     return 0

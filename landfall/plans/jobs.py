@@ -21,25 +21,25 @@ from landfall.warehouse import Warehouse
 DATASETS = ("immigration", "temperature", "airportcode")
 
 
-def clean_arrivals_job(spark: SparkSession, source: str, output: str) -> None:
+def clean_arrivals_job(spark: SparkSession, source: str, output: str, fmt: str | None = None) -> None:
     """Raw arrivals to the immigration dataset at ``output``.
 
     Fails before writing when a raw cicid text repeats (a missing one counts as
     ``''``) or when two cleaned rows are identical.
     """
-    raw = read_raw_table(spark, source)
+    raw = read_raw_table(spark, source, fmt)
     quality.require_passed(arrival_key_checks(spark, raw))
     replace_dataset(clean_arrival_rows(raw), output)
 
 
-def city_temperature_stats_job(spark: SparkSession, source: str, output: str) -> None:
+def city_temperature_stats_job(spark: SparkSession, source: str, output: str, fmt: str | None = None) -> None:
     """Raw temperatures to the February statistics dataset at ``output``."""
-    replace_dataset(temperature_stats(read_raw_table(spark, source)), output)
+    replace_dataset(temperature_stats(read_raw_table(spark, source, fmt)), output)
 
 
-def parse_port_codes_job(spark: SparkSession, source: str, output: str) -> None:
+def parse_port_codes_job(spark: SparkSession, source: str, output: str, fmt: str | None = None) -> None:
     """Raw listing lines to the airport-code dataset at ``output``."""
-    replace_dataset(parse_port_lines(read_raw_table(spark, source)), output)
+    replace_dataset(parse_port_lines(read_raw_table(spark, source, fmt)), output)
 
 
 def clean_raw_files_job(spark: SparkSession, inputs: RawInputs, output_folder: str) -> DataFrame:
@@ -49,9 +49,10 @@ def clean_raw_files_job(spark: SparkSession, inputs: RawInputs, output_folder: s
     their earlier contents.  Returns ``(dataset, rows)``.
     """
     out = output_folder.rstrip("/")
-    clean_arrivals_job(spark, inputs.arrivals, f"{out}/immigration")
-    city_temperature_stats_job(spark, inputs.city_temperatures, f"{out}/temperature")
-    parse_port_codes_job(spark, inputs.port_lines, f"{out}/airportcode")
+    fa, ft, fp = inputs.formats
+    clean_arrivals_job(spark, inputs.arrivals, f"{out}/immigration", fa)
+    city_temperature_stats_job(spark, inputs.city_temperatures, f"{out}/temperature", ft)
+    parse_port_codes_job(spark, inputs.port_lines, f"{out}/airportcode", fp)
     counts = [(d, spark.read.parquet(f"{out}/{d}").count()) for d in DATASETS]
     return spark.createDataFrame(counts, "dataset string, rows bigint")
 

@@ -84,29 +84,38 @@ def _format_of(path: str) -> str:
     return {".csv": "csv", ".txt": "text", ".text": "text"}.get(ext, "parquet")
 
 
+# File names of the raw inputs in a folder, per layout, with their formats.
+LAYOUTS = {
+    "parquet": (("arrivals.parquet", "parquet"), ("city_temperatures.parquet", "parquet"), ("port_lines.parquet", "parquet")),
+    "csv": (("arrivals.csv", "csv"), ("city_temperatures.csv", "csv"), ("port_lines.txt", "text")),
+}
+
+
 @dataclass(frozen=True)
 class RawInputs:
-    """Locations of the three raw inputs of a warehouse refresh."""
+    """Locations of the three raw inputs of a warehouse refresh.
+
+    Each location is a file or a folder of files.  Formats default to the
+    path's extension (see :func:`read_raw_table`).
+    """
 
     arrivals: str
     city_temperatures: str
     port_lines: str
+    formats: tuple[str | None, str | None, str | None] = (None, None, None)
 
     @classmethod
-    def in_folder(cls, folder: str) -> RawInputs:
-        """The conventional layout: one Parquet table per raw input."""
+    def in_folder(cls, folder: str, layout: str = "parquet") -> RawInputs:
+        """The conventional names in ``folder``: Parquet tables, or CSV files and a text listing."""
         folder = folder.rstrip("/")
-        return cls(
-            arrivals=f"{folder}/arrivals.parquet",
-            city_temperatures=f"{folder}/city_temperatures.parquet",
-            port_lines=f"{folder}/port_lines.parquet",
-        )
+        (a, fa), (t, ft), (p, fp) = LAYOUTS[layout]
+        return cls(f"{folder}/{a}", f"{folder}/{t}", f"{folder}/{p}", (fa, ft, fp))
 
     def read_arrivals(self, spark: SparkSession) -> DataFrame:
-        return read_raw_table(spark, self.arrivals)
+        return read_raw_table(spark, self.arrivals, self.formats[0])
 
     def read_city_temperatures(self, spark: SparkSession) -> DataFrame:
-        return read_raw_table(spark, self.city_temperatures)
+        return read_raw_table(spark, self.city_temperatures, self.formats[1])
 
     def read_port_lines(self, spark: SparkSession) -> DataFrame:
-        return read_raw_table(spark, self.port_lines)
+        return read_raw_table(spark, self.port_lines, self.formats[2])

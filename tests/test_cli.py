@@ -13,3 +13,14 @@ def test_command_line(spark, tmp_folder, capsys):
     assert main(["refresh", folder, f"{tmp_folder}/wh"]) == 0
     assert "primary_key" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_folder}/wh/fact").count() == 4
+
+
+def test_command_line_reads_csv_layout(spark, tmp_folder):
+    from tests.fixtures import arrivals_df, ports_df, temperatures_df
+
+    raw = f"{tmp_folder}/raw"
+    arrivals_df(spark).write.option("header", True).option("escape", '"').csv(f"{raw}/arrivals.csv")
+    temperatures_df(spark).write.option("header", True).option("escape", '"').csv(f"{raw}/city_temperatures.csv")
+    ports_df(spark).write.text(f"{raw}/port_lines.txt")
+    assert main(["refresh", raw, f"{tmp_folder}/wh", "--raw-format", "csv"]) == 0
+    assert spark.read.parquet(f"{tmp_folder}/wh/fact").count() == 4
