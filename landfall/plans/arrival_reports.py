@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions import lenient_int
+from landfall.functions import lenient_int, state_name
 from landfall.operators import joins
-from landfall.operators.arrivals import arrival_mode, clean_arrivals
+from landfall.operators.arrivals import AIR_MODE, arrival_mode, clean_arrivals
 from landfall.operators.ports import parse_port_lines
 from landfall.operators.profile import profile_missing
 from landfall.plans.keychecks import arrival_key_checks
@@ -220,3 +220,23 @@ LATE_ARRIVAL_RECORDS_SQL = (
     "count(*) FILTER (WHERE year(day) * 12 + month(day) < file_month)::BIGINT AS late_records "
     "FROM a GROUP BY i94port"
 )
+
+
+def arrivals_by_address_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Air arrivals per state of address (``i94addr``) with its state name.
+
+    Placeholder codes such as ``99`` or ``XX``, territories and NULL keep their
+    own rows with no state name, so they can be told apart from real states.
+    """
+    raw = _raw_arrivals(spark, folder)
+    air = raw.where(F.col("i94mode").isNotNull() & (lenient_int("i94mode") == F.lit(AIR_MODE)))
+    per_state = air.groupBy("i94addr").agg(_count())
+    return per_state.select("i94addr", state_name(F.col("i94addr")).alias("statename"), "arrivals")
+
+
+ARRIVALS_BY_ADDRESS_STATE_SQL = MODEL_SQL + (
+    "SELECT a.i94addr, s.name AS statename, count(*)::BIGINT AS arrivals FROM arrivals a "
+    "LEFT JOIN state_names s ON s.abbr = a.i94addr "
+    "WHERE try_cast(trunc(try_cast(trim(coalesce(a.i94mode, '')) AS DOUBLE)) AS INTEGER) = 1 "
+    "GROUP BY a.i94addr, s.name"
+)

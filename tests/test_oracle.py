@@ -61,6 +61,7 @@ CASES = {
     "late_arrival_records": (arr.late_arrival_records, arr.LATE_ARRIVAL_RECORDS_SQL),
     "port_state_suffixes": (prt.port_state_suffixes, prt.PORT_STATE_SUFFIXES_SQL),
     "temperature_coverage_by_city": (tmp.temperature_coverage_by_city, tmp.TEMPERATURE_COVERAGE_BY_CITY_SQL),
+    "arrivals_by_address_state": (arr.arrivals_by_address_state, arr.ARRIVALS_BY_ADDRESS_STATE_SQL),
 }
 # Checks that fail, by design, on the odd tables (repeated port codes).
 FAILS_ON_ODD = {"check_fact_cicid_unique", "refresh_warehouse", "refresh_after_interrupt"}
