@@ -35,7 +35,9 @@ def _report(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="landfall")
+    parser = argparse.ArgumentParser(
+        prog="landfall", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     sub = parser.add_subparsers(dest="command", required=True)
     clean = sub.add_parser("clean")
     clean.add_argument("inputs")
