@@ -7,8 +7,10 @@ Commands:
 
 INPUTS is a folder holding arrivals.parquet, city_temperatures.parquet and
 port_lines.parquet, or with --raw-format csv arrivals.csv, city_temperatures.csv
-and port_lines.txt (each a file or a folder of files).  Reports read Parquet.  Run with spark-submit on a cluster; the session's
-spark.checkpoint.dir must name a shared folder for staged data.
+and port_lines.txt (each a file or a folder of files).  Reports read Parquet.
+
+Run with spark-submit on a cluster; the session's spark.checkpoint.dir must
+name a shared folder for staged data.
 """
 
 from __future__ import annotations
