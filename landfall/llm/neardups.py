@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.buckets import in_blocks
 from landfall.llm.components import component_labels
 from landfall.llm.staging import sized, staged
 from landfall.llm.texts import SPACED, annotated, mixed, paired, word_groups
@@ -128,13 +129,43 @@ def similarity(one: Column, other: Column, sizes: Column) -> Column:
     return 1 - odd / 2 / reached
 
 
+def _comparer(rule: Rule):
+    """Links between sets of a bucket whose sketches look similar enough, with some tolerance."""
+    least = rule.percent / 100 - 0.12
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("key", "ascending"), ("one", "ascending"), ("other", "ascending"), ("id", "ascending")])
+        key, one, other, ids, sizes = (group[name].to_numpy() for name in ("key", "one", "other", "id", "n_shingles"))
+        sketches = group["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        turns = np.flatnonzero((np.diff(key, prepend=key[0] - 1) != 0) | (np.diff(one, prepend=-1) != 0) | (np.diff(other, prepend=-1) != 0))
+        found = [(ids[:0], ids[:0])]
+        for begin, end in zip(turns.tolist(), [*turns[1:].tolist(), len(ids)]):
+            names, bits, size = ids[begin:end], sketches[begin:end], sizes[begin:end]
+            root = np.arange(end - begin)
+            for turn in range(end - begin):
+                if not root.any():
+                    break
+                differing = np.bitwise_count(bits ^ bits[turn]).sum(1, dtype=np.int64)
+                odd = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * differing / SKETCH_BITS, 0.001))
+                near = 1 - odd / 2 / (SAMPLES * (1 - np.exp(-(size + size[turn]) / 1.7 / SAMPLES))) >= least
+                roots = np.unique(root[near])
+                if len(roots) > 1:
+                    root[np.isin(root, roots)] = roots[0]
+            linked = root != np.arange(end - begin)
+            found.append((names[linked], names[root[linked]]))
+        return pa.table({"id": np.concatenate([x[0] for x in found]), "pivot": np.concatenate([x[1] for x in found])})
+
+    return compare
+
+
 def candidate_clusters(sets: DataFrame, rule: Rule) -> DataFrame:
     """Clusters that hold every pair of similar sets found in a common bucket: ``id``, ``cluster``.
 
     In each bucket, sets are compared with one pivot.  Those at least half alike
     join it.  By the triangle inequality of the Jaccard distance, only sets that
     are not much closer than that can have a linked partner that did not join;
-    they try the next pivot.
+    they try the next pivot.  This settles tight groups of any size in a few
+    rounds; once a round settles less than half, the rest are compared in pairs.
     """
     joins = 0.5
     stays = joins + (1 - rule.percent / 100) + 0.1
@@ -142,7 +173,7 @@ def candidate_clusters(sets: DataFrame, rule: Rule) -> DataFrame:
     crowded = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     entries = staged(entries.join(crowded, "key"), "band-entries")
     sketches = sets.select("id", "n_shingles", "sketch")
-    links = None
+    links, left = None, entries.count()
     while True:
         pivots = entries.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
         met = entries.join(pivots, "key").where("id != pivot")
@@ -153,9 +184,14 @@ def candidate_clusters(sets: DataFrame, rule: Rule) -> DataFrame:
         joined = pairs.where(F.col("like") >= joins).select("id", "pivot")
         links = joined if links is None else links.union(joined)
         rest = pairs.where(F.col("like") < stays).select("id", "pivot")
-        if rest.isEmpty():
-            break
         entries = staged(met.join(rest, ["id", "pivot"]).select("key", "id"), "band-entries")
+        before, left = left, entries.count()
+        if 2 * left > before or not left:
+            break
+    if left:
+        met = in_blocks(entries).join(sketches, "id")
+        alike = met.groupBy("group").applyInArrow(_comparer(rule), "id long, pivot long")
+        links = links.union(staged(alike.distinct(), "sketch-links"))
     roots = staged(component_labels(links, "id", "pivot"), "clusters")
     heads = roots.select(F.col("root").alias("id"), F.col("root").alias("cluster")).distinct()
     return roots.select(F.col("node").alias("id"), F.col("root").alias("cluster")).union(heads)

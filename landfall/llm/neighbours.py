@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.buckets import in_blocks
 from landfall.llm.components import component_labels
-from landfall.llm.staging import sized, staged
+from landfall.llm.staging import staged
 from landfall.llm.texts import mixed
 
 THRESHOLD = 0.9
@@ -27,8 +28,6 @@ THRESHOLD = 0.9
 TABLES = 8
 AXES = 2
 PROBES = 4
-BLOCK_ROWS = 1024
-GROUP_ROWS = 16_384
 
 
 def _hadamard(values: np.ndarray) -> np.ndarray:
@@ -73,6 +72,12 @@ def bucket_keys(vectors: np.ndarray) -> np.ndarray:
     return keys.reshape(count, -1).view(np.int64)
 
 
+def units(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length one; scaled first, so that no square overflows or vanishes."""
+    scaled = vectors / np.abs(vectors).max(1, keepdims=True)
+    return scaled / np.sqrt((scaled * scaled).sum(1, keepdims=True))
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Values and row limits of a list column without nulls."""
     if isinstance(column, pa.ChunkedArray):
@@ -94,44 +99,43 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = np.zeros((batch.num_rows, TABLES * PROBES), np.int64)
         for rows, vectors in _by_size(batch["vector"]):
-            keys[rows] = bucket_keys(vectors)
+            keys[rows] = bucket_keys(units(vectors))
         lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.reshape(-1))
         yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "keys"])
 
 
-def _first_shared(keys: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each pair of rows, the least key that they share in the first table where they share one."""
-    found = np.empty(len(first), np.int64)
-    for begin in range(0, len(first), 1 << 16):
-        left = np.arange(begin, min(begin + (1 << 16), len(first)))
-        for table in range(0, keys.shape[1], PROBES):
-            one, other = keys[first[left], table : table + PROBES], keys[second[left], table : table + PROBES]
-            shared = np.full(len(left), np.iinfo(np.int64).max)
-            for probe in range(PROBES):
-                same = (one == other[:, probe : probe + 1]).any(1)
-                shared[same] = np.minimum(shared[same], other[same, probe])
-            done = shared != np.iinfo(np.int64).max
-            found[left[done]] = shared[done]
-            left = left[~done]
-            if not len(left):
-                break
-    return found
-
-
-def _links(key: int, vectors: np.ndarray, side: np.ndarray, cross: bool, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Linked pairs of one bucket block (or of two, if ``cross``), and whether they count here.
+def _met_before(keys: np.ndarray, key: int, pairs: np.ndarray) -> np.ndarray:
+    """Which of the ``pairs`` (a square of flags) share a bucket that comes before ``key``.
+
+    Buckets are ordered by table, then by key.
+    """
+    before = np.zeros(pairs.shape, bool)
+    for table in range(0, keys.shape[1], PROBES):
+        own = keys[:, table : table + PROBES]
+        last = (own == key).any()
+        for column in range(PROBES):
+            for row in range(PROBES):
+                same = own[:, None, row] == own[None, :, column]
+                if last:
+                    same &= (own[:, row] < key)[:, None]
+                before |= same
+        if last or not (pairs & ~before).any():
+            break
+    return before
+
+
+def _links(key: int, vectors: np.ndarray, side: np.ndarray, cross: bool, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Flags for the linked pairs of one bucket block (or of two, if ``cross``), and for those that count here.
 
     A pair may meet in several buckets; it counts in the first that it shares.
     """
-    units = vectors / np.abs(vectors).max(1, keepdims=True)
-    units /= np.sqrt((units * units).sum(1, keepdims=True))
-    near = np.triu(units @ units.T >= threshold, 1)
+    near = vectors @ vectors.T >= threshold
+    np.fill_diagonal(near, False)
     if cross:
         near &= side[:, None] != side[None, :]
-    first, second = np.nonzero(near)
-    if not len(first):
-        return first, second, np.zeros(0, bool)
-    return first, second, _first_shared(bucket_keys(vectors), first, second) == key
+    if not near.any():
+        return near, near
+    return near, near & ~_met_before(bucket_keys(vectors), key, near)
 
 
 def _matcher(threshold: float):
@@ -143,22 +147,17 @@ def _matcher(threshold: float):
         values, bounds = _matrix(group["vector"])
         turns = np.flatnonzero((np.diff(key, prepend=key[0] - 1) != 0) | (np.diff(one, prepend=-1) != 0) | (np.diff(other, prepend=-1) != 0))
         for begin, end in zip(turns.tolist(), [*turns[1:].tolist(), len(key)]):
-            if end - begin < 2:
-                continue
             vectors = values[bounds[begin] : bounds[end]].reshape(end - begin, -1)
-            first, second, counts = _links(key[begin], vectors, side[begin:end], one[begin] != other[begin], threshold)
-            if not len(first):
+            near, counted = _links(key[begin], units(vectors), side[begin:end], one[begin] != other[begin], threshold)
+            touched = np.flatnonzero(near.any(1))
+            if not len(touched):
                 continue
-            names, weights = ids[begin:end], copies[begin:end]
-            linked = np.bincount(first[counts], weights[second[counts]], end - begin) + np.bincount(second[counts], weights[first[counts]], end - begin)
             root, before = np.arange(end - begin), None
             while before is None or (root != before).any():
-                before = root.copy()
-                np.minimum.at(root, first, before[second])
-                np.minimum.at(root, second, before[first])
-                root = root[root]
-            touched = np.union1d(first, second)
-            found.append((names[touched], linked[touched].astype(np.int64), names[root[touched]]))
+                before = root
+                root = np.minimum(before, np.where(near, before, end).min(1))
+            names = ids[begin:end]
+            found.append((names[touched], (counted @ copies[begin:end])[touched], names[root[touched]]))
         parts = [np.concatenate(part) for part in zip(*found)] or [np.zeros(0, np.int64)] * 3
         return pa.table({"id": parts[0], "links": parts[1], "root": parts[2]})
 
@@ -187,15 +186,7 @@ def link_vectors(vectors: DataFrame, key: str, vector: str, threshold: float = T
     schema = "vector array<{}>, id {}, copies long, keys array<long>".format(
         classes.schema["vector"].dataType.elementType.simpleString(), classes.schema["id"].dataType.simpleString())
     hashed = staged(classes.mapInArrow(_hashed, schema), "vector-keys")
-    entries = hashed.select(F.explode("keys").alias("key"), "id")
-    sizes = entries.groupBy("key").count().where("count > 1")
-    sizes = staged(sizes.select("key", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")), "vector-buckets")
-    met = hashed.select(F.explode("keys").alias("key"), "id", "copies", "vector").join(sized(sizes), "key")
-    met = met.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    met = met.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.withColumn("one", F.least("block", "partner")).withColumn("other", F.greatest("block", "partner"))
-    groups = max(1, classes.count() * TABLES * PROBES // GROUP_ROWS)
-    met = met.withColumn("group", F.pmod(F.xxhash64("key", "one", "other"), F.lit(groups))).drop("blocks", "partner")
+    met = in_blocks(hashed.select(F.explode("keys").alias("key"), "id", "copies", "vector"))
     found = staged(met.groupBy("group").applyInArrow(_matcher(threshold), "id long, links long, root long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = component_labels(found, "id", "root")
