@@ -64,13 +64,12 @@ def _located(values: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def _counted(function):
-    """Sum the keys that ``function`` finds in each batch, for one row per key and batch."""
+    """Count the keys in each group of texts, for one row per key and group; Spark adds them up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(function(batch.column(0).cast(pa.binary()).to_pylist()))
-            if found:
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
+            for found in function(batch.column(0).cast(pa.binary()).to_pylist()):
+                keys, counts = np.unique(found, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
     return run

@@ -24,7 +24,7 @@ from landfall.llm.texts import ALPHABETIC, annotated, free_name, remainder, text
 TRIGRAM_BITS = 15
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 6 << 20
 _PLAIN_LETTER = re.compile(rb"[A-Za-z]")
 
 # First UTF-8 byte of each script's letters, by range: Latin, Greek, Cyrillic,
