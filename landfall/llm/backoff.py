@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.staging import staged
-from landfall.llm.texts import SPACED, annotated, remainder, word_groups
+from landfall.llm.texts import SPACED, annotated, remainder, slices, word_groups
 
 ORDER = 3
 # Most words kept in every task, and the number of n-grams of one order at most.
@@ -67,8 +67,8 @@ def _counted(function):
     """Count the keys in each group of texts, for one row per key and group; Spark adds them up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found in function(batch.column(0).cast(pa.binary()).to_pylist()):
+        for _, texts in slices(batches, 0):
+            for found in function(texts):
                 keys, counts = np.unique(found, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 

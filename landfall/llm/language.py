@@ -19,12 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.texts import ALPHABETIC, annotated, free_name, remainder, text_groups, word_edges
+from landfall.llm.texts import ALPHABETIC, SLICE_BYTES, annotated, free_name, remainder, slices, text_groups, word_edges
 
 TRIGRAM_BITS = 15
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
-GROUP_BYTES = 6 << 20
 _PLAIN_LETTER = re.compile(rb"[A-Za-z]")
 
 # First UTF-8 byte of each script's letters, by range: Latin, Greek, Cyrillic,
@@ -56,8 +55,13 @@ def _buckets(codes: np.ndarray) -> np.ndarray:
     """The bucket of the trigram that ends at each byte."""
     wide = np.zeros(len(codes) + 2, np.uint32)
     wide[:2], wide[2:] = 32, codes
-    key = (wide[:-2] << np.uint32(16)) | (wide[1:-1] << np.uint32(8)) | wide[2:]
-    return (key * np.uint32(0x9E3779B1)) >> np.uint32(32 - TRIGRAM_BITS)
+    key = wide[:-2] << np.uint32(8)
+    key |= wide[1:-1]
+    key <<= np.uint32(8)
+    key |= wide[2:]
+    key *= np.uint32(0x9E3779B1)
+    key >>= np.uint32(32 - TRIGRAM_BITS)
+    return key.astype(np.uint16)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,9 +69,8 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     scripts = _script_of_byte()
     size = 1 << TRIGRAM_BITS
-    for batch in batches:
+    for batch, texts in slices(batches, 1):
         langs = batch.column(0).to_pylist()
-        texts = batch.column(1).cast(pa.binary()).to_pylist()
         order = sorted(range(len(langs)), key=langs.__getitem__)
         for lang, rows in groupby(order, key=langs.__getitem__):
             total = totals.setdefault(lang, np.zeros(size + SCRIPT_COUNT, np.int64))
@@ -108,13 +111,12 @@ def train(documents: DataFrame, text: str = "text", lang: str = "lang") -> Model
 
 def word_scores(model: Model, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Log-likelihood of each word in each language, languages of other scripts ruled out."""
-    buckets = _buckets(np.append(codes, np.uint8(32)))
+    buckets = _buckets(np.append(codes, np.full(2, 32, np.uint8)))
     edges = np.empty(2 * len(starts), np.int64)
     edges[::2], edges[1::2] = starts + 1, ends + 1
     scores = np.empty((len(starts), len(model.languages)), np.float32)
     for number, table in enumerate(model.trigrams):
-        values = np.append(table[buckets], np.float32(0))
-        scores[:, number] = np.add.reduceat(values, edges)[::2]
+        scores[:, number] = np.add.reduceat(table[buckets], edges)[::2]
     script = np.maximum.reduceat(_script_of_byte()[codes], starts)
     fits = model.uses.T[script]
     return np.where(fits | ~fits.any(1, keepdims=True), scores, scores.min(1, keepdims=True) - np.float32(2 * SWITCH_PENALTY))
@@ -167,7 +169,7 @@ def _labeller(model: Model, penalty: float):
 
     def label(texts: list[bytes | None]) -> dict[str, object]:
         best, share, spans = np.full(len(texts), unknown), np.zeros(len(texts)), [[] for _ in texts]
-        for first, last, joined, text_starts in text_groups(texts, ALPHABETIC, GROUP_BYTES) if unknown else ():
+        for first, last, joined, text_starts in text_groups(texts, ALPHABETIC, SLICE_BYTES) if unknown else ():
             codes = np.frombuffer(joined, np.uint8)
             starts, ends = word_edges(codes)
             if not len(starts):

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 GROUP_BYTES = 4 << 20
 SEGMENT_BYTES = 1 << 20
+SLICE_BYTES = 6 << 20
 
 
 def _alphabet(keeps: Callable[[int], bool]) -> bytes:
@@ -116,6 +118,19 @@ def word_groups(texts: list[bytes | None], alphabet: bytes, size: int = GROUP_BY
         yield first, last, hashes, np.searchsorted(at, starts)
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: int, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+    """Batches cut to about ``size`` bytes of text, with the texts; bounds what a task holds at once."""
+    for batch in batches:
+        lengths = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            used = lengths[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(lengths, used + size, side="right")))
+            part = batch.slice(at, end - at)
+            yield part, part.column(column).cast(pa.binary()).to_pylist()
+            at = end
+
+
 def annotated(
     frame: DataFrame,
     text: str,
@@ -138,10 +153,7 @@ def annotated(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            texts = batch.column(columns.index(text)).cast(pa.binary()).to_pylist()
+        for batch, texts in slices(batches, columns.index(text)):
             made = function(texts)
             values = [pa.array(made[field.name], type=field.type) for field in arrow]
             struct = pa.StructArray.from_arrays(values, fields=list(arrow))

@@ -21,8 +21,8 @@ FEATURE_BITS = 20
 # Words, neighbouring pairs, and pairs with one and two words skipped.
 GAPS = (0, 1, 2, 3)
 # Labelled documents used at most (in expectation), and how many one learner sees.
-TRAINING_DOCUMENTS = 60_000
-SHARD_DOCUMENTS = 10_000
+TRAINING_DOCUMENTS = 48_000
+SHARD_DOCUMENTS = 6_000
 
 
 class Weights(NamedTuple):
