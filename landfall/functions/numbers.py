@@ -12,16 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for every 32-bit integer and 20 fractional digits.
-_INT_TEXT_DECIMAL = "decimal(38,20)"
+# Leaves room for every 32-bit integer in a decimal of 38 digits.
+_INT_TEXT_PLACES = 20
 # Temperature text carries at most a few fractional digits; 18 keeps headroom.
-_READING_DECIMAL = "decimal(38,18)"
+_READING_PLACES = 18
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _decimal(text: Column, places: int) -> Column:
+    """Text as a decimal with at most ``places`` decimals; further ones are cut, where a cast would round."""
+    longer = F.regexp_replace(text, rf"^([^eE]*\.\d{{{places}}})\d+$", "$1")
+    return F.when(F.length(text) > places, longer).otherwise(text).try_cast(f"decimal(38,{places})")
+
+
 def lenient_int(c: Column | str) -> Column:
     """Text read as a decimal number and truncated toward zero to a 32-bit int.
 
@@ -40,7 +46,7 @@ def lenient_int(c: Column | str) -> Column:
         & ~text.contains("x") & ~text.contains("X")
     )
     as_double = text.try_cast("double")
-    dec = text.try_cast(_INT_TEXT_DECIMAL)
+    dec = _decimal(text, _INT_TEXT_PLACES)
     # Truncate first: Spark's decimal-to-int range check looks at the untruncated
     # value and rejects texts such as 2147483647.99999999999.
     exact = F.when(dec >= 0, F.floor(dec)).otherwise(F.ceil(dec)).try_cast("int")
@@ -57,7 +63,7 @@ def rounded_reading(c: Column | str) -> Column:
     text = F.trim(_col(c))
     as_double = text.try_cast("double")
     special = F.isnan(as_double) | (F.abs(as_double) == F.lit(float("inf")))
-    exact = F.round(text.try_cast(_READING_DECIMAL), 2).cast("double")
+    exact = F.round(_decimal(text, _READING_PLACES), 2).cast("double")
     return F.when(special, as_double).otherwise(exact)
 
 
@@ -90,7 +96,8 @@ def exact_mean_2dp(
     numerator = F.abs(s) * 2 + n
     # numerator minus its remainder is an exact multiple of 2n: integer division.
     quotient = ((numerator - F.pmod(numerator, n * 2)) / (n * 2)).cast("long")
-    mean = (F.signum(s) * quotient) / F.lit(100.0)
+    # Adding zero turns the -0.0 of a tiny negative mean into 0.0.
+    mean = (F.signum(s) * quotient) / F.lit(100.0) + F.lit(0.0)
     return (
         F.when((nan > 0) | ((pinf > 0) & (ninf > 0)), F.lit(float("nan")))
         .when(pinf > 0, F.lit(float("inf")))

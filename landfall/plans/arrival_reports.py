@@ -189,8 +189,6 @@ CLEAN_ARRIVALS_SQL = MODEL_SQL + "SELECT cicid, i94port, visatype FROM immigrati
 
 # Arrival days are counted from this date in the raw files.
 ARRIVAL_DAY_ZERO = "1960-01-01"
-# Day counts beyond this many days from day zero are not dates of this data.
-_MAX_DAY_OFFSET = 200_000
 
 
 def late_arrival_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,14 +196,12 @@ def late_arrival_records(spark: SparkSession, folder: str) -> DataFrame:
 
     A monthly file also carries records that arrived in an earlier month.  The
     arrival day is ``arrdate`` days after 1960-01-01; the file month is
-    ``(i94yr, i94mon)``.  Records without a readable day or month are not late.
+    ``(i94yr, i94mon)``.  Records without a readable day or month are not late;
+    any day count is compared, however far from the file's month.
     """
     raw = _raw_arrivals(spark, folder)
-    days = lenient_int("arrdate")
-    arrived = F.when(F.abs(days) <= _MAX_DAY_OFFSET, F.date_add(F.lit(ARRIVAL_DAY_ZERO).cast("date"), days))
-    arrival_month = F.year(arrived) * 12 + F.month(arrived)
-    file_month = lenient_int("i94yr") * 12 + lenient_int("i94mon")
-    late = F.coalesce(arrival_month < file_month, F.lit(False))
+    first_day = F.try_to_date(F.concat_ws("-", lenient_int("i94yr"), lenient_int("i94mon"), F.lit(1)), "y-M-d")
+    late = F.coalesce(lenient_int("arrdate") < F.date_diff(first_day, F.lit(ARRIVAL_DAY_ZERO).cast("date")), F.lit(False))
     return raw.groupBy("i94port").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records")
     )
@@ -213,12 +209,11 @@ def late_arrival_records(spark: SparkSession, folder: str) -> DataFrame:
 
 LATE_ARRIVAL_RECORDS_SQL = (
     "WITH r AS (SELECT i94port, try_cast(trunc(try_cast(trim(arrdate) AS DOUBLE)) AS INTEGER) AS d, "
-    "try_cast(trunc(try_cast(trim(i94yr) AS DOUBLE)) AS INTEGER) * 12 "
-    "+ try_cast(trunc(try_cast(trim(i94mon) AS DOUBLE)) AS INTEGER) AS file_month FROM arrivals), "
-    "a AS (SELECT i94port, file_month, CASE WHEN abs(d) <= 200000 THEN DATE '1960-01-01' + d END AS day FROM r) "
+    "try_cast(concat_ws('-', try_cast(trunc(try_cast(trim(i94yr) AS DOUBLE)) AS INTEGER), "
+    "try_cast(trunc(try_cast(trim(i94mon) AS DOUBLE)) AS INTEGER), 1) AS DATE) AS first_day FROM arrivals) "
     "SELECT i94port, count(*)::BIGINT AS records, "
-    "count(*) FILTER (WHERE year(day) * 12 + month(day) < file_month)::BIGINT AS late_records "
-    "FROM a GROUP BY i94port"
+    "count(*) FILTER (WHERE d < date_diff('day', DATE '1960-01-01', first_day))::BIGINT AS late_records "
+    "FROM r GROUP BY i94port"
 )
 
 

@@ -15,7 +15,8 @@ from landfall.operators.ports import parse_port_lines
 from landfall.operators.temperatures import city_temperature_stats as temperature_stats
 from landfall.plans.model import MODEL_SQL, Dimensions
 from landfall.sources import RawInputs, read_raw_table, replace_dataset
-from landfall.sources.scratch import scratch_path
+from landfall.sources.raw import format_of
+from landfall.sources.scratch import remove_scratch, scratch_path
 from landfall.warehouse import Warehouse
 
 DATASETS = ("immigration", "temperature", "airportcode")
@@ -25,11 +26,20 @@ def clean_arrivals_job(spark: SparkSession, source: str, output: str, fmt: str |
     """Raw arrivals to the immigration dataset at ``output``.
 
     Fails before writing when a raw cicid text repeats (a missing one counts as
-    ``''``) or when two cleaned rows are identical.
+    ``''``) or when two cleaned rows are identical.  Text files are parsed once:
+    the checks and the write read a staged copy of the columns they use.
     """
-    raw = read_raw_table(spark, source, fmt)
-    quality.require_passed(arrival_key_checks(spark, raw))
-    replace_dataset(clean_arrival_rows(raw), output)
+    raw = read_raw_table(spark, source, fmt).select("cicid", "i94port", "i94mode", "visatype")
+    staging = None if (fmt or format_of(source)) == "parquet" else scratch_path(spark, "raw-arrivals")
+    try:
+        if staging:
+            raw.write.parquet(staging)
+            raw = spark.read.parquet(staging)
+        quality.require_passed(arrival_key_checks(spark, raw))
+        replace_dataset(clean_arrival_rows(raw), output)
+    finally:
+        if staging:
+            remove_scratch(spark, staging)
 
 
 def city_temperature_stats_job(spark: SparkSession, source: str, output: str, fmt: str | None = None) -> None:

@@ -59,14 +59,23 @@ def refresh_warehouse_job(
         if on_step is not None:
             on_step(name)
 
-    staging = scratch_path(spark, "refresh")
+    staging, fact_path = scratch_path(spark, "refresh"), scratch_path(spark, "fact-rows")
+    try:
+        return _staged_refresh(spark, inputs, warehouse_root, staging, fact_path, step)
+    finally:
+        remove_scratch(spark, staging)
+        remove_scratch(spark, fact_path)
+
+
+def _staged_refresh(
+    spark: SparkSession, inputs: RawInputs, warehouse_root: str, staging: str, fact_path: str, step: Callable[[str], None]
+) -> DataFrame:
     step("clean")
     clean_raw_files_job(spark, inputs, staging)
     staged = {d: spark.read.parquet(f"{staging}/{d}") for d in DATASETS}
     dims = Dimensions(staged["immigration"], staged["temperature"], staged["airportcode"])
 
     step("stage_fact")
-    fact_path = scratch_path(spark, "fact-rows")
     dims.fact().write.parquet(fact_path)
     fact_rows = spark.read.parquet(fact_path)
     fact = CONTRACTS["fact"].conform(with_row_ids(fact_rows, "factid", start=1))
@@ -90,8 +99,6 @@ def refresh_warehouse_job(
     warehouse.truncate("fact")
     step("append:fact")
     warehouse.append("fact", fact_rows, key_column="factid", staged=True)
-    remove_scratch(spark, staging)
-    remove_scratch(spark, fact_path)
     return report
 
 

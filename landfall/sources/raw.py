@@ -32,25 +32,30 @@ def text_schema(columns: tuple[str, ...]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+# How raw CSV files are read, in batch and as streams.  An unquoted empty field
+# reads as the null marker and so as NULL, while a quoted empty field stays ''; no
+# text field consists of a NUL alone.
+CSV_OPTIONS = {
+    "header": "true",
+    "inferSchema": "false",
+    "multiLine": "true",
+    "escape": '"',
+    "nullValue": "\u0000",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
+}
+
+
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Header CSV as all-text columns, named and ordered as in the header.
 
     An empty unquoted field is NULL; a quoted empty field stays ``''``.  Fields
-    may be quoted and hold commas, quotes or line breaks.
+    may be quoted and hold commas, quotes or line breaks.  If no field holds a
+    line break, ``multi_line=False`` lets Spark split a large file over tasks.
+    All files must have their columns in the same order.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        # An unquoted empty field reads as this marker and so as NULL, while a
-        # quoted empty field stays ''.  No text field consists of a NUL alone.
-        .option("nullValue", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).csv(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +69,7 @@ def read_raw_table(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     Without an explicit format the path's extension decides; Parquet is the
     default.  Every column of the result must be text.
     """
-    fmt = fmt or _format_of(path)
+    fmt = fmt or format_of(path)
     if fmt == "csv":
         df = read_csv_text(spark, path)
     elif fmt == "text":
@@ -79,7 +84,7 @@ def read_raw_table(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     return df
 
 
-def _format_of(path: str) -> str:
+def format_of(path: str) -> str:
     ext = os.path.splitext(path.rstrip("/"))[1].lower()
     return {".csv": "csv", ".txt": "text", ".text": "text"}.get(ext, "parquet")
 

@@ -44,11 +44,10 @@ def start_clean_arrivals_stream(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        repeated = batch.where(F.col("seen") > 1).select("cicid").limit(5).collect()
-        if repeated:
-            raise QualityCheckError(
-                [{"table_name": "arrivals", "check_name": "unique", "column_name": "cicid", "value": r["cicid"]} for r in repeated]
-            )
+        repeated = batch.where(F.col("seen") > 1).agg(F.count(F.lit(1)).alias("keys"), F.min("cicid").alias("example")).first()
+        if repeated["keys"]:
+            failure = {"table_name": "arrivals", "check_name": "unique", "column_name": "cicid"}
+            raise QualityCheckError([failure | {"observed": repeated["keys"], "example": repeated["example"]}])
         rows = batch.where(lenient_int("i94mode") == F.lit(AIR_MODE)).select(
             lenient_int("cicid").alias("cicid"), "i94port", "visatype"
         )

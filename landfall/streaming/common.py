@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from landfall.sources.raw import CSV_OPTIONS, read_csv_text
+
 BATCH_COLUMN = "batch_id"
 
 
 def raw_stream(spark: SparkSession, source_dir: str, schema, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw files arriving in ``source_dir`` as a stream of text columns."""
+    """Raw files arriving in ``source_dir`` as a stream of text columns.
+
+    CSV files are read as in batch jobs.  Their columns follow the header of the
+    files that are there when the stream starts, or ``schema`` if there are none.
+    """
+    if fmt == "csv":
+        present = read_csv_text(spark, source_dir).schema
+        schema = present if len(present) else schema
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("nullValue", "\u0000")
+        reader = reader.options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source_dir)

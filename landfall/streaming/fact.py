@@ -18,7 +18,7 @@ from landfall.operators import joins
 from landfall.operators.arrivals import clean_arrivals
 from landfall.operators.keys import with_row_ids
 from landfall.sources.raw import ARRIVAL_COLUMNS, text_schema
-from landfall.sources.scratch import scratch_path
+from landfall.sources.scratch import remove_scratch, scratch_path
 from landfall.streaming.common import BATCH_COLUMN, raw_stream, read_batches, run_available, write_batch
 
 FACT_SCHEMA = "factid int, cicid int, city string, code string"
@@ -58,6 +58,12 @@ def start_fact_stream(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         staged_path = scratch_path(spark, f"fact-batch-{batch_id}")
+        try:
+            number_and_write(batch, batch_id, staged_path)
+        finally:
+            remove_scratch(spark, staged_path)
+
+    def number_and_write(batch: DataFrame, batch_id: int, staged_path: str) -> None:
         batch.write.parquet(staged_path)
         start = _last_id_before(spark, output_dir, batch_id) + 1
         staged = spark.read.parquet(staged_path)

@@ -64,3 +64,11 @@ def test_title_case_and_states(spark):
     df = spark.createDataFrame([("WINSTON-SALEM", "NC"), (" MCALLEN  ", "DC"), ("ÑANDÚ", None)], "c string, s string")
     got = df.select(title_case("c").alias("t"), state_name(F.col("s")).alias("n")).collect()
     assert [tuple(r) for r in got] == [("Winston-salem", "North Carolina"), (" Mcallen  ", None), ("Ñandú", None)]
+
+
+def test_surplus_decimals_are_cut_not_rounded(spark):
+    texts = ["1.999999999999999999999", "-1.999999999999999999999", "2147483647.99999999999999999999999"]
+    df = spark.createDataFrame([(x,) for x in texts], "x string")
+    assert [r.i for r in df.select(lenient_int("x").alias("i")).collect()] == [1, -1, 2147483647]
+    reading = spark.createDataFrame([("1.00499999999999999999999",)], "x string").select(rounded_reading("x")).first()[0]
+    assert reading == 1.0

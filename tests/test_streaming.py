@@ -76,3 +76,13 @@ def test_fact_stream_gives_each_row_once_with_distinct_ids(spark, tmp_folder):
     assert len(ids) == len(set(ids)) and min(ids) >= 1
     expected = Dimensions(clean_arrivals(raw), temps, ports).fact()
     assert rows(got.drop("factid")) == rows(expected)
+
+
+def test_csv_stream_follows_the_header_and_keeps_line_breaks(spark, tmp_folder):
+    # Made up for the test: an export with a row index first and a visa class broken over two lines.
+    src = f"{tmp_folder}/src"
+    raw = arrivals_df(spark, [("1.0", "NYC", "1.0", "B\n2"), ("2.0", "POM", "1.0", "WT")])
+    indexed = raw.select(F.lit("77").alias("index"), *[F.col(f"`{name}`") for name in raw.columns])
+    indexed.coalesce(1).write.option("header", True).option("escape", '"').csv(src)
+    got = clean_arrivals_stream(spark, src, f"{tmp_folder}/out", f"{tmp_folder}/chk", fmt="csv")
+    assert rows(got) == rows(clean_arrivals(raw))
