@@ -151,9 +151,9 @@ def container_scores(found: list[Block]) -> dict[str, float]:
     return scores
 
 
-def text_under(found: list[Block], path: str | None) -> str:
-    """The blocks inside the containers at ``path``, one line each."""
-    return "\n".join(block.text for block in found if path and f"{block.path}/".startswith(f"{path}/"))
+def text_under(found: list[Block], path: str) -> str:
+    """The blocks inside the containers at ``path``, one line each; all blocks for an empty path."""
+    return "\n".join(block.text for block in found if not path or f"{block.path}/".startswith(f"{path}/"))
 
 
 def _voter():
@@ -194,10 +194,10 @@ def _extractor():
             # The path of the page's host comes first, ended by a line feed.
             path, _, html = (page or b"").decode("utf-8", "replace").partition("\n")
             found = blocks(html)
-            text = text_under(found, path)
+            text = text_under(found, path) if path else ""
             if not text and found:
                 scores = container_scores(found)
-                text = text_under(found, max(scores, key=lambda name: (scores[name], name), default=None))
+                text = text_under(found, max(scores, key=lambda name: (scores[name], name), default=""))
             texts.append(text)
         return {"text": texts}
 
