@@ -52,7 +52,7 @@ def test_article_text_of_a_host_layout(spark):
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = articles.extract_text(frame, articles.host_paths(frame), ["page_id"])
     texts = {row.page_id: row.article.text for row in found.collect()}
-    assert texts == {**{n: f"Head & line\nOne bold word{n}\nTwo <3" for n in range(3)}, 3: "", 4: "", 5: "Lone paragraph", 6: ""}
+    assert texts == {**{n: f"Head & line\nOne bold word{n}\nTwo <3" for n in range(3)}, 3: "", 4: "", 5: "Lone paragraph", 6: "y"}
 
 
 def test_licence_phrases_match_a_plain_search_and_notices_survive_edits(spark):
