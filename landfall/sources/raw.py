@@ -9,7 +9,11 @@ columns) are read as they are.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,15 +51,44 @@ CSV_OPTIONS = {
 }
 
 
+# File headers read at the same time.
+HEADER_READERS = 16
+
+
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The distinct headers of the CSV files at ``path``, each with its files.
+
+    Only the start of each file is read.  A blank name becomes ``_c`` and its
+    position.  Files without any line are left out.
+    """
+
+    def columns(file: str) -> tuple[str, ...]:
+        return tuple(spark.read.options(**CSV_OPTIONS).csv(file).columns)
+
+    files = [unquote(file) for file in spark.read.text(path).inputFiles()]
+    found = defaultdict(list)
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for file, header in zip(files, pool.map(columns, files)):
+            if header:
+                found[header].append(file)
+    return dict(found)
+
+
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Header CSV as all-text columns, named and ordered as in the header.
+    """Header CSV as all-text columns, named as in the header.
 
     An empty unquoted field is NULL; a quoted empty field stays ``''``.  Fields
     may be quoted and hold commas, quotes or line breaks.  If no field holds a
     line break, ``multi_line=False`` lets Spark split a large file over tasks.
-    All files must have their columns in the same order.
+    Each file's columns are taken by its own header, so files may order them
+    differently; a column that only some files have is an error.
     """
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
+    headers = csv_headers(spark, path)
+    if len(headers) < 2:
+        return reader.csv(path)
+    parts = [reader.schema(text_schema(header)).csv(files) for header, files in headers.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -110,8 +143,14 @@ class RawInputs:
     formats: tuple[str | None, str | None, str | None] = (None, None, None)
 
     @classmethod
-    def in_folder(cls, folder: str, layout: str = "parquet") -> RawInputs:
-        """The conventional names in ``folder``: Parquet tables, or CSV files and a text listing."""
+    def in_folder(cls, folder: str | RawInputs, layout: str = "parquet") -> RawInputs:
+        """The conventional names in ``folder``: Parquet tables, or CSV files and a text listing.
+
+        Inputs that are already located are returned as they are, so every report
+        takes them in place of a folder.
+        """
+        if isinstance(folder, RawInputs):
+            return folder
         folder = folder.rstrip("/")
         (a, fa), (t, ft), (p, fp) = LAYOUTS[layout]
         return cls(f"{folder}/{a}", f"{folder}/{t}", f"{folder}/{p}", (fa, ft, fp))

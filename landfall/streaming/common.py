@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.sources.raw import CSV_OPTIONS, read_csv_text
+from landfall.sources.raw import CSV_OPTIONS, csv_headers, text_schema
 
 BATCH_COLUMN = "batch_id"
 
@@ -13,12 +13,15 @@ BATCH_COLUMN = "batch_id"
 def raw_stream(spark: SparkSession, source_dir: str, schema, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw files arriving in ``source_dir`` as a stream of text columns.
 
-    CSV files are read as in batch jobs.  Their columns follow the header of the
-    files that are there when the stream starts, or ``schema`` if there are none.
+    CSV files are read as in batch jobs, but all files of a stream must have their
+    columns in one order: that of the files that are there when the stream starts,
+    or of ``schema`` if there are none.
     """
     if fmt == "csv":
-        present = read_csv_text(spark, source_dir).schema
-        schema = present if len(present) else schema
+        present = list(csv_headers(spark, source_dir))
+        if len(present) > 1:
+            raise ValueError(f"CSV files in {source_dir} have {len(present)} different headers; a stream can read only one")
+        schema = text_schema(present[0]) if present else schema
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
@@ -32,6 +35,15 @@ def write_batch(df: DataFrame, output_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{output_dir}/{BATCH_COLUMN}={batch_id}")
 
 
+def version_path(folder: str, batch_id: int) -> str:
+    """Where a batch keeps a result that only the next batch reads.
+
+    Two places take turns, so a batch that is run again still finds the result of
+    the one before it, and older ones don't pile up.
+    """
+    return f"{folder}/version={batch_id % 2}"
+
+
 def read_batches(spark: SparkSession, output_dir: str, schema) -> DataFrame:
     """All rows written so far by a batch-partitioned streaming sink."""
     return spark.read.schema(schema).parquet(output_dir)

@@ -48,3 +48,13 @@ def test_only_own_scratch_folders_are_removed(spark, tmp_folder):
     spark.range(2).write.parquet(made)
     remove_scratch(spark, made)
     assert spark.sparkContext.getCheckpointDir() and not os.path.exists(made.replace("file:", ""))
+
+
+def test_csv_columns_follow_each_files_own_header(spark, tmp_folder):
+    # Made up for the test: exports with a row index under a blank header, one with a line break in a field.
+    files = {"one.csv": ',a,b\n0,a1,"b\n1"\n', "two.csv": ',b,a\n1,b2,a2\n2,"",\n', "three.csv": ",a,b\n3,a3,b3\n"}
+    for name, text in files.items():
+        with open(f"{tmp_folder}/{name}", "w") as file:
+            file.write(text)
+    got = read_csv_text(spark, tmp_folder).select("_c0", "a", "b")
+    assert sorted(map(tuple, got.collect())) == [("0", "a1", "b\n1"), ("1", "a2", "b2"), ("2", None, ""), ("3", "a3", "b3")]
