@@ -1,10 +1,11 @@
 """Streaming arrivals: cleaning with a cross-batch key check, and port counts.
 
-The raw key check spans all batches through a streaming aggregation keyed by
-the raw cicid text: its state (one count per key, kept in the state store and
-checkpointed) sees every earlier batch, so a key seen before, or twice in one
-batch, shows up with a count above one and fails the batch before its rows
-are written.  Each batch only touches the state of its own keys.
+Both key checks of the batch job span all batches through one streaming
+aggregation, which counts every raw cicid text and every cleaned row.  Its state
+(kept in the state store and checkpointed) sees every earlier batch, so a text or
+row seen before, or twice in one batch, shows up with a count above one and fails
+the batch before its rows are written.  Each batch only touches the state of its
+own entries.
 """
 
 from __future__ import annotations
@@ -14,15 +15,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions import lenient_int
-from landfall.operators.arrivals import AIR_MODE
+from landfall.operators.arrivals import AIR_MODE, filled
 from landfall.operators.quality import QualityCheckError
 from landfall.sources.raw import ARRIVAL_COLUMNS, text_schema
 from landfall.streaming.common import raw_stream, read_batches, run_available, write_batch
 
-IMMIGRATION_SCHEMA = "cicid int, i94port string, visatype string"
+CLEANED_FIELDS = (("cicid", "int"), ("i94port", "string"), ("visatype", "string"))
+IMMIGRATION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in CLEANED_FIELDS)
 PORT_COUNTS_SCHEMA = "i94port string, arrivals bigint"
 
 
+def require_first_sightings(seen: DataFrame) -> None:
+    """Fail on raw keys or cleaned rows counted more than once, with one example of each."""
+    is_text = F.col("text").isNotNull()
+    found = seen.where("seen > 1").agg(
+        F.count_if(is_text).alias("texts"),
+        F.min("text").alias("text"),
+        F.count_if(~is_text).alias("rows"),
+        F.min(F.when(~is_text, F.struct("cicid", "i94port", "visatype"))).alias("row"),
+    ).first()
+    failed = []
+    if found["texts"]:
+        failed.append({"table_name": "arrivals", "check_name": "unique", "column_name": "cicid", "observed": found["texts"], "example": found["text"]})
+    if found["rows"]:
+        failed.append({"table_name": "immigration", "check_name": "distinct_rows", "observed": found["rows"], "example": found["row"].asDict()})
+    if failed:
+        raise QualityCheckError(failed)
+
+
 def start_clean_arrivals_stream(
     spark: SparkSession,
     source_dir: str,
@@ -35,25 +55,24 @@ def start_clean_arrivals_stream(
 ) -> StreamingQuery:
     """Clean arriving records into the batch-partitioned immigration dataset."""
     raw = raw_stream(spark, source_dir, text_schema(ARRIVAL_COLUMNS), fmt, max_files_per_trigger)
-    filled = {c: F.coalesce(F.col(c), F.lit("")) for c in ("cicid", "i94port", "i94mode", "visatype")}
-    per_key = raw.withColumns(filled).groupBy("cicid").agg(
-        F.count(F.lit(1)).alias("seen"),
-        F.first("i94port").alias("i94port"),
-        F.first("i94mode").alias("i94mode"),
-        F.first("visatype").alias("visatype"),
-    )
+    records = filled(raw).withColumn("number", lenient_int("cicid"))
+    # A raw text has no row fields, and a cleaned row has no text.
+    text = F.struct(F.col("cicid").alias("text"), *[F.lit(None).cast(t).alias(c) for c, t in CLEANED_FIELDS])
+    row = F.struct(F.lit(None).cast("string").alias("text"), F.col("number").alias("cicid"), "i94port", "visatype")
+    by_air = lenient_int("i94mode") == F.lit(AIR_MODE)
+    entries = records.select(F.explode(F.when(by_air, F.array(text, row)).otherwise(F.array(text))).alias("entry")).select("entry.*")
+    seen = entries.groupBy("text", "cicid", "i94port", "visatype").agg(F.count(F.lit(1)).alias("seen"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        repeated = batch.where(F.col("seen") > 1).agg(F.count(F.lit(1)).alias("keys"), F.min("cicid").alias("example")).first()
-        if repeated["keys"]:
-            failure = {"table_name": "arrivals", "check_name": "unique", "column_name": "cicid"}
-            raise QualityCheckError([failure | {"observed": repeated["keys"], "example": repeated["example"]}])
-        rows = batch.where(lenient_int("i94mode") == F.lit(AIR_MODE)).select(
-            lenient_int("cicid").alias("cicid"), "i94port", "visatype"
-        )
-        write_batch(rows, output_dir, batch_id)
-
-    writer = per_key.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
+        # Kept for both uses: computing it again would update the state again.
+        batch.persist()
+        try:
+            require_first_sightings(batch)
+            write_batch(batch.where("text is null").select("cicid", "i94port", "visatype"), output_dir, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = seen.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -9,9 +9,7 @@ a restart gets the same ids and replaces its own rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators import joins
@@ -19,7 +17,7 @@ from landfall.operators.arrivals import clean_arrivals
 from landfall.operators.keys import with_row_ids
 from landfall.sources.raw import ARRIVAL_COLUMNS, text_schema
 from landfall.sources.scratch import remove_scratch, scratch_path
-from landfall.streaming.common import BATCH_COLUMN, raw_stream, read_batches, run_available, write_batch
+from landfall.streaming.common import BATCH_COLUMN, raw_stream, read_batches, run_available, version_path, write_batch
 
 FACT_SCHEMA = "factid int, cicid int, city string, code string"
 _LAST_IDS = "last_ids"
@@ -27,11 +25,9 @@ _LARGEST_FACT_ID = 2**31 - 1
 
 
 def _last_id_before(spark: SparkSession, output_dir: str, batch_id: int) -> int:
-    try:
-        marks = spark.read.schema(f"last_id long, {BATCH_COLUMN} long").parquet(f"{output_dir}/{_LAST_IDS}")
-    except AnalysisException:
+    if batch_id == 0:
         return 0
-    return marks.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("last_id")).first()[0] or 0
+    return spark.read.schema("last_id long").parquet(version_path(f"{output_dir}/{_LAST_IDS}", batch_id - 1)).first()[0]
 
 
 def start_fact_stream(
@@ -73,7 +69,7 @@ def start_fact_stream(
         write_batch(numbered.select("factid", "cicid", "city", "code"), fact_dir, batch_id)
         written = spark.read.parquet(f"{fact_dir}/{BATCH_COLUMN}={batch_id}").count()
         spark.createDataFrame([(start - 1 + written,)], "last_id long").write.mode("overwrite").parquet(
-            f"{output_dir}/{_LAST_IDS}/{BATCH_COLUMN}={batch_id}"
+            version_path(f"{output_dir}/{_LAST_IDS}", batch_id)
         )
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)

@@ -9,14 +9,13 @@ watermark is used: a reading for an old month must still count whenever it
 arrives.
 
 The sink folds each batch's new readings into per-city partial statistics
-(min, max, sum of hundredths, counts), one small table per batch, and derives
+(min, max, sum of hundredths, counts), keeps the latest two of them, and derives
 the exact rounded mean from them.  A batch run again after a restart reads the
 partials of the batch before it and rewrites its own, so nothing is doubled.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,14 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.functions import exact_mean_2dp, reading_hundredths, rounded_reading
 from landfall.operators.temperatures import FEBRUARY, UNITED_STATES, month_pattern
 from landfall.sources.raw import TEMPERATURE_COLUMNS, text_schema
-from landfall.streaming.common import BATCH_COLUMN, raw_stream, run_available
+from landfall.streaming.common import raw_stream, run_available, version_path
 
 STATS_SCHEMA = "city string, min_temp double, avg_temp double, max_temp double"
 PARTIALS_SCHEMA = (
-    "city string, min_temp double, max_temp double, h_sum long, h_n long, nan long, pinf long, ninf long, "
-    f"{BATCH_COLUMN} long"
+    "city string, min_temp double, max_temp double, h_sum long, h_n long, nan long, pinf long, ninf long"
 )
-_PARTIAL_COLUMNS = ("min_temp", "max_temp", "h_sum", "h_n", "nan", "pinf", "ninf")
 
 
 def _partials(readings: DataFrame) -> DataFrame:
@@ -59,14 +56,9 @@ def _merge(partials: DataFrame) -> DataFrame:
 
 
 def _previous(spark: SparkSession, partials_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        written = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_dir)
-    except AnalysisException:
+    if batch_id == 0:
         return None
-    last = written.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max(BATCH_COLUMN)).first()[0]
-    if last is None:
-        return None
-    return written.where(F.col(BATCH_COLUMN) == last).select("city", *_PARTIAL_COLUMNS)
+    return spark.read.schema(PARTIALS_SCHEMA).parquet(version_path(partials_dir, batch_id - 1))
 
 
 def start_temperature_stats_stream(
@@ -100,8 +92,8 @@ def start_temperature_stats_stream(
         before = _previous(spark, partials_dir, batch_id)
         if before is not None:
             merged = _merge(before.unionByName(merged))
-        merged.write.mode("overwrite").parquet(f"{partials_dir}/{BATCH_COLUMN}={batch_id}")
-        current = spark.read.parquet(f"{partials_dir}/{BATCH_COLUMN}={batch_id}")
+        merged.write.mode("overwrite").parquet(version_path(partials_dir, batch_id))
+        current = spark.read.schema(PARTIALS_SCHEMA).parquet(version_path(partials_dir, batch_id))
         current.select(
             "city",
             "min_temp",

@@ -1,5 +1,7 @@
 """Streams: restarts neither lose nor double rows; keys are checked across batches."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ def test_clean_stream_fails_on_key_seen_in_an_earlier_batch(spark, tmp_folder):
     feed(arrivals_df(spark), src, 1)
     clean_arrivals_stream(spark, src, out, chk)
     feed(arrivals_df(spark, [("4.0", "NYC", "3.0", "B2")]), src, 1)  # '4.0' again, as a land arrival
-    with pytest.raises((StreamingQueryException, Exception), match="cicid"):
+    with pytest.raises(StreamingQueryException, match="check_name=unique, column_name=cicid, observed=1, example=4.0"):
         clean_arrivals_stream(spark, src, out, chk)
 
 
@@ -86,3 +88,41 @@ def test_csv_stream_follows_the_header_and_keeps_line_breaks(spark, tmp_folder):
     indexed.coalesce(1).write.option("header", True).option("escape", '"').csv(src)
     got = clean_arrivals_stream(spark, src, f"{tmp_folder}/out", f"{tmp_folder}/chk", fmt="csv")
     assert rows(got) == rows(clean_arrivals(raw))
+
+
+@pytest.mark.parametrize("together", [True, False])
+def test_clean_stream_fails_on_identical_cleaned_rows(spark, tmp_folder, together):
+    src, out, chk = f"{tmp_folder}/src", f"{tmp_folder}/out", f"{tmp_folder}/chk"
+    one, same = ("1", "NYC", "1.0", "B2"), ("1.0", "NYC", "1.0", "B2")
+    feed(arrivals_df(spark, [one, same] if together else [one]), src, 1)
+    if not together:
+        assert rows(clean_arrivals_stream(spark, src, out, chk)) == [(1, "NYC", "B2")]
+        feed(arrivals_df(spark, [same]), src, 1)
+    with pytest.raises(StreamingQueryException, match="check_name=distinct_rows, observed=1"):
+        clean_arrivals_stream(spark, src, out, chk)
+
+
+def test_clean_stream_takes_one_number_with_different_fields(spark, tmp_folder):
+    raw = arrivals_df(spark, [("1", "NYC", "1.0", "B2"), ("1.0", "POM", "1.0", "B2"), ("01", "NYC", "3.0", "B2")])
+    feed(raw, f"{tmp_folder}/src", 1)
+    got = clean_arrivals_stream(spark, f"{tmp_folder}/src", f"{tmp_folder}/out", f"{tmp_folder}/chk")
+    assert rows(got) == [(1, "NYC", "B2"), (1, "POM", "B2")]
+
+
+def test_streams_keep_only_the_latest_two_versions(spark, tmp_folder):
+    ports, temps = parse_port_lines(ports_df(spark)), city_temperature_stats(temperatures_df(spark))
+    feed(arrivals_df(spark), f"{tmp_folder}/arrivals", 4)
+    fact_stream(spark, f"{tmp_folder}/arrivals", ports, temps, f"{tmp_folder}/fact", f"{tmp_folder}/chk1", max_files_per_trigger=1)
+    feed(temperatures_df(spark), f"{tmp_folder}/readings", 4)
+    got = temperature_stats_stream(spark, f"{tmp_folder}/readings", f"{tmp_folder}/stats", f"{tmp_folder}/chk2", max_files_per_trigger=1)
+    assert rows(got) == rows(temps)
+    for folder in ("fact/last_ids", "stats/partials"):
+        assert sorted(os.listdir(f"{tmp_folder}/{folder}")) == ["version=0", "version=1"]
+
+
+def test_csv_stream_refuses_files_in_different_column_order(spark, tmp_folder):
+    raw = arrivals_df(spark)
+    for columns in (raw.columns, raw.columns[::-1]):
+        raw.select(*columns).coalesce(1).write.mode("append").option("header", True).csv(f"{tmp_folder}/src")
+    with pytest.raises(ValueError, match="2 different headers"):
+        clean_arrivals_stream(spark, f"{tmp_folder}/src", f"{tmp_folder}/out", f"{tmp_folder}/chk", fmt="csv")
