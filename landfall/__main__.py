@@ -2,12 +2,17 @@
 
 Commands:
   clean    INPUTS OUTPUT      run the three cleaning jobs into OUTPUT/{immigration,temperature,airportcode}
-  refresh  INPUTS WAREHOUSE   rebuild, check and publish the four warehouse tables
+  refresh  INPUTS WAREHOUSE   rebuild, check and publish the four warehouse tables; with --quarantine FOLDER,
+                              rows that a table refuses go there instead of failing the run
+  load     CLEANED WAREHOUSE  load the datasets that clean wrote, then the fact
+  merge    ARRIVALS WAREHOUSE bring the tables up to date with new and corrected arrival records
+  check    WAREHOUSE          run all quality checks on the stored tables; exit code 1 if one fails
   report   NAME INPUTS        print a report (e.g. fact_city_summary, quality_report)
 
 INPUTS is a folder holding arrivals.parquet, city_temperatures.parquet and
 port_lines.parquet, or with --raw-format csv arrivals.csv, city_temperatures.csv
-and port_lines.txt (each a file or a folder of files).  Reports read Parquet.
+and port_lines.txt (each a file or a folder of files).  ARRIVALS is one such file
+or folder.
 
 Run with spark-submit on a cluster; the session's spark.checkpoint.dir must
 name a shared folder for staged data.
@@ -20,19 +25,35 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from landfall.plans import arrival_reports, fact_reports, port_reports, quality_reports, temperature_reports
+from landfall.operators.quality import REPORT_SCHEMA
+from landfall.plans import arrival_reports, fact_reports, loads, port_reports, quality_reports, temperature_reports
 from landfall.plans.jobs import clean_raw_files_job
 from landfall.plans.refresh import refresh_warehouse_job
-from landfall.sources import RawInputs
+from landfall.sources import RawInputs, read_raw_table
+from landfall.warehouse import Warehouse
 
-REPORT_MODULES = (arrival_reports, temperature_reports, port_reports, fact_reports, quality_reports)
+REPORTS = {
+    arrival_reports: """
+        arrivals_per_port air_arrivals_per_port_visa arrivals_per_mode arrivals_per_state immigration_with_ports
+        unmatched_arrival_ports top_ports check_raw_cicid_unique check_immigration_distinct profile_missing_arrivals
+        late_arrival_records arrivals_by_address_state stay_length_by_visa overstays_by_visa""",
+    temperature_reports: """
+        february_us_readings city_temperature_stats_by_country temperature_stats_by_month namesake_cities
+        repeated_reading_rows cities_without_readings profile_missing_readings approx_february_quantiles
+        temperature_coverage_by_city""",
+    port_reports: """
+        placeholder_port_lines ports_per_state ports_without_temperature case_only_city_mismatches port_state_suffixes""",
+    fact_reports: "fact_city_summary top_arrival_cities fact_dropouts visa_mix_by_city table_row_counts",
+    quality_reports: """
+        check_not_null check_max_length check_primary_key quality_report repeated_key_values over_width_values
+        check_dimensions_non_empty check_fact_cicid_unique""",
+}
 
 
 def _report(name: str):
-    for module in REPORT_MODULES:
-        fn = getattr(module, name, None)
-        if callable(fn):
-            return fn
+    for module, names in REPORTS.items():
+        if name in names.split():
+            return getattr(module, name)
     raise SystemExit(f"unknown report {name!r}")
 
 
@@ -47,25 +68,50 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh")
     refresh.add_argument("inputs")
     refresh.add_argument("warehouse")
+    refresh.add_argument("--quarantine", help="new or replaced dataset for the rows set aside")
+    load = sub.add_parser("load")
+    load.add_argument("cleaned")
+    load.add_argument("warehouse")
+    merge = sub.add_parser("merge")
+    merge.add_argument("arrivals")
+    merge.add_argument("warehouse")
+    check = sub.add_parser("check")
+    check.add_argument("warehouse")
     report = sub.add_parser("report")
     report.add_argument("name")
     report.add_argument("inputs")
     report.add_argument("--rows", type=int, default=50)
-    for command in (clean, refresh, report):
+    for command in (clean, refresh, report, merge):
         command.add_argument(
             "--raw-format", choices=("parquet", "csv"), default="parquet",
             help="parquet: *.parquet tables; csv: arrivals.csv, city_temperatures.csv and port_lines.txt",
         )
     args = parser.parse_args(argv)
-    inputs = RawInputs.in_folder(args.inputs, layout=args.raw_format)
+    inputs = RawInputs.in_folder(args.inputs, layout=args.raw_format) if "inputs" in args else None
 
     spark = SparkSession.builder.appName(f"landfall-{args.command}").getOrCreate()
     if args.command == "clean":
         clean_raw_files_job(spark, inputs, args.output).show()
-    elif args.command == "refresh":
+    elif args.command == "report":
+        _report(args.name)(spark, inputs).show(args.rows, truncate=False)
+    elif args.command == "refresh" and not args.quarantine:
         refresh_warehouse_job(spark, inputs, args.warehouse).show(100, truncate=False)
     else:
-        _report(args.name)(spark, args.inputs).show(args.rows, truncate=False)
+        return _on_warehouse(args, spark, inputs, Warehouse(spark, args.warehouse))
+    return 0
+
+
+def _on_warehouse(args: argparse.Namespace, spark: SparkSession, inputs: RawInputs | None, warehouse: Warehouse) -> int:
+    if args.command == "refresh":
+        loads.refresh_with_quarantine_job(spark, inputs, warehouse, args.quarantine).show()
+    elif args.command == "load":
+        loads.load_cleaned_job(args.cleaned, warehouse)
+    elif args.command == "merge":
+        loads.merge_arrivals_job(spark, read_raw_table(spark, args.arrivals, args.raw_format), warehouse)
+    else:
+        rows = loads.check_warehouse_job(warehouse).collect()
+        spark.createDataFrame(rows, REPORT_SCHEMA).show(len(rows), truncate=False)
+        return 0 if all(row.passed for row in rows) else 1
     return 0
 
 

@@ -37,6 +37,12 @@ def clean_arrivals(raw: DataFrame, mode: int = AIR_MODE) -> DataFrame:
     )
 
 
+def delivered_arrivals(raw: DataFrame) -> DataFrame:
+    """Raw records of every travel mode, cleaned as the air arrivals, with ``by_air``."""
+    by_air = F.coalesce(lenient_int("i94mode") == F.lit(AIR_MODE), F.lit(False))
+    return filled(raw).select(lenient_int("cicid").alias("cicid"), "i94port", "visatype", by_air.alias("by_air"))
+
+
 def arrival_mode(raw: DataFrame) -> DataFrame:
     """Each raw record's travel mode as an integer (NULL when not a number)."""
     return raw.select(lenient_int("i94mode").alias("mode"))

@@ -235,3 +235,73 @@ ARRIVALS_BY_ADDRESS_STATE_SQL = MODEL_SQL + (
     "WHERE try_cast(trunc(try_cast(trim(coalesce(a.i94mode, '')) AS DOUBLE)) AS INTEGER) = 1 "
     "GROUP BY a.i94addr, s.name"
 )
+
+
+def _air_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw air records with ``visatype``, ``''`` where missing."""
+    raw = _raw_arrivals(spark, folder).where(F.col("i94mode").isNotNull() & (lenient_int("i94mode") == F.lit(AIR_MODE)))
+    return raw.withColumn("visatype", F.coalesce("visatype", F.lit("")))
+
+
+def stay_length_by_visa(spark: SparkSession, folder: str) -> DataFrame:
+    """Least, median and greatest stay in days per visa class of air arrivals.
+
+    A stay is ``depdate`` minus ``arrdate``, also where that is negative; records
+    without both days are left out.  The median is exact.  Equal stays are
+    counted first, so a common class brings one row per length to the median.
+    """
+    days = lenient_int("depdate").cast("long") - lenient_int("arrdate").cast("long")
+    stays = _air_records(spark, folder).select("visatype", days.alias("days")).where("days is not null")
+    counted = stays.groupBy("visatype", "days").agg(F.count(F.lit(1)).alias("stays"))
+    return counted.groupBy("visatype").agg(
+        F.min("days").alias("min_days"),
+        F.percentile("days", 0.5, F.col("stays")).alias("median_days"),
+        F.max("days").alias("max_days"),
+    )
+
+
+_AIR_SQL = (
+    "WITH air AS (SELECT *, coalesce(visatype, '') AS visa, "
+    "try_cast(trunc(try_cast(trim(arrdate) AS DOUBLE)) AS INTEGER)::BIGINT AS arrived, "
+    "try_cast(trunc(try_cast(trim(depdate) AS DOUBLE)) AS INTEGER)::BIGINT AS departed FROM arrivals "
+    "WHERE try_cast(trunc(try_cast(trim(i94mode) AS DOUBLE)) AS INTEGER) = 1) "
+)
+STAY_LENGTH_BY_VISA_SQL = _AIR_SQL + (
+    "SELECT visa AS visatype, min(departed - arrived) AS min_days, median(departed - arrived)::DOUBLE AS median_days, "
+    "max(departed - arrived) AS max_days FROM air WHERE departed - arrived IS NOT NULL GROUP BY visa"
+)
+
+
+def overstays_by_visa(spark: SparkSession, folder: str) -> DataFrame:
+    """Air arrivals per visa class by how their departure compares with ``dtaddto``.
+
+    ``dtaddto`` is the last allowed day as ``MMddyyyy``, or ``D/S`` for an open
+    end; anything else is ``unknown``.  Each arrival counts in exactly one of
+    ``in_time``, ``overstayed``, ``not_left``, ``open_ended`` and ``unknown``.
+    """
+    text = F.col("dtaddto")
+    date = F.when((F.length(text) == 8) & text.rlike("^[0-9]{8}$"), F.try_to_date(text, "MMddyyyy"))
+    allowed, departed = F.date_diff(date, F.lit(ARRIVAL_DAY_ZERO).cast("date")), lenient_int("depdate")
+    outcome = (
+        F.when(text == "D/S", "open_ended")
+        .when(allowed.isNull(), "unknown")
+        .when(departed.isNull(), "not_left")
+        .when(departed > allowed, "overstayed")
+        .otherwise("in_time")
+    )
+    found = _air_records(spark, folder).select("visatype", outcome.alias("outcome"))
+    return found.groupBy("visatype").agg(
+        _count(),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("in_time", "overstayed", "not_left", "open_ended", "unknown")],
+    )
+
+
+OVERSTAYS_BY_VISA_SQL = _AIR_SQL + (
+    ", days AS (SELECT visa, departed, dtaddto, date_diff('day', DATE '1960-01-01', CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') "
+    "THEN try_strptime(dtaddto, '%m%d%Y')::DATE END) AS allowed FROM air) "
+    "SELECT visa AS visatype, count(*)::BIGINT AS arrivals, count(*) FILTER (WHERE departed <= allowed)::BIGINT AS in_time, "
+    "count(*) FILTER (WHERE departed > allowed)::BIGINT AS overstayed, "
+    "count(*) FILTER (WHERE allowed IS NOT NULL AND departed IS NULL)::BIGINT AS not_left, "
+    "count(*) FILTER (WHERE dtaddto = 'D/S')::BIGINT AS open_ended, "
+    "count(*) FILTER (WHERE allowed IS NULL AND dtaddto IS DISTINCT FROM 'D/S')::BIGINT AS unknown FROM days GROUP BY visa"
+)

@@ -1,5 +1,7 @@
 """The command line runs a report, the cleaning stage and a refresh."""
 
+import pytest
+
 from landfall.__main__ import main
 from tests.fixtures import write_inputs
 
@@ -24,3 +26,22 @@ def test_command_line_reads_csv_layout(spark, tmp_folder):
     ports_df(spark).write.text(f"{raw}/port_lines.txt")
     assert main(["refresh", raw, f"{tmp_folder}/wh", "--raw-format", "csv"]) == 0
     assert spark.read.parquet(f"{tmp_folder}/wh/fact").count() == 4
+
+
+def test_command_line_loads_merges_and_checks_a_warehouse(spark, tmp_folder, capsys):
+    raw, wh = write_inputs(spark, f"{tmp_folder}/raw"), f"{tmp_folder}/wh"
+    assert main(["clean", raw, f"{tmp_folder}/cleaned"]) == 0
+    assert main(["load", f"{tmp_folder}/cleaned", wh]) == 0
+    assert main(["merge", f"{raw}/arrivals.parquet", wh]) == 0
+    assert spark.read.parquet(f"{wh}/fact").count() == 4
+    assert main(["check", wh]) == 0
+    spark.read.parquet(f"{wh}/fact").limit(1).write.mode("append").parquet(f"{wh}/fact")
+    assert main(["check", wh]) == 1
+    assert "primary_key" in capsys.readouterr().out
+    assert main(["refresh", raw, wh, "--quarantine", f"{tmp_folder}/aside"]) == 0
+    assert spark.read.parquet(f"{wh}/fact").count() == 4 and spark.read.parquet(f"{tmp_folder}/aside").count() == 0
+
+
+def test_command_line_knows_only_reports(spark, tmp_folder):
+    with pytest.raises(SystemExit, match="unknown report"):
+        main(["report", "clean_arrivals", tmp_folder])

@@ -5,6 +5,7 @@ import math
 import duckdb
 import pytest
 
+from landfall.operators.quality import QualityCheckError
 from landfall.plans import arrival_reports as arr
 from landfall.plans import fact_reports as fct
 from landfall.plans import jobs
@@ -62,6 +63,8 @@ CASES = {
     "port_state_suffixes": (prt.port_state_suffixes, prt.PORT_STATE_SUFFIXES_SQL),
     "temperature_coverage_by_city": (tmp.temperature_coverage_by_city, tmp.TEMPERATURE_COVERAGE_BY_CITY_SQL),
     "arrivals_by_address_state": (arr.arrivals_by_address_state, arr.ARRIVALS_BY_ADDRESS_STATE_SQL),
+    "stay_length_by_visa": (arr.stay_length_by_visa, arr.STAY_LENGTH_BY_VISA_SQL),
+    "overstays_by_visa": (arr.overstays_by_visa, arr.OVERSTAYS_BY_VISA_SQL),
 }
 # Checks that fail, by design, on the odd tables (repeated port codes).
 FAILS_ON_ODD = {"check_fact_cicid_unique", "refresh_warehouse", "refresh_after_interrupt"}
@@ -91,7 +94,7 @@ def test_query_matches_reference_sql(spark, scale, name):
     label, folder, con = scale
     query, sql = CASES[name]
     if label == "odd" and name in FAILS_ON_ODD:
-        with pytest.raises(Exception):
+        with pytest.raises(QualityCheckError):
             query(spark, folder).collect()
         return
     got = normalized(tuple(r) for r in query(spark, folder).collect())
