@@ -100,7 +100,7 @@ REPEATED_READING_ROWS_SQL = (
 
 
 def cities_without_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """US city names whose February rows all lack a reading, with their row count."""
+    """US city names whose February rows all lack a reading, with their distinct rows."""
     readings = temps.february_us_readings(_raw(spark, folder))
     per_city = readings.groupBy("city").agg(
         F.count("average_temperature").alias("_readings"), F.count(F.lit(1)).alias("rows")
