@@ -54,11 +54,15 @@ def key_check_candidates(raw: DataFrame, shared_keys: DataFrame) -> DataFrame:
     Two rows with the same raw ``cicid`` text, or two identical cleaned rows,
     always have the same integer ``cicid`` (or none), so they are all among
     these rows.  ``shared_keys`` holds the integer keys on several rows
-    (column ``_key``); it is joined as a small side.
+    (column ``_key``).  Rows without an integer key get one of their own beyond
+    the integers, so that a shuffle join spreads them instead of gathering them.
     """
-    keyed = raw.withColumn("_key", lenient_int(F.coalesce(F.col("cicid"), F.lit(""))))
-    marked = keyed.join(shared_keys.withColumn("_shared", F.lit(True)), "_key", "left")
-    return marked.where(F.col("_key").isNull() | F.col("_shared")).drop("_key", "_shared")
+    number = lenient_int(F.coalesce(F.col("cicid"), F.lit(""))).cast("long")
+    beyond = F.lit(2**32)
+    keyed = raw.withColumn("_key", F.coalesce(number, beyond + F.monotonically_increasing_id()))
+    shared = shared_keys.select(F.col("_key").cast("long").alias("_key"), F.lit(True).alias("_shared"))
+    marked = keyed.join(shared, "_key", "left")
+    return marked.where((F.col("_key") >= beyond) | F.col("_shared")).drop("_key", "_shared")
 
 
 def shared_integer_keys(raw: DataFrame) -> DataFrame:
