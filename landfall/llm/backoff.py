@@ -1,16 +1,19 @@
 """Language-model scores of texts from a weighted backoff automaton.
 
-Counts of words and word n-grams come from Spark.  Frequent n-grams become states
-and arcs: an arc reads a word at its smoothed probability, and where a state has
-no arc for the next word, its failure arc leads to a shorter history at the cost
-of the backoff weight.  Every text is read once from left to right.
-
-Rare words would make the automaton grow with the corpus.  They never occur in
-its n-grams, so their single-word probabilities are added by a join.
+Counts of words and word n-grams come from Spark, and every n-gram that occurs
+twice belongs to the model, however large the corpus.  An arc reads a word at its
+smoothed probability, and where a state has no arc for the next word, its failure
+arc leads to a shorter history at the cost of the backoff weight.
+
+The most frequent n-grams are kept in every task as states and arcs, and each text
+is read once from left to right.  The other n-grams and the rare words stay in
+stored tables.  What an arc changes about a text's score depends on its n-gram
+alone, so these changes are joined to the texts and added.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.staging import staged
-from landfall.llm.texts import SPACED, annotated, remainder, slices, word_groups
+from landfall.llm.texts import SPACED, annotated, paired, remainder, slices, word_groups
 
 ORDER = 3
+# An n-gram belongs to the model from this count on.
+LEAST_COUNT = 2
 # Most words kept in every task, and the number of n-grams of one order at most.
 KEPT_WORDS = 1 << 19
 KEPT_GRAMS = 1 << 17
@@ -30,23 +35,19 @@ DISCOUNT = 0.75
 END = np.uint64(0)
 
 
-class Vocabulary(NamedTuple):
-    """Frequent words in the order of their hashes, with counts; totals over all training tokens."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    distinct: int
-
-    def log_probability(self) -> np.ndarray:
-        return np.log10((self.counts + 1) / (self.tokens + self.distinct + 1))
-
-
 class Grams(NamedTuple):
-    """Frequent n-grams of one order: ``keys`` (shorter history << 32 | last word), sorted, and counts."""
+    """Frequent n-grams of one order, sorted by their hashes ``keys``.
+
+    ``history`` and ``ending`` number the n-grams without the last and without the
+    first word, ``word`` the last word.  ``chance`` and ``backoff`` are log10.
+    """
 
     keys: np.ndarray
-    counts: np.ndarray
+    history: np.ndarray
+    ending: np.ndarray
+    word: np.ndarray
+    chance: np.ndarray
+    backoff: np.ndarray
 
 
 def _tokens(texts: list[bytes | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -63,87 +64,104 @@ def _located(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def _counted(function):
-    """Count the keys in each group of texts, for one row per key and group; Spark adds them up."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in slices(batches, 0):
-            for found in function(texts):
-                keys, counts = np.unique(found, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
-
-    return run
-
-
-def _summed(texts: DataFrame, function) -> DataFrame:
-    return texts.mapInArrow(_counted(function), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _grams(words: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Size, places of the last words, hashes of both shorter parts, and hashes of all n-grams from two words on."""
+    depth = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    whole = words
+    for size in range(2, order + 1):
+        places = np.flatnonzero(depth >= size - 1)
+        first, last = whole[places - 1], whole[places]
+        keys = paired(first, last)
+        whole = np.zeros(len(words), np.uint64)
+        whole[places] = keys
+        yield size, places, first, last, keys
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often every word (by hash, ``key``) and the end token occur: ``n``."""
-    return _summed(texts, lambda batch: (hashes for _, _, hashes, _ in _tokens(batch)))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, batch in slices(batches, 0):
+            for _, _, words, _ in _tokens(batch):
+                keys, counts = np.unique(words, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
-def frequent_words(counts: DataFrame, limit: int = KEPT_WORDS) -> Vocabulary:
-    """The words above the least power of two that leaves at most ``limit`` of them."""
-    power = F.floor(F.log2("n")).cast("int")
-    levels = counts.groupBy(power.alias("power")).agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).collect()
-    least, held = 64, 0
-    for level in sorted(levels, reverse=True):
-        held += level.words
-        if held > limit:
-            break
-        least = level.power
-    kept = counts.where(F.col("n") >= F.lit(2.0) ** least).toArrow()
-    words, numbers = kept["key"].to_numpy().view(np.uint64), kept["n"].to_numpy()
-    order = np.argsort(words)
-    return Vocabulary(words[order], numbers[order], sum(level.tokens for level in levels), sum(level.words for level in levels))
+    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _gram_ids(words: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary, least: float, orders: list[Grams]) -> tuple[np.ndarray, np.ndarray]:
-    """Word number at each place, and the number of the longest-order gram that ends there (-1: none)."""
-    at = _located(words, vocabulary.words)
-    grams = np.where((at >= 0) & (vocabulary.counts[at] >= least), at, -1)
-    for order in orders:
-        grams = _extended(grams, at, starts, order.keys)
-    return at, grams
+def gram_counts(texts: DataFrame, order: int = ORDER, least: int = LEAST_COUNT) -> DataFrame:
+    """All n-grams from two words on that occur at least ``least`` times.
 
+    ``key`` is the n-gram's hash, ``first`` and ``last`` are those of the n-gram
+    without its last and without its first word.
+    """
 
-def _keys(grams: np.ndarray, at: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The key of the gram one word longer that ends at each place, -1 if it can't be frequent."""
-    keys = np.full(len(at), -1)
-    fits = (grams[:-1] >= 0) & (grams[1:] >= 0)
-    keys[1:][fits] = (grams[:-1][fits] << 32) | at[1:][fits]
-    keys[starts] = -1
-    return keys
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, batch in slices(batches, 0):
+            for _, _, words, bounds in _tokens(batch):
+                for size, _, first, last, keys in _grams(words, bounds, order):
+                    _, at, counts = np.unique(keys, return_index=True, return_counts=True)
+                    columns = [np.full(len(at), size, np.int32), first[at].view(np.int64), last[at].view(np.int64), counts]
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["size", "first", "last", "n"])
 
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, last = (batch[part].to_numpy().view(np.uint64) for part in ("first", "last"))
+            yield batch.append_column("key", pa.array(paired(first, last).view(np.int64)))
 
-def _extended(grams: np.ndarray, at: np.ndarray, starts: np.ndarray, table: np.ndarray) -> np.ndarray:
-    keys = _keys(grams, at, starts)
-    found = np.full(len(at), -1)
-    some = keys >= 0
-    found[some] = _located(keys[some], table)
-    return found
+    counted = texts.mapInArrow(count, "size int, first long, last long, n long")
+    counted = counted.groupBy("size", "first", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return counted.mapInArrow(name, "size int, first long, last long, n long, key long")
 
 
-def frequent_grams(texts: DataFrame, vocabulary: Vocabulary, orders: list[Grams], limit: int = KEPT_GRAMS) -> Grams:
-    """N-grams one word longer than the last of ``orders`` that make up at least 1 in ``limit`` tokens.
+def model_levels(words: DataFrame, grams: DataFrame, total: int, order: int = ORDER, discount: float = DISCOUNT) -> list[DataFrame]:
+    """Stored tables of the words and of the n-grams of each order, with interpolated absolute discounting.
 
-    There can't be more than ``limit`` of them.  Their parts are as frequent, so
-    only places where both parts are known are counted at all.
+    ``chance`` is the probability of the last word after the others, ``left`` what
+    the n-gram as a history leaves to shorter ones, and ``gain`` the factor by which
+    ``chance`` exceeds the probability without this n-gram.  The probabilities of
+    all words after any history sum to one.
     """
-    least = max(2.0, vocabulary.tokens / limit)
+    none = F.lit(0).cast("long")
+    level = words.select("key", none.alias("first"), none.alias("last"), "n", ((F.col("n") + 1) / F.lit(float(total))).alias("chance"), F.lit(1.0).alias("gain"))
+    levels = []
+    for size in range(2, order + 2):
+        longer = grams.where(F.col("size") == size)
+        used = longer.groupBy(F.col("first").alias("key")).agg(F.sum(F.col("n") - discount).alias("used"))
+        left = F.greatest(1 - F.coalesce("used", F.lit(0.0)) / F.col("n"), F.lit(1e-12))
+        level = staged(level.join(used, "key", "left").withColumn("left", left).drop("used"), f"model-{size - 1}")
+        levels.append(level)
+        histories = level.select(F.col("key").alias("first"), F.col("n").alias("seen"), "left")
+        endings = level.select(F.col("key").alias("last"), F.col("chance").alias("shorter"))
+        lower = F.col("left") * F.col("shorter")
+        chance = (F.col("n") - discount) / F.col("seen") + lower
+        level = longer.join(histories, "first").join(endings, "last").select("key", "first", "last", "n", chance.alias("chance"), (chance / lower).alias("gain"))
+    return levels
+
+
+def frequent_count(counts: DataFrame, limit: int = KEPT_WORDS) -> float:
+    """The least power of two that at most ``limit`` words reach."""
+    power = F.floor(F.log2("n")).cast("int")
+    least, held = 64, 0
+    for level in sorted(counts.groupBy(power.alias("power")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        held += level.words
+        if held > limit:
+            break
+        least = level.power
+    return 2.0**least
 
-    def longer(batch: list[bytes | None]) -> Iterator[np.ndarray]:
-        for _, _, words, bounds in _tokens(batch):
-            at, grams = _gram_ids(words, bounds[:-1], vocabulary, least, orders)
-            keys = _keys(grams, at, bounds[:-1])
-            yield keys[keys >= 0]
 
-    kept = _summed(texts, longer).where(F.col("n") >= least).toArrow()
-    keys, numbers = kept["key"].to_numpy(), kept["n"].to_numpy()
+def frequent_grams(level: DataFrame, least: float, lower: Grams | None = None) -> Grams:
+    """The n-grams of a level that occur at least ``least`` times; their parts must be in ``lower``."""
+    kept = level.where(F.col("n") >= least).select("key", "first", "last", "chance", "left").toArrow()
+    keys, first, last = (kept[name].to_numpy().view(np.uint64) for name in ("key", "first", "last"))
     order = np.argsort(keys)
-    return Grams(keys[order], numbers[order])
+    chance, left = (np.log10(kept[name].to_numpy()[order]) for name in ("chance", "left"))
+    if lower is None:
+        none = np.zeros(len(keys), np.int64)
+        return Grams(keys[order], none, none, np.arange(len(keys)), chance, left)
+    ending = _located(last[order], lower.keys)
+    return Grams(keys[order], _located(first[order], lower.keys), ending, lower.word[ending], chance, left)
 
 
 class Automaton(NamedTuple):
@@ -159,42 +177,28 @@ class Automaton(NamedTuple):
     after: list[int]
 
 
-def build_automaton(vocabulary: Vocabulary, orders: list[Grams], discount: float = DISCOUNT) -> Automaton:
-    """States for the histories of the kept n-grams, with interpolated absolute discounting.
-
-    The probabilities of all words after any history sum to one.
-    """
-    counts = [vocabulary.counts, *(order.counts for order in orders)]
-    chances = [10 ** vocabulary.log_probability()]
-    states: list[np.ndarray] = []  # for each gram, the state of its longest end that is a history
-    endings = [np.zeros(0, np.int64)]  # for each gram, its number without the first word
+def build_automaton(orders: list[Grams]) -> Automaton:
+    """States for all histories among the kept words and n-grams, arcs for the n-grams."""
     failure, backoff = [0], [0.0]
-    for level in range(len(counts)):
-        shorter = states[-1][endings[level]] if level else np.zeros(len(counts[0]), np.int64)
+    arcs: dict[int, tuple[float, int]] = {}
+    states: list[np.ndarray] = []  # for each gram, the state of its longest end that is a history
+    for grams in orders:
+        shorter = states[-1][grams.ending] if states else np.zeros(len(grams.keys), np.int64)
         state = shorter.copy()
-        if level < len(orders):
-            history, word = orders[level].keys >> 32, orders[level].keys & 0xFFFFFFFF
-            used = np.unique(history)
-            state[used] = len(failure) + np.arange(len(used))
-            left = np.ones(len(counts[level]))
-            left -= np.bincount(history, counts[level + 1] - discount, minlength=len(left)) / counts[level]
-            left = np.maximum(left, 1e-12)
-            failure.extend(shorter[used].tolist())
-            backoff.extend(np.log10(left[used]).tolist())
-            ending = _located((endings[level][history] << 32) | word, orders[level - 1].keys) if level else word
-            endings.append(ending)
-            chances.append((counts[level + 1] - discount) / counts[level][history] + left[history] * chances[level][ending])
+        used = np.flatnonzero(grams.backoff < 0)
+        state[used] = len(failure) + np.arange(len(used))
+        failure.extend(shorter[used].tolist())
+        backoff.extend(grams.backoff[used].tolist())
+        if states:
+            keys = (states[-1][grams.history] << 32) | grams.word
+            arcs.update(zip(keys.tolist(), zip(grams.chance.tolist(), state.tolist())))
         states.append(state)
-    arcs: dict[int, tuple[float, int]] = {}
-    for level, order in enumerate(orders):
-        keys = (states[level][order.keys >> 32] << 32) | (order.keys & 0xFFFFFFFF)
-        arcs.update(zip(keys.tolist(), zip(np.log10(chances[level + 1]).tolist(), states[level + 1].tolist())))
     return Automaton(arcs, failure, backoff, states[0].tolist())
 
 
-def _reader(vocabulary: Vocabulary, orders: list[Grams]):
-    arcs, failure, backoff, after = build_automaton(vocabulary, orders)
-    base = vocabulary.log_probability()
+def _reader(orders: list[Grams]):
+    arcs, failure, backoff, after = build_automaton(orders)
+    base = orders[0].chance
     single = base.tolist()
     find = arcs.get
 
@@ -219,15 +223,20 @@ def _reader(vocabulary: Vocabulary, orders: list[Grams]):
         sizes, known = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         plain, scores, rare = np.zeros(len(texts)), np.zeros(len(texts)), []
         for first, last, words, bounds in _tokens(texts):
-            at = _located(words, vocabulary.words)
+            at = _located(words, orders[0].keys)
             sizes[first:last] = np.diff(bounds)
             known[first:last] = np.add.reduceat(at >= 0, bounds[:-1], dtype=np.int64)
-            plain[first:last] = np.add.reduceat(np.where(at >= 0, base[at], 0.0), bounds[:-1])
+            plain[first:last] = np.add.reduceat(np.where(at >= 0, base[at] if len(base) else 0.0, 0.0), bounds[:-1])
+            missing = [(np.flatnonzero(at < 0), words[at < 0])]
+            for size, places, _, _, keys in _grams(words, bounds, len(orders)):
+                lacks = _located(keys, orders[size - 1].keys) < 0
+                missing.append((places[lacks], keys[lacks]))
+            places, keys = (np.concatenate(parts) for parts in zip(*missing))
+            order = np.argsort(places, kind="stable")
+            rare.extend(np.split(keys[order].view(np.int64), np.searchsorted(places[order], bounds[1:-1])))
             numbers, edges = at.tolist(), bounds.tolist()
             for row in range(last - first):
-                begin, end = edges[row], edges[row + 1]
-                scores[first + row] = walk(numbers[begin:end])
-                rare.append(words[begin:end][at[begin:end] < 0].view(np.int64))
+                scores[first + row] = walk(numbers[edges[row] : edges[row + 1]])
         return {"n_tokens": sizes, "known": known, "plain": plain, "score": scores, "rare": rare}
 
     return score
@@ -242,28 +251,34 @@ def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], orde
     """
     texts = training.select("text")
     counts = staged(word_counts(texts), "word-counts")
-    vocabulary = frequent_words(counts)
-    orders: list[Grams] = []
-    while len(orders) < order - 1:
-        orders.append(frequent_grams(texts, vocabulary, orders))
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total = tokens + distinct + 1
+    levels = model_levels(counts, staged(gram_counts(texts, order), "gram-counts"), total, order)
+    orders = [frequent_grams(levels[0], frequent_count(counts))]
+    for level in levels[1:]:
+        # No more than KEPT_GRAMS can be as frequent, and their parts are too.
+        orders.append(frequent_grams(level, max(LEAST_COUNT, tokens / KEPT_GRAMS), orders[-1]))
     fields = "n_tokens long, known long, plain double, score double, rare array<long>"
-    read = annotated(documents, "text", keep, "read", fields, lambda: _reader(vocabulary, orders))
+    read = annotated(documents, "text", keep, "read", fields, lambda: _reader(orders))
     read = staged(read.withColumn("row", F.monotonically_increasing_id()), "read-texts")
-    total = vocabulary.tokens + vocabulary.distinct + 1
-    rare = read.select("row", F.explode("read.rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
-    rare = rare.join(counts, "key", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("seen"),
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total)))).alias("sum"),
-    )
+    # What each word or n-gram outside the automaton adds to both scores.
+    change = F.log10("gain") + F.log10("left")
+    entries = levels[0].select("key", F.lit(1).alias("word"), F.log10("chance").alias("plain"), change.alias("change"))
+    for level in levels[1:]:
+        entries = entries.unionAll(level.select("key", F.lit(0), F.lit(0.0), change))
+    rare = read.select("row", F.explode("read.rare").alias("key")).join(entries, "key").groupBy("row").agg(
+        F.sum("word").alias("seen"), F.sum("plain").alias("plain"), F.sum("change").alias("change"))
     both = read.join(rare, "row", "left")
-    added = F.coalesce("sum", F.lit(0.0))
+    known = F.col("read.known") + F.coalesce("seen", F.lit(0))
+    unseen = (F.col("read.n_tokens") - known) * F.lit(-math.log10(total))
+    added = F.coalesce("plain", F.lit(0.0)) + unseen
     return both.select(
         *[F.col(f"`{name}`") for name in keep],
         F.col("read.n_tokens").alias("n_tokens"),
-        (F.col("read.known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        known.alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("read.plain") + added).alias("base_score"),
-        (F.col("read.score") + added).alias("score"),
+        (F.col("read.score") + added + F.coalesce("change", F.lit(0.0))).alias("score"),
     )
 
 

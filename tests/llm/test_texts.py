@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from functools import cache
 
 import pytest
 
@@ -67,14 +68,17 @@ def test_licence_phrases_match_a_plain_search_and_notices_survive_edits(spark):
     assert [span.label for span in rows[2].licences.notices] == ["mit"]
 
 
-def test_scores_equal_a_plain_backoff_model_that_sums_to_one(spark):
-    texts = ["a b a b c", "a b c a b", "b c", None, ""] * 3
+@pytest.mark.parametrize("filler", [0, 1_300_000])
+def test_scores_equal_a_plain_backoff_model_that_sums_to_one(spark, filler):
+    # Beside a long filler text the other n-grams are rare, but still belong to the model.
+    texts = ["a b a b c", "a b c a b", "b c", None, ""] * 3 + ["z " * filler] * (filler > 0)
     frame = docs(spark, texts)
     got = backoff.score_texts(frame, frame, ["doc_id"]).orderBy("doc_id").collect()
     lists = [[*(text or "").split(), "."] for text in texts]
     grams = [Counter(tuple(words[at : at + size]) for words in lists for at in range(len(words) - size + 1)) for size in (1, 2, 3)]
     total, distinct = sum(grams[0].values()), len(grams[0])
 
+    @cache
     def chance(history, word):
         if not history:
             return (grams[0][word,] + 1) / (total + distinct + 1)
@@ -86,7 +90,7 @@ def test_scores_equal_a_plain_backoff_model_that_sums_to_one(spark):
         return (max(kept.get(word, 0) - 0.75, 0) + (seen - sum(n - 0.75 for n in kept.values())) * lower) / seen
 
     for history in ((), ("a",), ("a", "b"), ("b", "c")):
-        assert sum(chance(history, word) for word in ["a", "b", "c", ".", "unseen"]) == pytest.approx(1)
+        assert sum(chance(history, word) for word in [*(gram[0] for gram in grams[0]), "unseen"]) == pytest.approx(1)
     for row, words in zip(got, lists):
         assert row.score == pytest.approx(sum(math.log10(chance(tuple(words[max(at - 2, 0) : at]), word)) for at, word in enumerate(words)))
         assert row.base_score == pytest.approx(sum(math.log10(chance((), word)) for word in words))
