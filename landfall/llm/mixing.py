@@ -1,55 +1,65 @@
 """Interleaving sources at target weights, with less than one block of deviation.
 
 Every source is cut into blocks of about equal size.  As in proportionate-fair
-scheduling, the k-th block of a source with weight w is released when the source
-has earned k blocks and is due when it has earned k + 1.  In each turn the
+scheduling, the k-th block of a source is released when the source has earned k
+blocks by its weight and is due when it has earned k + 1.  In each turn the
 released block with the earliest deadline goes next, which keeps every source
 within one block of its share at any point of the mixture.
 
-Weights are whole blocks per round, so the order of one round repeats and only
-that order is worked out in sequence.  When a source has no blocks left, the
-others share its turns by their weights.  Everything is DataFrame and SQL work.
+Weights are taken as given, so the order never repeats and is worked out in
+sequence, over blocks and not over documents.  When a source has no blocks left,
+the others share its turns by their weights.  Everything is DataFrame and SQL work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.staging import staged
+from landfall.llm.staging import sized, staged
 from landfall.llm.texts import free_name
 
 BLOCK_ROWS = 64
+# A source without a target gets one block beside so many of the others.
 ROUND_BLOCKS = 256
 # Without given weights, a source counts by this power of its size: large sources
 # still lead, but small ones are heard more often than their size alone allows.
 SIZE_POWER = 0.5
 
-# Turns of one round: a fold over the turns that keeps, for each source, how many
-# of its blocks are placed.  Block k of a source with weight w among all W is
-# released at turn floor(k W / w) and due at turn ceil((k + 1) W / w).
+# All turns: a fold that keeps how many blocks of each source are placed, and, over
+# the sources with blocks left, the sum of their placed blocks and of their weights.
+# A source has earned its weight's part of that sum.  Turns are gathered in chunks,
+# as every addition copies what it adds to.
 _TURNS = """
 aggregate(
-  sequence(0, total - 1),
-  named_struct('placed', transform(members, m -> 0), 'turns', cast(array() as array<int>)),
-  (state, turn) -> transform(array(
-    array_min(filter(
-      transform(members, (m, i) -> named_struct(
-        'due', (state.placed[i] + 1) * total div m.weight + if((state.placed[i] + 1) * total % m.weight = 0, 0, 1),
+  sequence(0L, (total - 1) div 512),
+  named_struct('placed', transform(members, m -> 0L), 'sum', 0L, 'weight', weight,
+    'turns', cast(array() as array<array<struct<member: int, block: bigint>>>)),
+  (state, chunk) -> transform(array(aggregate(
+    sequence(chunk * 512, least(total, chunk * 512 + 512) - 1),
+    named_struct('placed', state.placed, 'sum', state.sum, 'weight', state.weight,
+      'turns', cast(array() as array<struct<member: int, block: bigint>>)),
+    (now, turn) -> transform(array(array_min(transform(members, (m, i) -> named_struct(
+        'wait', if(now.placed[i] >= m.blocks, 2, if(now.placed[i] * now.weight <= now.sum * m.weight * (1 + 1e-12D), 0, 1)),
+        'due', (now.placed[i] + 1) / m.weight,
         'member', i,
-        'open', state.placed[i] < m.weight and state.placed[i] * total div m.weight <= turn)),
-      c -> c.open)).member), next -> named_struct(
-        'placed', transform(state.placed, (n, i) -> if(i = next, n + 1, n)),
-        'turns', concat(state.turns, array(next))))[0],
-  state -> state.turns)
+        'block', now.placed[i],
+        'ends', now.placed[i] + 1 = m.blocks,
+        'weight', m.weight)))), next -> named_struct(
+      'placed', transform(now.placed, (n, i) -> if(i = next.member, n + 1, n)),
+      'sum', if(next.ends, now.sum - next.block, now.sum + 1),
+      'weight', if(next.ends, now.weight - next.weight, now.weight),
+      'turns', concat(now.turns, array(named_struct('member', next.member, 'block', next.block)))))[0])),
+    done -> named_struct('placed', done.placed, 'sum', done.sum, 'weight', done.weight, 'turns', concat(state.turns, array(done.turns))))[0],
+  state -> flatten(state.turns))
 """
 
 
 def source_weights(documents: DataFrame, source: str, targets: dict[str, float] | None = None, round_blocks: int = ROUND_BLOCKS, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """One row per source: ``source``, its ``blocks``, and its ``weight`` in blocks per round.
+    """One row per source: ``source``, its ``blocks``, and its ``weight`` in blocks, of ``round_blocks`` for all targets.
 
-    A source without a target, or without a positive one, gets the least weight
-    of one block per round.
+    Weights are not rounded.  A source without a target, or without a positive
+    one, gets a weight of one block.
     """
     counted = documents.groupBy(F.col(f"`{source}`").cast("string").alias("source")).agg(F.count("*").alias("rows"))
     if targets is None:
@@ -59,29 +69,16 @@ def source_weights(documents: DataFrame, source: str, targets: dict[str, float]
         share = F.coalesce(F.try_element_at(F.create_map(*pairs), F.coalesce("source", F.lit(""))), F.lit(0.0)) if pairs else F.lit(1.0)
     counted = counted.withColumn("share", F.greatest(share, F.lit(0.0)))
     total = counted.agg(F.sum("share").alias("all"))
-    weight = F.greatest(F.round(F.coalesce(F.try_divide("share", "all"), F.lit(0.0)) * round_blocks), F.lit(1)).cast("int")
+    weight = F.when(F.col("share") > 0, F.col("share") / F.col("all") * round_blocks).otherwise(1.0)
     return counted.join(F.broadcast(total)).select("source", F.ceil(F.col("rows") / block_rows).alias("blocks"), weight.alias("weight"))
 
 
-def round_turns(sources: DataFrame) -> DataFrame:
-    """The turn order of every phase, a phase being a run of rounds with the same sources.
-
-    One row per phase, source and block of a round: ``since`` and ``until`` (the
-    phase's rounds), ``before`` (turns before the phase), ``total`` (turns per
-    round), ``source``, ``nth`` and ``turn``.
-    """
-    ended = sources.withColumn("rounds", F.ceil(F.col("blocks") / F.col("weight")))
-    ends = ended.select(F.col("rounds").alias("until")).distinct()
-    members = F.sort_array(F.collect_list(F.struct("source", "weight")))
-    phases = ends.join(F.broadcast(ended), F.col("rounds") >= F.col("until"))
-    phases = phases.groupBy("until").agg(members.alias("members"), F.sum("weight").cast("int").alias("total"))
-    ordered = Window.orderBy("until")
-    phases = phases.withColumn("since", F.lag("until", 1, 0).over(ordered))
-    length = (F.col("until") - F.col("since")) * F.col("total")
-    phases = phases.withColumn("before", F.sum(length).over(ordered) - length)
-    turns = phases.select("*", F.posexplode(F.expr(_TURNS)).alias("turn", "member"))
-    nth = F.row_number().over(Window.partitionBy("until", "member").orderBy("turn")) - 1
-    return turns.select("since", "until", "before", "total", F.get("members", "member")["source"].alias("source"), nth.alias("nth"), "turn")
+def block_turns(sources: DataFrame) -> DataFrame:
+    """The ``turn`` of every ``block`` of every source; ``member`` is the source's place in the order of names."""
+    members = F.sort_array(F.collect_list(F.struct("source", "weight", "blocks")))
+    every = sources.agg(members.alias("members"), F.sum("weight").alias("weight"), F.sum("blocks").alias("total")).where("total > 0")
+    turns = every.select(F.posexplode(F.expr(_TURNS)).alias("turn", "next"))
+    return turns.select("next.member", "next.block", F.col("turn").cast("long").alias("turn"))
 
 
 def _block(key: Column, blocks: Column) -> Column:
@@ -92,25 +89,19 @@ def mix(documents: DataFrame, key: str, source: str, into: str = "mix", targets:
     """All documents with a struct ``into``: their ``block`` in the source and its ``turn`` in the mixture.
 
     A hash of ``key`` deals the documents of a source to its blocks, so no source
-    is ever gathered or ranked.  Turns count from 0; a source's last round may
-    leave turns unused.  A null source is a source of its own.  The number of
-    sources must be small enough for one row each in memory.
+    is ever gathered or ranked.  Turns count from 0 without gaps.  A null source
+    is a source of its own.  The number of sources must be small enough for one
+    row each in memory.
     """
     sources = staged(source_weights(documents, source, targets, round_blocks, block_rows), "sources")
-    turns = staged(round_turns(sources), "turns")
-    # The order of a round, as one array for each source and phase.
-    phases = turns.groupBy("source", "since", "until", "before", "total").agg(F.sort_array(F.collect_list(F.struct("nth", "turn")))["turn"].alias("order"))
-    plan = phases.groupBy("source").agg(F.collect_list(F.struct("since", "until", "before", "total", "order")).alias("phases"))
-    plan = plan.join(sources, plan["source"].eqNullSafe(sources["source"])).select(
-        sources["source"].alias("__source"), F.col("blocks").alias("__blocks"), F.col("weight").alias("__weight"), F.col("phases").alias("__phases"))
-    dealt = documents.join(F.broadcast(plan), documents[f"`{source}`"].cast("string").eqNullSafe(F.col("__source")))
+    turns = staged(block_turns(sources), "turns").select(F.col("member").alias("__member"), F.col("block").alias("__block"), F.col("turn").alias("__turn"))
+    members = sources.agg(F.sort_array(F.collect_list(F.struct("source", "blocks"))).alias("members")).select(F.posexplode("members").alias("__member", "__of"))
+    members = members.select("__member", F.col("__of.source").alias("__source"), F.col("__of.blocks").alias("__blocks"))
+    dealt = documents.join(F.broadcast(members), documents[f"`{source}`"].cast("string").eqNullSafe(F.col("__source")))
     dealt = dealt.withColumn("__block", _block(F.xxhash64(F.col(f"`{key}`")), F.col("__blocks")))
-    turn = F.expr("""
-        transform(
-          filter(__phases, p -> __block div __weight >= p.since and __block div __weight < p.until),
-          p -> p.before + (__block div __weight - p.since) * p.total + p.order[int(__block % __weight)])[0]""")
-    mixed = F.struct(F.col("__block").alias("block"), turn.alias("turn"))
-    return dealt.select(*[documents[f"`{name}`"] for name in documents.columns], mixed.alias(into))
+    placed = dealt.join(sized(turns), ["__member", "__block"])
+    mixed = F.struct(F.col("__block").alias("block"), F.col("__turn").alias("turn"))
+    return placed.select(*[documents[f"`{name}`"] for name in documents.columns], mixed.alias(into))
 
 
 def mixed_order(documents: DataFrame, key: str, source: str, into: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from landfall.llm import mixing, neardups, neighbours, packing, search
@@ -87,18 +88,28 @@ def test_sources_stay_within_one_block_of_their_weights(spark):
     frame = spark.createDataFrame(rows, "doc_id long, source string")
     options = {"targets": {"big": 0.5, "mid": 0.3, "small": 0.1}, "round_blocks": 10, "block_rows": 16}
     weights = {r.source: r.weight for r in mixing.source_weights(frame, "source", **options).collect()}
-    assert weights == {"big": 6, "mid": 3, "small": 1, None: 1}
+    assert weights == pytest.approx({"big": 50 / 9, "mid": 30 / 9, "small": 10 / 9, None: 1})
     mixed = mixing.mix(frame, "doc_id", "source", **options).collect()
     assert len(mixed) == 6000
     turns = {r.mix.turn: r.source for r in mixed}
     assert len(turns) == len({(r.source, r.mix.block) for r in mixed})
     placed, total = dict.fromkeys(weights, 0), sum(weights.values())
-    for turn in range(total * 10):  # rounds in which all sources have blocks
+    for turn in range(110):  # turns in which all sources have blocks
         if turn in turns:
             placed[turns[turn]] += 1
             assert all(abs(placed[name] - (turn + 1) * weight / total) < 1 for name, weight in weights.items())
 
 
+def test_sources_keep_to_targets_that_are_no_whole_blocks(spark):
+    targets = {"a": 0.3, "b": 0.699, "c": 0.001}
+    rows = [(n, "a" if n % 10 < 3 else "c" if n % 500 == 7 else "b") for n in range(8000)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string")
+    places = {(r.source, r.mix.block, r.mix.turn) for r in mixing.mix(frame, "doc_id", "source", targets=targets, block_rows=1).collect()}
+    assert max(turn for _, _, turn in places) > 7000
+    # Block k comes when k blocks of its source are placed.
+    assert all(abs(block - turn * targets[source]) < 1 for source, block, turn in places if turn < 7000)
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id long, text string, source string")
     assert neardups.near_duplicates(documents, "doc_id").count() == 0
