@@ -20,6 +20,7 @@ from landfall.llm.staging import sized, staged
 from landfall.llm.texts import free_name
 
 BLOCK_ROWS = 64
+TURN = "mixture_turn"
 # A source without a target gets one block beside so many of the others.
 ROUND_BLOCKS = 256
 # Without given weights, a source counts by this power of its size: large sources
@@ -117,6 +118,6 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: all documents, stored in mixture order."""
+    """Pipeline stage: all documents, stored in mixture order, with their turn as column ``TURN``."""
     name = free_name(documents, "mix")
-    return mixed_order(documents, "doc_id", "source", name).drop(name)
+    return mixed_order(documents, "doc_id", "source", name).withColumn(TURN, F.col(f"{name}.turn")).drop(name)

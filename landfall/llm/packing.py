@@ -4,6 +4,9 @@ Best-fit looks for the fullest sequence that still has room.  Documents of equal
 length are interchangeable, so the search runs over the histogram of lengths,
 which has at most as many entries as a sequence has tokens.  Documents then take
 the planned slots by their rank among documents of the same length.
+
+Documents in the order of a mixture are packed in windows of neighbouring turns,
+so that the sequences keep that order and its weights.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.staging import staged
+from landfall.llm.mixing import TURN
+from landfall.llm.staging import sized, staged
 from landfall.llm.texts import annotated
 
 SEQUENCE_TOKENS = 2048
@@ -29,6 +33,8 @@ CACHED_WORDS = 700_000
 # ASCII punctuation but for the apostrophe, which starts tokens such as 's, and |, part of special tokens.
 _PUNCTUATION = b"!\"#$%&()*+,-./:;<=?@[\\]^_`{}~"
 RANKED_TOGETHER = 512
+# Turns of a mixture that are packed together: enough documents to fill nearly all sequences.
+WINDOW_TURNS = 256
 VOCABULARY = "word_bpe_49k.json"
 
 # The letter that stands for each byte in a byte-level vocabulary: itself if printable, else one from U+0100 on.
@@ -156,28 +162,37 @@ def read_vocabulary(folder: str | None = None) -> str:
         return file.read()
 
 
-def token_pieces(documents: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pieces of at most ``size`` tokens of every document, its end token included.
+def token_pieces(documents: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Pieces of at most ``size`` tokens of every document, its end token included, with the columns ``keep``.
 
     Null and empty texts are a single end token.  The vocabulary must lower-case
     and drop white space.
     """
     fields = "pieces array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
-    cut = annotated(documents, "text", ["doc_id"], "cut", fields, lambda: _cutter(vocabulary, size))
-    return cut.select("doc_id", F.inline("cut.pieces"))
+    cut = annotated(documents, "text", list(keep), "cut", fields, lambda: _cutter(vocabulary, size))
+    return cut.select(*keep, F.inline("cut.pieces"))
 
 
-def _assigner(slots: list[Slots]):
+def _places(slots: list[Slots]):
+    """A function from lengths and ranks to sequences and offsets."""
     table = np.array(sorted(slots), np.int64).reshape(-1, 5)
     # Ranks stay below 2^40, lengths below 2^22.
     keys = (table[:, 0] << 40) | table[:, 1]
 
+    def find(length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, first, sequence, each, offset = table[np.searchsorted(keys, (length << 40) | rank, side="right") - 1].T
+        turn, place = np.divmod(rank - first, np.maximum(each, 1))
+        return sequence + turn, offset + place * length
+
+    return find
+
+
+def _assigner(slots: list[Slots]):
+    find = _places(slots)
+
     def assign(batches):
         for batch in batches:
-            length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
-            _, first, sequence, each, offset = table[np.searchsorted(keys, (length << 40) | rank, side="right") - 1].T
-            turn, place = np.divmod(rank - first, np.maximum(each, 1))
-            made = [pa.array(sequence + turn), pa.array(offset + place * length)]
+            made = [pa.array(column) for column in find(batch["length"].to_numpy(), batch["rank"].to_numpy())]
             columns = [batch[name] for name in ("doc_id", "piece", "start", "length", "ids_crc32")]
             yield pa.RecordBatch.from_arrays(columns + made, names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
 
@@ -207,8 +222,44 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     return ranked.mapInArrow(_assigner(slots), schema.format(pieces.schema["doc_id"].dataType.simpleString()))
 
 
+def _window_packer(size: int):
+    def place(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by([(name, "ascending") for name in (TURN, "doc_id", "piece", "ids_crc32")])
+        length = pieces["length"].to_numpy()
+        lengths, starts, counts = np.unique(np.sort(length), return_index=True, return_counts=True)
+        rank = np.empty(len(length), np.int64)
+        rank[np.argsort(length, kind="stable")] = np.arange(len(length)) - np.repeat(starts, counts)
+        slots, used = plan_slots(dict(zip(lengths.tolist(), counts.tolist())), size)
+        sequence, offset = _places(slots)(length, rank)
+        # Sequences are numbered by the turns of their first pieces.
+        number = np.empty(used, np.int64)
+        number[sequence[offset == 0]] = np.arange(used)
+        return pieces.drop_columns([TURN]).append_column("sequence_id", pa.array(number[sequence])).append_column("offset", pa.array(offset))
+
+    return place
+
+
+def pack_mixture(pieces: DataFrame, size: int = SEQUENCE_TOKENS, turns: int = WINDOW_TURNS) -> DataFrame:
+    """As :func:`pack`, for pieces with a ``TURN``: sequences follow the mixture.
+
+    Every ``turns`` turns are packed by themselves, and their sequences come
+    before those of later turns.
+    """
+    kind = pieces.schema["doc_id"].dataType.simpleString()
+    schema = f"window long, doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    dealt = pieces.select(F.floor(F.col(TURN) / turns).alias("window"), TURN, "doc_id", "piece", "start", "length", "ids_crc32")
+    placed = staged(dealt.groupBy("window").applyInArrow(_window_packer(size), schema), "packed-windows")
+    used = placed.groupBy("window").agg((F.max("sequence_id") + 1).alias("used"))
+    before = F.sum("used").over(Window.orderBy("window").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = staged(used.select("window", F.coalesce(before, F.lit(0)).alias("shift")), "window-shifts")
+    return placed.join(sized(shifts), "window").select(
+        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("sequence_id") + F.col("shift")).alias("sequence_id"), "offset")
+
+
 def packed(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: the packed pieces of all documents."""
+    """Pipeline stage: the packed pieces of all documents, in mixture order if they have one."""
+    if TURN in documents.columns:
+        return pack_mixture(token_pieces(documents, read_vocabulary(), keep=("doc_id", TURN)))
     return pack(staged(token_pieces(documents, read_vocabulary()), "pieces"))
 
 

@@ -110,11 +110,28 @@ def test_sources_keep_to_targets_that_are_no_whole_blocks(spark):
     assert all(abs(block - turn * targets[source]) < 1 for source, block, turn in places if turn < 7000)
 
 
+def test_packed_sequences_follow_the_mixture(spark):
+    rows = [(n, " ".join(WORDS[: n * 37 % 300]), "a" if n % 9 else "b") for n in range(30_000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(8)
+    turns = {r.doc_id: r.mix.turn for r in mixing.mix(frame, "doc_id", "source").collect()}
+    pieces = sorted(packing.packed(spark, mixing.mixed_sources(spark, frame, ""), "").collect(), key=lambda r: (r.sequence_id, r.offset))
+    assert {r.doc_id for r in pieces} == set(turns)
+    windows = [turns[r.doc_id] // packing.WINDOW_TURNS for r in pieces]
+    assert windows == sorted(windows) and windows[-1] == 1
+    ends = {}
+    for row in pieces:
+        assert row.offset == ends.get(row.sequence_id, 0)
+        ends[row.sequence_id] = row.offset + row.length
+    assert max(ends.values()) <= 2048 and list(ends) == list(range(len(ends)))
+    assert sum(ends.values()) > 0.99 * 2048 * len(ends)
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id long, text string, source string")
     assert neardups.near_duplicates(documents, "doc_id").count() == 0
     assert packing.pack(packing.token_pieces(documents, packing.read_vocabulary())).count() == 0
     assert mixing.mix(documents, "doc_id", "source").count() == 0
+    assert packing.packed(spark, mixing.mixed_sources(spark, documents, ""), "").count() == 0
     vectors = spark.createDataFrame([], "id long, vector array<float>")
     assert neighbours.link_vectors(vectors, "id", "vector").count() == 0
     assert search.top_scores(vectors, vectors).count() == 0
