@@ -46,6 +46,10 @@ MARKS = frozenset(
     "replies respond pagination pager search banner complementary contentinfo".split()
 )
 HEADER_MARKS = frozenset("header masthead".split())
+# Marks of page parts that a wrapper around the whole page may carry as well; an article inside shows that it is one.
+LAYOUT_MARKS = frozenset("nav navbar navigation menu sidebar footer banner search cookie cookies consent gdpr notice alert modal overlay header masthead".split())
+# Names such as has-sidebar tell what the page has besides, not what the element is.
+_FLAG = re.compile(r"(?:has|have|with|without|no|hide|show)[-_]")
 
 
 class Block(NamedTuple):
@@ -66,9 +70,9 @@ def blocks(html: str) -> list[Block]:
     digits generalised.  White space inside a block becomes one space.
     """
     found: list[Block] = []
-    opened: list[tuple[str, str, bool]] = []  # tag, path, whether it is left out
+    opened: list[tuple[str, str, int]] = []  # tag, path, whether it is left out: 1 unless in an article, 2 always
     pieces: list[str] = []
-    linked, in_link, at, path, skipped = 0, False, 0, "", False
+    linked, in_link, at, path, skipped = 0, False, 0, "", 0
 
     def finish() -> None:
         nonlocal linked
@@ -104,7 +108,7 @@ def blocks(html: str) -> list[Block]:
         if tag in INLINE and (closing or "=" not in attributes):
             if closing and skipped and opened[-1][0] == tag:
                 opened.pop()
-                _, path, skipped = opened[-1] if opened else ("", "", False)
+                _, path, skipped = opened[-1] if opened else ("", "", 0)
             continue
         if closing:
             if tag not in INLINE:
@@ -112,10 +116,10 @@ def blocks(html: str) -> list[Block]:
             if any(tag == name for name, _, _ in opened):
                 while opened.pop()[0] != tag:
                     pass
-                _, path, skipped = opened[-1] if opened else ("", "", False)
+                _, path, skipped = opened[-1] if opened else ("", "", 0)
             continue
         names = _names(attributes)
-        words = {word for name in names for word in re.split(r"[-_:]+", name)}
+        words = {word for name in names if not _FLAG.match(name) for word in re.split(r"[-_:]+", name)}
         in_article = "article" in path or "main" in path
         left_out = tag in OUTSIDE or not MARKS.isdisjoint(words) and tag not in ("html", "body", "main", "article")
         left_out |= not in_article and (tag == "header" or not HEADER_MARKS.isdisjoint(words) and tag not in ("html", "body"))
@@ -128,7 +132,11 @@ def blocks(html: str) -> list[Block]:
         if tag in CONTAINERS or left_out:
             step = ".".join([tag, *sorted({_DIGITS.sub("0", name) for name in names})]) if tag not in ("html", "body") else tag
             path = f"{path}/{step}" if tag in CONTAINERS else path
-            skipped = skipped or left_out
+            if tag in ("article", "main") and skipped == 1 and MARKS.isdisjoint(words):
+                skipped = 0
+            if left_out:
+                wrapper = tag in ("div", "section", "center", "td") and (MARKS | HEADER_MARKS) & words <= LAYOUT_MARKS
+                skipped = max(skipped, 1 if wrapper else 2)
             opened.append((tag, path, skipped))
 
 

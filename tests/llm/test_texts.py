@@ -56,6 +56,13 @@ def test_article_text_of_a_host_layout(spark):
     assert texts == {**{n: f"Head & line\nOne bold word{n}\nTwo <3" for n in range(3)}, 3: "", 4: "", 5: "Lone paragraph", 6: "y"}
 
 
+@pytest.mark.parametrize("names", ["layout has-sidebar", "page with-header", "page sidebar-left"])
+def test_page_wrappers_keep_their_article(names):
+    page = f"""<body><div class="{names}"><div class="sidebar"><p>Links</p></div><article><p>Story</p></article>
+    <div class="comments"><article><p>Reply</p></article></div></div></body>"""
+    assert [block.text for block in articles.blocks(page) if "article" in block.path] == ["Story"]
+
+
 def test_licence_phrases_match_a_plain_search_and_notices_survive_edits(spark):
     mit = licences.NOTICES[1][1]
     texts = ["Under the MIT License, under the mit license", "CC-BY-NC cc by", mit.replace("charge", "any charge at all"), "under the mit", *ODD]
