@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.mixing import TURN
 from landfall.llm.staging import sized, staged
-from landfall.llm.texts import annotated
+from landfall.llm.texts import BYTE_LETTERS, annotated
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -37,10 +37,6 @@ RANKED_TOGETHER = 512
 WINDOW_TURNS = 256
 VOCABULARY = "word_bpe_49k.json"
 
-# The letter that stands for each byte in a byte-level vocabulary: itself if printable, else one from U+0100 on.
-_HIDDEN = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
-_BYTE_LETTERS = {byte: 256 + number for number, byte in enumerate(_HIDDEN)}
-
 
 class Slots(NamedTuple):
     """Places for the pieces of one length, from rank ``rank`` on.
@@ -119,7 +115,7 @@ class _Words(dict):
             value = self[letters] + self[word[len(letters) :]]
         else:
             # A word of letters is one unit for the merges; normalising and splitting it would cost more than they do.
-            units = low if low.isascii() else low.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            units = low if low.isascii() else low.encode().decode("latin-1").translate(BYTE_LETTERS)
             tokens = self.tokenizer.model.tokenize(units)
             value = b"".join([token.id.to_bytes(4, "little") for token in tokens])
         if len(word) <= 64:

@@ -32,6 +32,10 @@ SPACED = _alphabet(lambda byte: byte not in (9, 10, 11, 12, 13, 32))
 ALPHANUMERIC = _alphabet(lambda byte: 48 <= byte <= 57 or 97 <= byte <= 122)
 ALPHABETIC = _alphabet(lambda byte: 97 <= byte <= 122)
 
+# The letter that stands for each byte in a byte-level vocabulary: itself if printable, else one from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
+BYTE_LETTERS = {byte: byte for byte in range(256)} | {byte: 256 + number for number, byte in enumerate(_HIDDEN)}
+
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _powers: dict[str, np.ndarray] = {}
@@ -68,13 +72,18 @@ def word_edges(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _segment(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.frombuffer(text, np.uint8)
-    starts, ends = word_edges(codes)
+def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run of bytes; equal runs have equal hashes wherever they stand."""
     up, down = _raised(len(codes) + 1)
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * up[: len(codes)], out=total[1:])
-    return starts, mixed((total[ends] - total[starts]) * down[starts])
+    return mixed((total[ends] - total[starts]) * down[starts])
+
+
+def _segment(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.frombuffer(text, np.uint8)
+    starts, ends = word_edges(codes)
+    return starts, run_hashes(codes, starts, ends)
 
 
 def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
