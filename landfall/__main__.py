@@ -6,6 +6,7 @@ Commands:
                               rows that a table refuses go there instead of failing the run
   load     CLEANED WAREHOUSE  load the datasets that clean wrote, then the fact
   merge    ARRIVALS WAREHOUSE bring the tables up to date with new and corrected arrival records
+  append   ARRIVALS WAREHOUSE add one more arrivals file; a file with records that are loaded already is refused
   check    WAREHOUSE          run all quality checks on the stored tables; exit code 1 if one fails
   report   NAME INPUTS        print a report (e.g. fact_city_summary, quality_report)
 
@@ -72,16 +73,17 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("load")
     load.add_argument("cleaned")
     load.add_argument("warehouse")
-    merge = sub.add_parser("merge")
-    merge.add_argument("arrivals")
-    merge.add_argument("warehouse")
+    merge, append = sub.add_parser("merge"), sub.add_parser("append")
+    for command in (merge, append):
+        command.add_argument("arrivals")
+        command.add_argument("warehouse")
     check = sub.add_parser("check")
     check.add_argument("warehouse")
     report = sub.add_parser("report")
     report.add_argument("name")
     report.add_argument("inputs")
     report.add_argument("--rows", type=int, default=50)
-    for command in (clean, refresh, report, merge):
+    for command in (clean, refresh, report, merge, append):
         command.add_argument(
             "--raw-format", choices=("parquet", "csv"), default="parquet",
             help="parquet: *.parquet tables; csv: arrivals.csv, city_temperatures.csv and port_lines.txt",
@@ -106,8 +108,9 @@ def _on_warehouse(args: argparse.Namespace, spark: SparkSession, inputs: RawInpu
         loads.refresh_with_quarantine_job(spark, inputs, warehouse, args.quarantine).show()
     elif args.command == "load":
         loads.load_cleaned_job(args.cleaned, warehouse)
-    elif args.command == "merge":
-        loads.merge_arrivals_job(spark, read_raw_table(spark, args.arrivals, args.raw_format), warehouse)
+    elif args.command in ("merge", "append"):
+        job = loads.merge_arrivals_job if args.command == "merge" else loads.append_arrivals_job
+        job(spark, read_raw_table(spark, args.arrivals, args.raw_format), warehouse)
     else:
         rows = loads.check_warehouse_job(warehouse).collect()
         spark.createDataFrame(rows, REPORT_SCHEMA).show(len(rows), truncate=False)

@@ -70,9 +70,13 @@ def column_checks(
     items: list[tuple[str, str | None, Column]] = []
     if non_empty:
         items.append(("non_empty", None, F.count(F.lit(1))))
-    items += [("not_null", c, F.count_if(F.col(c).isNull())) for c in required]
-    items += [("max_length", c, F.count_if(utf8_bytes(c) > F.lit(w))) for c, w in (widths or {}).items()]
-    return _report(df, table, items)
+    return _report(df, table, items + column_items(required, widths or {}))
+
+
+def column_items(required: Iterable[str], widths: Mapping[str, int]) -> list[tuple[str, str, Column]]:
+    """The checks of single columns as aggregates of the rows that break them: ``(check, column, count)``."""
+    missing = [("not_null", c, F.count_if(F.col(c).isNull())) for c in required]
+    return missing + [("max_length", c, F.count_if(utf8_bytes(c) > F.lit(w))) for c, w in widths.items()]
 
 
 def repeated_values(df: DataFrame, column: str | Column) -> DataFrame:

@@ -3,9 +3,9 @@
 Steps: clean the raw files into staged datasets, build and number the fact
 rows, check everything staged, and only then publish: create missing tables,
 replace the three dimensions and refill the fact.  Bad data is reported before
-anything is published.  Every publishing step replaces a whole table from
-staged files, so a refresh stopped at any point and run again ends with the
-same tables as one uninterrupted run.
+anything is published.  The four tables change at once, as the last step: a
+refresh stopped at any point leaves them as they were, and running it again ends
+with the same tables as one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ STEPS = (
     "reload:airportcode",
     "truncate:fact",
     "append:fact",
+    "publish",
 )
 
 
@@ -90,15 +91,17 @@ def _staged_refresh(
         raise QualityCheckError(failed)
 
     warehouse = Warehouse(spark, warehouse_root)
-    step("create")
-    warehouse.create_if_absent()
-    for d in DATASETS:
-        step(f"reload:{d}")
-        warehouse.reload(d, staged[d], staged=True)
-    step("truncate:fact")
-    warehouse.truncate("fact")
-    step("append:fact")
-    warehouse.append("fact", fact_rows, key_column="factid", staged=True)
+    with warehouse.together():
+        step("create")
+        warehouse.create_if_absent()
+        for d in DATASETS:
+            step(f"reload:{d}")
+            warehouse.reload(d, staged[d])
+        step("truncate:fact")
+        warehouse.truncate("fact")
+        step("append:fact")
+        warehouse.append("fact", fact_rows, key_column="factid", staged=True)
+        step("publish")
     return report
 
 
@@ -140,7 +143,7 @@ def refresh_with_restart(
 
 
 def refresh_after_interrupt(spark: SparkSession, folder: str) -> DataFrame:
-    """A refresh stopped after the fact table was emptied, then rerun to completion."""
+    """A refresh stopped before the fact rows were written, then rerun to completion."""
     return refresh_with_restart(
         spark, RawInputs.in_folder(folder), scratch_path(spark, "warehouse"), stop_before="append:fact"
     )

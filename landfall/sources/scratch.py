@@ -38,13 +38,18 @@ _MADE: set[str] = set()
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique location for one run's staged data."""
-    path = f"{checkpoint_root(spark)}/landfall/{label}-{uuid.uuid4().hex}"
+    return fresh_folder(f"{checkpoint_root(spark)}/landfall", label)
+
+
+def fresh_folder(parent: str, label: str) -> str:
+    """A unique location under ``parent`` that nothing else uses; this process may remove it again."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
     _MADE.add(path)
     return path
 
 
 def remove_scratch(spark: SparkSession, path: str) -> None:
-    """Delete a scratch location made by :func:`scratch_path` in this process.
+    """Delete a location that :func:`scratch_path` or :func:`fresh_folder` gave out in this process.
 
     Staged copies can be as large as the tables they feed, so a job removes
     them once the load that used them is done.  Any other path is refused.

@@ -21,6 +21,8 @@ class TableContract:
     required: tuple[str, ...] = ()
     widths: dict[str, int] = field(default_factory=dict)
     key: str | None = None
+    # Column whose hash decides in which part of the table a row is stored.
+    spread_by: str | None = None
 
     @property
     def column_names(self) -> list[str]:
@@ -55,6 +57,7 @@ IMMIGRATION = TableContract(
     required=("cicid",),
     widths={"i94port": 10, "visatype": 10},
     key="cicid",
+    spread_by="cicid",
 )
 TEMPERATURE = TableContract(
     name="temperature",
@@ -76,6 +79,7 @@ FACT = TableContract(
     required=("cicid", "city", "code"),
     widths={"city": 50, "code": 3},
     key="factid",
+    spread_by="cicid",
 )
 
 CONTRACTS: dict[str, TableContract] = {c.name: c for c in (IMMIGRATION, TEMPERATURE, AIRPORTCODE, FACT)}
