@@ -16,8 +16,10 @@ from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.sources.csvsplit import csv_records
 
 # Columns of a raw arrivals file, in file order.
 ARRIVAL_COLUMNS = (
@@ -74,26 +76,42 @@ def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[st
     return dict(found)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def _split_size(spark: SparkSession) -> int:
+    """Bytes of a file that Spark gives to one task."""
+    jvm = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
+    return jvm.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+
+def _read_alike(spark: SparkSession, files: list[str], header: tuple[str, ...]) -> DataFrame:
+    """CSV files with one header; those larger than a task's share are split at record starts."""
+    sizes = spark.read.format("binaryFile").load(files).select("path", "length")
+    large = [row.path for row in sizes.where(F.col("length") > _split_size(spark)).collect()]
+    schema = text_schema(header)
+    if not large:
+        return spark.read.options(**CSV_OPTIONS).schema(schema).csv(files)
+    options = {**CSV_OPTIONS, "header": "false"}
+    parsed = csv_records(spark, large).select(F.from_csv("record", F.lit(schema.toDDL()), options).alias("fields")).select("fields.*")
+    small = [row.path for row in sizes.where(F.col("length") <= _split_size(spark)).collect()]
+    return parsed.unionByName(spark.read.options(**CSV_OPTIONS).schema(schema).csv(small)) if small else parsed
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV as all-text columns, named as in the header.
 
     An empty unquoted field is NULL; a quoted empty field stays ``''``.  Fields
-    may be quoted and hold commas, quotes or line breaks.  If no field holds a
-    line break, ``multi_line=False`` lets Spark split a large file over tasks.
-    Each file's columns are taken by its own header, so files may order them
-    differently; a column that only some files have is an error.
+    may be quoted and hold commas, quotes or line breaks; large files are still
+    read by many tasks.  Each file's columns are taken by its own header, so files
+    may order them differently; a column that only some files have is an error.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     headers = csv_headers(spark, path)
-    if len(headers) < 2:
-        return reader.csv(path)
-    parts = [reader.schema(text_schema(header)).csv(files) for header, files in headers.items()]
-    return reduce(DataFrame.unionByName, parts)
+    if not headers:
+        return spark.read.options(**CSV_OPTIONS).csv(path)
+    return reduce(DataFrame.unionByName, [_read_alike(spark, files, header) for header, files in headers.items()])
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text listing as one ``value`` row per line, tabs and padding kept."""
-    return spark.read.text(path)
+    """A text listing as one ``value`` row per line feed, tabs, padding and carriage returns kept."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def read_raw_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
