@@ -47,3 +47,17 @@ def publish_small_text(spark: SparkSession, path: str, text: str) -> None:
     if system.exists(target) or not system.rename(source, target):
         system.delete(source, False)
         raise FileExistsError(path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents if they are absent."""
+    located, system = _located(spark, path)
+    system.mkdirs(located)
+
+
+def publish_folder(spark: SparkSession, made: str, path: str) -> None:
+    """Make a written folder appear whole at a path that is still free."""
+    source, system = _located(spark, made)
+    target, _ = _located(spark, path)
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(path)

@@ -57,7 +57,7 @@ CSV_OPTIONS = {
 HEADER_READERS = 16
 
 
-def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+def csv_headers(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
     """The distinct headers of the CSV files at ``path``, each with its files.
 
     Only the start of each file is read.  A blank name becomes ``_c`` and its
@@ -109,6 +109,23 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [_read_alike(spark, files, header) for header, files in headers.items()])
 
 
+def read_csv_columns(spark: SparkSession, files: list[str], columns: tuple[str, ...], required: tuple[str, ...]) -> DataFrame:
+    """``columns`` of CSV files, each by its file's own header; a column that a file lacks is NULL there.
+
+    Raises :class:`ValueError` if any file lacks a required column.
+    """
+    headers = csv_headers(spark, files)
+    for header, found in headers.items():
+        missing = [name for name in required if name not in header]
+        if missing:
+            raise ValueError(f"no columns {missing} in {found}")
+    parts = [
+        _read_alike(spark, found, header).select(*[F.col(f"`{name}`") if name in header else F.lit(None).cast("string").alias(name) for name in columns])
+        for header, found in headers.items()
+    ]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], text_schema(columns)))
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """A text listing as one ``value`` row per line feed, tabs, padding and carriage returns kept."""
     return spark.read.option("lineSep", "\n").text(path)

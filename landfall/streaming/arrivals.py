@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions import lenient_int
-from landfall.operators.arrivals import AIR_MODE, filled
+from landfall.operators.arrivals import AIR_MODE, USED_COLUMNS, filled
 from landfall.operators.quality import QualityCheckError
-from landfall.sources.raw import ARRIVAL_COLUMNS, text_schema
+from landfall.sources.raw import ARRIVAL_COLUMNS
 from landfall.streaming.common import raw_stream, read_batches, run_available, write_batch
 
 CLEANED_FIELDS = (("cicid", "int"), ("i94port", "string"), ("visatype", "string"))
@@ -54,7 +54,8 @@ def start_clean_arrivals_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Clean arriving records into the batch-partitioned immigration dataset."""
-    raw = raw_stream(spark, source_dir, text_schema(ARRIVAL_COLUMNS), fmt, max_files_per_trigger)
+    raw = raw_stream(
+        spark, source_dir, checkpoint_dir, ARRIVAL_COLUMNS, USED_COLUMNS, fmt=fmt, max_files_per_trigger=max_files_per_trigger, available_now=available_now)
     records = filled(raw).withColumn("number", lenient_int("cicid"))
     # A raw text has no row fields, and a cleaned row has no text.
     text = F.struct(F.col("cicid").alias("text"), *[F.lit(None).cast(t).alias(c) for c, t in CLEANED_FIELDS])
@@ -94,7 +95,8 @@ def start_arrivals_per_port_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Running arrival counts per port; the sink replaces the whole small result."""
-    raw = raw_stream(spark, source_dir, text_schema(ARRIVAL_COLUMNS), fmt, max_files_per_trigger)
+    raw = raw_stream(
+        spark, source_dir, checkpoint_dir, ARRIVAL_COLUMNS, ("i94port",), fmt=fmt, max_files_per_trigger=max_files_per_trigger, available_now=available_now)
     counts = raw.groupBy("i94port").agg(F.count(F.lit(1)).alias("arrivals"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:

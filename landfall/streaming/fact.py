@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators import joins
-from landfall.operators.arrivals import clean_arrivals
+from landfall.operators.arrivals import USED_COLUMNS, clean_arrivals
 from landfall.operators.keys import with_row_ids
-from landfall.sources.raw import ARRIVAL_COLUMNS, text_schema
+from landfall.sources.raw import ARRIVAL_COLUMNS
 from landfall.sources.scratch import remove_scratch, scratch_path
 from landfall.streaming.common import BATCH_COLUMN, raw_stream, read_batches, run_available, version_path, write_batch
 
@@ -47,7 +47,8 @@ def start_fact_stream(
     ports = joins.ports_with_temperature(airportcode, temperature)
     bound = airportcode.count() if temperature_keyed else None
     ports = joins.sized(ports, row_bound=bound)
-    raw = raw_stream(spark, source_dir, text_schema(ARRIVAL_COLUMNS), fmt, max_files_per_trigger)
+    raw = raw_stream(
+        spark, source_dir, checkpoint_dir, ARRIVAL_COLUMNS, USED_COLUMNS, fmt=fmt, max_files_per_trigger=max_files_per_trigger, available_now=available_now)
     imm = clean_arrivals(raw)
     rows = imm.join(ports, imm["i94port"] == ports["code"], "inner").select(imm["cicid"], ports["city"], ports["code"])
     fact_dir = f"{output_dir}/fact"

@@ -22,9 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions import exact_mean_2dp, reading_hundredths, rounded_reading
 from landfall.operators.temperatures import FEBRUARY, UNITED_STATES, month_pattern
-from landfall.sources.raw import TEMPERATURE_COLUMNS, text_schema
+from landfall.sources.raw import TEMPERATURE_COLUMNS
 from landfall.streaming.common import raw_stream, run_available, version_path
 
+USED_COLUMNS = ("dt", "AverageTemperature", "City", "Country")
 STATS_SCHEMA = "city string, min_temp double, avg_temp double, max_temp double"
 PARTIALS_SCHEMA = (
     "city string, min_temp double, max_temp double, h_sum long, h_n long, nan long, pinf long, ninf long"
@@ -71,7 +72,8 @@ def start_temperature_stats_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    raw = raw_stream(spark, source_dir, text_schema(TEMPERATURE_COLUMNS), fmt, max_files_per_trigger)
+    raw = raw_stream(
+        spark, source_dir, checkpoint_dir, TEMPERATURE_COLUMNS, USED_COLUMNS, fmt=fmt, max_files_per_trigger=max_files_per_trigger, available_now=available_now)
     sightings = (
         raw.where((F.col("Country") == F.lit(UNITED_STATES)) & F.col("dt").rlike(month_pattern(FEBRUARY)))
         .select(

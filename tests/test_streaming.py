@@ -120,9 +120,33 @@ def test_streams_keep_only_the_latest_two_versions(spark, tmp_folder):
         assert sorted(os.listdir(f"{tmp_folder}/{folder}")) == ["version=0", "version=1"]
 
 
-def test_csv_stream_refuses_files_in_different_column_order(spark, tmp_folder):
-    raw = arrivals_df(spark)
-    for columns in (raw.columns, raw.columns[::-1]):
-        raw.select(*columns).coalesce(1).write.mode("append").option("header", True).csv(f"{tmp_folder}/src")
-    with pytest.raises(ValueError, match="2 different headers"):
-        clean_arrivals_stream(spark, f"{tmp_folder}/src", f"{tmp_folder}/out", f"{tmp_folder}/chk", fmt="csv")
+def write_csv(folder, name, header, *lines):
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w") as file:
+        file.write("\n".join([header, *lines, ""]))
+
+
+def test_csv_files_land_in_an_empty_folder_each_with_its_own_header(spark, tmp_folder):
+    # Made up for the test: an index first, another column order, and a column nobody knows.
+    src, out, chk = f"{tmp_folder}/src", f"{tmp_folder}/out", f"{tmp_folder}/chk"
+    os.makedirs(src)
+    assert clean_arrivals_stream(spark, src, out, chk, fmt="csv").count() == 0
+    write_csv(src, "a.csv", ",cicid,i94port,i94mode,visatype", "777,5.0,NYC,1.0,B2", '778,6.0,"","1.0","W\nT"')
+    assert rows(clean_arrivals_stream(spark, src, out, chk, fmt="csv")) == [(5, "NYC", "B2"), (6, "", "W\nT")]
+    write_csv(src, "b.csv", "visatype,note,i94mode,i94port,cicid", "F1,x,1.0,POM,7.0", ",,3.0,POM,8.0")
+    write_csv(src, "c.csv", "i94mode,cicid,i94port,visatype", "1.0,9.0,,")
+    got = clean_arrivals_stream(spark, src, out, chk, fmt="csv", max_files_per_trigger=1)
+    assert rows(got) == [(5, "NYC", "B2"), (6, "", "W\nT"), (7, "POM", "F1"), (9, "", "")]
+    write_csv(src, "d.csv", "i94mode,cicid,visatype", "1.0,10.0,B2")
+    with pytest.raises(StreamingQueryException, match="i94port"):
+        clean_arrivals_stream(spark, src, out, chk, fmt="csv")
+    assert spark.read.parquet(out).count() == 4
+
+
+def test_csv_stream_refuses_a_key_of_an_earlier_file(spark, tmp_folder):
+    src, out, chk = f"{tmp_folder}/src", f"{tmp_folder}/out", f"{tmp_folder}/chk"
+    write_csv(src, "a.csv", "cicid,i94port,i94mode,visatype", "1.0,NYC,1.0,B2")
+    clean_arrivals_stream(spark, src, out, chk, fmt="csv")
+    write_csv(src, "b.csv", "i94port,cicid,i94mode,visatype", "POM,1.0,1.0,B2")
+    with pytest.raises(StreamingQueryException, match="column_name=cicid"):
+        clean_arrivals_stream(spark, src, out, chk, fmt="csv")
