@@ -37,14 +37,17 @@ REPORTS = {
     arrival_reports: """
         arrivals_per_port air_arrivals_per_port_visa arrivals_per_mode arrivals_per_state immigration_with_ports
         unmatched_arrival_ports top_ports check_raw_cicid_unique check_immigration_distinct profile_missing_arrivals
-        late_arrival_records arrivals_by_address_state stay_length_by_visa overstays_by_visa""",
+        late_arrival_records arrivals_by_address_state stay_length_by_visa overstays_by_visa
+        visitors_present_by_port""",
     temperature_reports: """
         february_us_readings city_temperature_stats_by_country temperature_stats_by_month namesake_cities
         repeated_reading_rows cities_without_readings profile_missing_readings approx_february_quantiles
-        temperature_coverage_by_city""",
+        temperature_coverage_by_city warming_trend_by_location""",
     port_reports: """
         placeholder_port_lines ports_per_state ports_without_temperature case_only_city_mismatches port_state_suffixes""",
-    fact_reports: "fact_city_summary top_arrival_cities fact_dropouts visa_mix_by_city table_row_counts",
+    fact_reports: """
+        fact_city_summary top_arrival_cities fact_dropouts visa_mix_by_city table_row_counts port_city_suggestions
+        temperature_effect_by_visa""",
     quality_reports: """
         check_not_null check_max_length check_primary_key quality_report repeated_key_values over_width_values
         check_dimensions_non_empty check_fact_cicid_unique""",

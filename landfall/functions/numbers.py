@@ -68,13 +68,14 @@ def rounded_reading(c: Column | str) -> Column:
 
 
 def reading_hundredths(r: Column | str) -> Column:
-    """A finite 2-place reading as an exact count of hundredths (a long).
+    """A finite 2-place reading as an exact count of hundredths.
 
+    Readings have at most 20 digits before the point, so 22 digits hold any count.
     NULL for NULL, NaN and infinite readings, which the statistics handle apart.
     """
     r = _col(r)
     finite = ~F.isnan(r) & (F.abs(r) != F.lit(float("inf")))
-    return F.when(finite, F.round(r * 100).cast("long"))
+    return F.when(finite, F.round(r * 100).cast("decimal(23,0)"))
 
 
 def exact_mean_2dp(
@@ -95,7 +96,7 @@ def exact_mean_2dp(
     nan, pinf, ninf = _col(nan_count), _col(pos_inf_count), _col(neg_inf_count)
     numerator = F.abs(s) * 2 + n
     # numerator minus its remainder is an exact multiple of 2n: integer division.
-    quotient = ((numerator - F.pmod(numerator, n * 2)) / (n * 2)).cast("long")
+    quotient = ((numerator - F.pmod(numerator, n * 2)) / (n * 2)).cast("double")
     # Adding zero turns the -0.0 of a tiny negative mean into 0.0.
     mean = (F.signum(s) * quotient) / F.lit(100.0) + F.lit(0.0)
     return (

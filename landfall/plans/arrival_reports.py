@@ -13,6 +13,7 @@ from landfall.functions import lenient_int, state_name
 from landfall.operators import joins
 from landfall.operators.arrivals import AIR_MODE, arrival_mode, clean_arrivals
 from landfall.operators.ports import parse_port_lines
+from landfall.operators.presence import present_by_day
 from landfall.operators.profile import profile_missing
 from landfall.plans.keychecks import arrival_key_checks
 from landfall.plans.model import MODEL_SQL
@@ -305,3 +306,25 @@ OVERSTAYS_BY_VISA_SQL = _AIR_SQL + (
     "count(*) FILTER (WHERE dtaddto = 'D/S')::BIGINT AS open_ended, "
     "count(*) FILTER (WHERE allowed IS NULL AND dtaddto IS DISTINCT FROM 'D/S')::BIGINT AS unknown FROM days GROUP BY visa"
 )
+
+
+def visitors_present_by_port(spark: SparkSession, folder: str) -> DataFrame:
+    """Air visitors per port of entry who are in the country, for each day on which their number may change.
+
+    A visitor is present from ``arrdate`` to ``depdate`` (days since 1960-01-01),
+    or without end if no departure is on record.  Records without an arrival day,
+    or that leave before they arrive, are left out.
+    """
+    arrived, departed = lenient_int("arrdate"), lenient_int("depdate")
+    stays = _air_records(spark, folder).select(F.coalesce("i94port", F.lit("")).alias("i94port"), arrived.alias("arrived"), departed.alias("departed"))
+    stays = stays.where("arrived is not null and (departed is null or departed >= arrived)")
+    return present_by_day(stays, "i94port", "arrived", "departed")
+
+
+VISITORS_PRESENT_BY_PORT_SQL = _AIR_SQL + (
+    ", stays AS (SELECT coalesce(i94port, '') AS i94port, arrived, departed FROM air "
+    "WHERE arrived IS NOT NULL AND (departed IS NULL OR departed >= arrived)), "
+    "days AS (SELECT i94port, arrived AS day FROM stays UNION SELECT i94port, departed + 1 FROM stays WHERE departed IS NOT NULL) "
+    "SELECT d.i94port, d.day, count(s.arrived)::BIGINT AS present FROM days d LEFT JOIN stays s "
+    "ON s.i94port = d.i94port AND s.arrived <= d.day AND (s.departed IS NULL OR s.departed >= d.day) GROUP BY d.i94port, d.day"
+)

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions import reading_hundredths
 from landfall.operators import joins
+from landfall.operators.spelling import nearest_spellings
 from landfall.plans.model import MODEL_SQL, Dimensions
 from landfall.sources import RawInputs
 from landfall.sources.scratch import scratch_path
@@ -151,3 +153,67 @@ TABLE_ROW_COUNTS_SQL = MODEL_SQL + " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows FROM {t}"
     for t in ("arrivals", "city_temperatures", "port_lines", "immigration", "temperature", "airportcode", "fact")
 )
+
+
+def port_city_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ports whose city has no February statistics, with the temperature cities of nearest spelling.
+
+    At most two edits apart, case and outer white space aside.  ``arrivals`` is the
+    number of air arrivals that the difference keeps out of the fact.
+    """
+    dims = Dimensions.from_folder(spark, folder)
+    cities = dims.temperature.select(F.col("city").alias("temperature_city"))
+    ports = dims.airportcode.where("city is not null").select("code", "city").distinct()
+    missed = ports.join(cities, F.col("city") == F.col("temperature_city"), "left_anti")
+    suggested = missed.join(nearest_spellings(missed, cities, "city", "temperature_city"), "city")
+    by_port = joins.arrivals_by_port(dims.immigration)
+    return suggested.join(by_port, F.col("code") == F.col("i94port"), "left").select(
+        "code", "city", "temperature_city", "distance", F.coalesce("arrivals", F.lit(0)).alias("arrivals"))
+
+
+PORT_CITY_SUGGESTIONS_SQL = MODEL_SQL + (
+    ", missed AS (SELECT DISTINCT code, city FROM airportcode WHERE city IS NOT NULL AND city NOT IN (SELECT city FROM temperature WHERE city IS NOT NULL)), "
+    "pairs AS (SELECT m.code, m.city, t.city AS temperature_city, "
+    "levenshtein(lower(trim(m.city, chr(32) || chr(9))), lower(trim(t.city, chr(32) || chr(9))))::INTEGER AS distance FROM missed m, temperature t), "
+    "near AS (SELECT * FROM pairs WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY code, city)), "
+    "counts AS (SELECT i94port, count(*)::BIGINT AS arrivals FROM immigration GROUP BY i94port) "
+    "SELECT code, city, temperature_city, distance, coalesce(arrivals, 0) AS arrivals FROM near LEFT JOIN counts ON i94port = code"
+)
+
+
+def temperature_effect_by_visa(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of a destination city's February mean with its number of arrivals, per visa class and overall.
+
+    Destination cities are those with statistics and a port; cities without arrivals
+    of a class count with 0.  The row without ``visatype`` is for all arrivals.  The
+    correlation comes from exact sums and is NULL if one side never varies.
+    """
+    dims = Dimensions.from_folder(spark, folder)
+    hundredths = reading_hundredths("avg_temp")
+    ports = dims.airportcode.select("code", "city").join(dims.temperature.select("city", hundredths.alias("mean")).where("mean is not null"), "city")
+    cities = ports.select("city", "mean").distinct().agg(
+        F.count(F.lit(1)).alias("cities"), F.sum("mean").alias("means"), F.sum(F.col("mean") * F.col("mean")).alias("squares"))
+    by_port = dims.immigration.groupBy("i94port", "visatype").agg(F.count(F.lit(1)).alias("arrivals"))
+    each = by_port.join(ports, by_port["i94port"] == ports["code"]).select("city", "mean", "visatype", "arrivals")
+    per_visa = each.groupBy("city", "mean", "visatype").agg(F.sum("arrivals").cast("decimal(19,0)").alias("arrivals"))
+    overall = each.groupBy("city", "mean").agg(F.sum("arrivals").cast("decimal(19,0)").alias("arrivals")).withColumn("visatype", F.lit(None).cast("string"))
+    sums = [F.sum("arrivals").alias("arrivals"), F.sum(F.col("arrivals").cast("double") ** 2).alias("own"), F.sum(F.col("arrivals") * F.col("mean")).alias("both")]
+    # The row for all arrivals is there even if there are none.
+    totals = per_visa.groupBy("visatype").agg(*sums).unionByName(overall.agg(*sums).withColumn("visatype", F.lit(None).cast("string")))
+    n, x = F.col("cities").cast("double"), F.coalesce(F.col("arrivals"), F.lit(0)).cast("double")
+    means, squares = F.col("means").cast("double"), F.col("squares").cast("double")
+    spread = (n * F.col("own") - x * x) * (n * squares - means * means)
+    correlation = F.when(spread > 0, F.round((n * F.col("both").cast("double") - x * means) / F.sqrt(spread), 4))
+    return totals.crossJoin(F.broadcast(cities)).select("visatype", "cities", x.cast("long").alias("arrivals"), correlation.alias("correlation"))
+
+
+TEMPERATURE_EFFECT_BY_VISA_SQL = MODEL_SQL + (
+    ", cities AS (SELECT city, avg_temp FROM temperature WHERE isfinite(avg_temp) AND city IN (SELECT city FROM airportcode)), "
+    "landed AS (SELECT i.visatype, c.city FROM immigration i JOIN airportcode a ON i.i94port = a.code JOIN cities c ON c.city = a.city), "
+    "visas AS (SELECT DISTINCT visatype, false AS every FROM landed UNION ALL SELECT NULL, true), "
+    "counts AS (SELECT v.visatype, v.every, c.city, c.avg_temp, count(l.city) AS arrivals FROM visas v CROSS JOIN cities c "
+    "LEFT JOIN landed l ON l.city = c.city AND (v.every OR l.visatype = v.visatype) GROUP BY ALL) "
+    "SELECT visatype, count(*)::BIGINT AS cities, sum(arrivals)::BIGINT AS arrivals, "
+    "CASE WHEN min(arrivals) < max(arrivals) AND min(avg_temp) < max(avg_temp) THEN round(corr(avg_temp, arrivals), 4) END AS correlation "
+    "FROM counts GROUP BY visatype, every"
+)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import rounded_reading
+from landfall.operators import joins
 from landfall.operators import temperatures as temps
+from landfall.operators.latest import with_latest
 from landfall.operators.profile import profile_missing
 from landfall.plans.model import MODEL_SQL, _READING
 from landfall.plans.arrival_reports import _profile_sql
@@ -189,3 +191,61 @@ TEMPERATURE_COVERAGE_BY_CITY_SQL = (
     "CASE WHEN l IS NOT NULL THEN printf('%04d-%02d', l // 12, l % 12 + 1) END AS last_month, months, "
     "(l - f + 1 - months)::BIGINT AS missing_months FROM c"
 )
+
+
+def warming_trend_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Degrees per decade by which each location has warmed, with the seasons taken out.
+
+    The trend is the slope of a straight line through the anomalies: each reading
+    less the mean of its location in the same calendar month.  It follows from
+    sums per calendar month, so no location's readings are ever gathered.  NULL if
+    all readings are of one month.
+    """
+    place = ["city", "country", "latitude", "longitude"]
+    reading = F.trim("AverageTemperature").try_cast("double")
+    finite = F.abs(rounded_reading("AverageTemperature")) < float("inf")
+    year, month = (F.regexp_extract("dt", temps.DATE_PATTERN, group).cast("int") for group in (1, 2))
+    rows = _raw(spark, folder).where(finite & F.col("dt").rlike(temps.DATE_PATTERN)).select(
+        *[F.col(name.title()).alias(name) for name in place], "dt", reading.alias("reading"), year.alias("year"), month.alias("month"))
+    # Months are counted from the middle of the records, which keeps the sums exact.
+    rows = rows.where("month between 1 and 12").dropDuplicates().withColumn("t", F.col("year") * 12 + F.col("month") - 12 * 1930)
+    r, t = F.col("reading"), F.col("t").cast("double")
+    monthly = rows.groupBy(*place, "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(r).alias("r"), F.sum(t).alias("t"), F.sum(t * r).alias("tr"), F.sum(t * t).alias("tt"),
+        F.min("t").alias("first"), F.max("t").alias("last"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    # Anomalies add up to zero, so only their products with the time matter.
+    product = F.sum(F.col("tr") - F.col("r") * F.col("t") / F.col("n"))
+    spread = F.sum("tt") - F.sum("t") * F.sum("t") / F.sum("n")
+    trend = F.when(F.min("first") < F.max("last"), F.round(120 * product / spread, 6))
+    return monthly.groupBy(*place).agg(
+        F.sum("n").alias("readings"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"), trend.alias("trend"))
+
+
+WARMING_TREND_BY_LOCATION_SQL = (
+    "WITH r AS (SELECT DISTINCT City AS city, Country AS country, Latitude AS latitude, Longitude AS longitude, dt, "
+    "try_cast(trim(AverageTemperature) AS DOUBLE) AS reading, regexp_extract(dt, '(\\d{4})-(\\d{2})-(\\d{2})', 1) AS y, "
+    "regexp_extract(dt, '(\\d{4})-(\\d{2})-(\\d{2})', 2) AS m FROM city_temperatures WHERE regexp_matches(dt, '\\d{4}-\\d{2}-\\d{2}')), "
+    "a AS (SELECT *, y::INTEGER AS year, y::INTEGER * 12 + m::INTEGER AS t, "
+    "reading - avg(reading) OVER (PARTITION BY city, country, latitude, longitude, m) AS anomaly "
+    "FROM r WHERE isfinite(reading) AND m::INTEGER BETWEEN 1 AND 12) "
+    "SELECT city, country, latitude, longitude, count(*)::BIGINT AS readings, min(year) AS first_year, max(year) AS last_year, "
+    "CASE WHEN min(t) < max(t) THEN round(120 * regr_slope(anomaly, t), 6) END AS trend FROM a GROUP BY city, country, latitude, longitude"
+)
+
+
+def latest_readings(arrivals: DataFrame, ports: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """Arrivals with the latest reading of their port's city on or before the day of arrival.
+
+    ``arrivals`` has ``cicid``, ``i94port`` and ``arrival_date``; ``ports`` is the
+    parsed listing, ``temperatures`` the raw US table.  One row per arrival and
+    port row whose city has any reading.  ``temperature`` is the exact mean of the
+    city's different rounded readings of ``reading_date``; both are NULL if all
+    readings are later.
+    """
+    day = F.when(F.col("dt").rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_date(F.substring("dt", 1, 10), "yyyy-MM-dd"))
+    readings = temperatures.where(F.col("Country") == temps.UNITED_STATES).select(
+        F.col("City").alias("city"), day.alias("reading_date"), rounded_reading("AverageTemperature").alias("average_temperature"))
+    readings = readings.where(F.col("reading_date").isNotNull() & (F.abs("average_temperature") < float("inf"))).dropDuplicates()
+    daily = temps.reading_stats(readings, ["city", "reading_date"]).select("city", "reading_date", F.col("avg_temp").alias("temperature"))
+    landed = arrivals.join(joins.sized(ports.select("code", "city")), F.col("i94port") == F.col("code")).select("cicid", "code", "city", "arrival_date")
+    return with_latest(landed, daily, "city", "arrival_date", "reading_date", "temperature")

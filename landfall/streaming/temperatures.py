@@ -28,7 +28,7 @@ from landfall.streaming.common import raw_stream, run_available, version_path
 USED_COLUMNS = ("dt", "AverageTemperature", "City", "Country")
 STATS_SCHEMA = "city string, min_temp double, avg_temp double, max_temp double"
 PARTIALS_SCHEMA = (
-    "city string, min_temp double, max_temp double, h_sum long, h_n long, nan long, pinf long, ninf long"
+    "city string, min_temp double, max_temp double, h_sum decimal(33,0), h_n long, nan long, pinf long, ninf long"
 )
 
 
@@ -52,7 +52,8 @@ def _merge(partials: DataFrame) -> DataFrame:
     return partials.groupBy("city").agg(
         F.min("min_temp").alias("min_temp"),
         F.max("max_temp").alias("max_temp"),
-        *[F.sum(c).alias(c) for c in ("h_sum", "h_n", "nan", "pinf", "ninf")],
+        F.sum("h_sum").cast("decimal(33,0)").alias("h_sum"),
+        *[F.sum(c).alias(c) for c in ("h_n", "nan", "pinf", "ninf")],
     )
 
 

@@ -57,6 +57,10 @@ CASES = {
     "reload_immigration": (jobs.reload_immigration, arr.CLEAN_ARRIVALS_SQL),
     "reload_temperature": (jobs.reload_temperature, tmp.CITY_TEMPERATURE_STATS_SQL),
     "reload_airportcode": (jobs.reload_airportcode, prt.PARSE_PORT_CODES_SQL),
+    "visitors_present_by_port": (arr.visitors_present_by_port, arr.VISITORS_PRESENT_BY_PORT_SQL),
+    "port_city_suggestions": (fct.port_city_suggestions, fct.PORT_CITY_SUGGESTIONS_SQL),
+    "temperature_effect_by_visa": (fct.temperature_effect_by_visa, fct.TEMPERATURE_EFFECT_BY_VISA_SQL),
+    "warming_trend_by_location": (tmp.warming_trend_by_location, tmp.WARMING_TREND_BY_LOCATION_SQL),
     "refresh_warehouse": (refresh.refresh_warehouse, qual.QUALITY_REPORT_SQL),
     "refresh_after_interrupt": (refresh.refresh_after_interrupt, refresh.REFRESH_ROW_COUNTS_SQL),
     "late_arrival_records": (arr.late_arrival_records, arr.LATE_ARRIVAL_RECORDS_SQL),
