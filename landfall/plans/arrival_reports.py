@@ -15,10 +15,12 @@ from landfall.operators.arrivals import AIR_MODE, arrival_mode, clean_arrivals
 from landfall.operators.ports import parse_port_lines
 from landfall.operators.presence import present_by_day
 from landfall.operators.profile import profile_missing
+from landfall.operators.sketches import column_profiles, frequent_values
 from landfall.plans.keychecks import arrival_key_checks
 from landfall.plans.model import MODEL_SQL
 from landfall.sources import RawInputs
 from landfall.sources.raw import ARRIVAL_COLUMNS
+from landfall.sources.scratch import scratch_path
 
 
 def _count():
@@ -328,3 +330,13 @@ VISITORS_PRESENT_BY_PORT_SQL = _AIR_SQL + (
     "SELECT d.i94port, d.day, count(s.arrived)::BIGINT AS present FROM days d LEFT JOIN stays s "
     "ON s.i94port = d.i94port AND s.arrived <= d.day AND (s.departed IS NULL OR s.departed >= d.day) GROUP BY d.i94port, d.day"
 )
+
+
+def frequent_values_by_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that more than 1 % of all arrival records hold, per column: placeholders show up among them.
+
+    Each day's delivery is profiled once; the report reads the stored profiles only.
+    """
+    path = scratch_path(spark, "arrival-profiles")
+    column_profiles(_raw_arrivals(spark, folder), "arrdate", list(ARRIVAL_COLUMNS)).write.parquet(path)
+    return frequent_values(spark.read.parquet(path))

@@ -12,9 +12,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions import utf8_bytes
+from landfall.functions import lenient_int, utf8_bytes
 from landfall.operators import quality
 from landfall.operators.keys import with_row_ids
+from landfall.operators.linkage import likely_pairs
 from landfall.plans.model import MODEL_SQL, Dimensions
 from landfall.sources.scratch import scratch_path
 from landfall.warehouse.contracts import CONTRACTS, DIMENSIONS
@@ -243,3 +244,28 @@ CHECK_FACT_CICID_UNIQUE_SQL = MODEL_SQL + (
     "SELECT count(*)::BIGINT AS repeated, count(*) = 0 AS passed FROM "
     "(SELECT cicid FROM fact GROUP BY cicid HAVING count(*) > 1)"
 )
+
+
+# Fields of an arrival record by what they describe; numbers that only name the record are left out.
+ARRIVAL_GROUPS = [
+    ["airline", "fltno"],
+    ["arrdate", "dtadfile"],
+    ["depdate", "dtaddto"],
+    ["i94bir", "biryear"],
+    ["i94port", "i94addr"],
+    ["i94cit", "i94res", "gender", "visatype", "visapost"],
+]
+
+
+def double_arrivals(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Pairs of raw records that probably describe one arrival under two keys: ``(cicid, other_cicid, score)``.
+
+    The staged copy of the compared fields stays in the checkpoint folder for the
+    returned frame.
+    """
+    path = scratch_path(spark, "compared-arrivals")
+    fields = [field for group in ARRIVAL_GROUPS for field in group]
+    records = raw.select(lenient_int("cicid").alias("cicid"), *fields).where("cicid is not null")
+    records.write.parquet(path)
+    pairs = likely_pairs(spark.read.parquet(path), "cicid", ARRIVAL_GROUPS)
+    return pairs.select(F.col("one").alias("cicid"), F.col("other").alias("other_cicid"), "score")

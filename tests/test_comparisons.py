@@ -4,7 +4,9 @@ import random
 
 from landfall.functions import rounded_reading
 from landfall.operators.latest import with_latest
+from landfall.operators.linkage import likely_pairs
 from landfall.operators.presence import present_by_day
+from landfall.operators.sketches import column_profiles, frequent_values
 from landfall.operators.spelling import nearest_spellings
 from landfall.operators.temperatures import reading_stats
 
@@ -63,3 +65,32 @@ def test_huge_readings_have_statistics(spark):
     readings = texts.select(rounded_reading("x").alias("average_temperature")).selectExpr("'c' as city", "*")
     row = reading_stats(readings, ["city"]).first()
     assert (row.min_temp, row.avg_temp, row.max_temp) == (-1e17, 2500000000000000000.75, 1e19)
+
+
+def test_records_entered_twice_are_linked(spark, tmp_folder):
+    drawn = random.Random(4)
+    groups = [["flight", "airline"], ["arrived", "filed"], ["left"], ["born", "age"], ["port", "state"], ["home", "gender"]]
+    sizes = {"flight": 400, "airline": 5, "arrived": 30, "filed": 30, "left": 60, "born": 70, "age": 70, "port": 40, "state": 30, "home": 50, "gender": 2}
+    records = [[number, *[str(drawn.randrange(size)) for size in sizes.values()]] for number in range(1, 1501)]
+    # Made up for the test: every 20th record again under a negative key, with fields of two groups missing or wrong.
+    fields = list(sizes)
+    for record in records[::20]:
+        copy = [-record[0], *record[1:]]
+        for group in drawn.sample(groups, 2):
+            copy[1 + fields.index(drawn.choice(group))] = drawn.choice([None, "other"])
+        records.append(copy)
+    records += [[number, *["same"] * len(sizes)] for number in range(5000, 5200)]  # nothing tells these apart
+    spark.createDataFrame(records, "id int, " + ", ".join(f"{field} string" for field in fields)).write.parquet(f"{tmp_folder}/records")
+    found = likely_pairs(spark.read.parquet(f"{tmp_folder}/records"), "id", groups).collect()
+    right = {row.one for row in found if row.one == -row.other}
+    assert len(right) >= 0.95 * 75 and len(right) >= 0.95 * len(found) and all(0.5 <= row.score <= 1 for row in found)
+
+
+def test_profiles_of_deliveries_combine_without_their_rows(spark):
+    rows = [(str(number % 7), "99" if number % 3 else None, str(number)) for number in range(9000)] + [("x", "", "1")] * 1000
+    profiles = column_profiles(spark.createDataFrame(rows, "day string, state string, `odd name` string"), "day", ["day", "state", "odd name"])
+    assert profiles.count() == 24
+    found = {(row.column_name, row.value): row for row in frequent_values(profiles, 0.05).collect()}
+    assert {(column, value): row.occurrences for (column, value), row in found.items() if column == "state"} == {("state", "99"): 6000, ("state", None): 3000, ("state", ""): 1000}
+    assert found["day", "x"].distinct_values == 8 and len([1 for column, _ in found if column == "day"]) == 8
+    assert abs(found["odd name", "1"].distinct_values - 9000) < 450 and abs(found["odd name", "1"].occurrences - 1001) <= 10
