@@ -52,10 +52,27 @@ LAYOUT_MARKS = frozenset("nav navbar navigation menu sidebar footer banner searc
 _FLAG = re.compile(r"(?:has|have|with|without|no|hide|show)[-_]")
 
 
+# Parts that may just as well be wrappers around the article, told from real ones by the text that they hold.
+_WRAPPERS = frozenset("div section center td form".split())
+_UNSURE = LAYOUT_MARKS | {"widget"}
+# A page keeps its unsure parts out if what is left has at least this share of its text.
+_ENOUGH = 0.1
+HEADLINES = frozenset("headline title".split())
+
+
 class Block(NamedTuple):
+    """A line of text; ``headline`` tells whether it is marked as the page's own headline."""
+
     path: str
     text: str
     linked: int
+    headline: bool = False
+    # The unsure parts around the block, each with its names.
+    parts: tuple[tuple[int, str], ...] = ()
+
+    @property
+    def unlinked(self) -> int:
+        return max(len(self.text) - 2 * self.linked, 0)
 
 
 def _names(attributes: str) -> list[str]:
@@ -66,20 +83,47 @@ def _names(attributes: str) -> list[str]:
 def blocks(html: str) -> list[Block]:
     """Text blocks outside menus, notices and the like, in page order.
 
-    A block's path is that of its innermost container: tags with their classes,
-    digits generalised.  White space inside a block becomes one space.
+    Names alone may mislead: some layouts put the whole page into a form, or all
+    its text into widgets.  If nearly nothing is left, such parts are left out only
+    if they hold less than half of the text, together with parts of the same names.
+    """
+    found = _blocks(html, False)
+    left = sum(block.unlinked for block in found)
+    if left >= _ENOUGH * len(html):
+        return found
+    every = _blocks(html, True)
+    total = sum(block.unlinked for block in every)
+    if left >= _ENOUGH * total:
+        return found
+    held: dict[tuple[int, str] | str, int] = defaultdict(int)
+    for block in every:
+        for key in {*block.parts, *(names for _, names in block.parts)}:
+            held[key] += block.unlinked
+    return [block for block in every if all(2 * max(held[part], held[part[1]]) > total for part in block.parts)]
+
+
+def _blocks(html: str, unsure: bool) -> list[Block]:
+    """Text blocks with the path of their innermost container: tags with their classes, digits generalised.
+
+    White space inside a block becomes one space.  Unsure parts are kept and noted
+    if ``unsure`` is set.
     """
     found: list[Block] = []
     opened: list[tuple[str, str, int]] = []  # tag, path, whether it is left out: 1 unless in an article, 2 always
+    around: list[tuple[int, tuple[int, str]]] = []  # unsure parts, with their depth among the opened elements
+    headline = False
     pieces: list[str] = []
     linked, in_link, at, path, skipped = 0, False, 0, "", 0
 
     def finish() -> None:
-        nonlocal linked
+        nonlocal linked, headline
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                found.append(Block(path, text, min(linked, len(text))))
+                while around and around[-1][0] >= len(opened):
+                    around.pop()
+                found.append(Block(path, text, min(linked, len(text)), headline, tuple(part for _, part in around)))
+                headline = False
             pieces.clear()
         linked = 0
 
@@ -123,13 +167,16 @@ def blocks(html: str) -> list[Block]:
         in_article = "article" in path or "main" in path
         left_out = tag in OUTSIDE or not MARKS.isdisjoint(words) and tag not in ("html", "body", "main", "article")
         left_out |= not in_article and (tag == "header" or not HEADER_MARKS.isdisjoint(words) and tag not in ("html", "body"))
+        part = unsure and left_out and tag in _WRAPPERS and (MARKS | HEADER_MARKS) & words <= _UNSURE
+        left_out &= not part
         if tag in INLINE and not left_out:
             continue
         if tag not in INLINE:
             finish()
         if tag in VOID or attributes.endswith("/"):
             continue
-        if tag in CONTAINERS or left_out:
+        headline |= not skipped and (tag == "h1" or not HEADLINES.isdisjoint(words))
+        if tag in CONTAINERS or left_out or part:
             step = ".".join([tag, *sorted({_DIGITS.sub("0", name) for name in names})]) if tag not in ("html", "body") else tag
             path = f"{path}/{step}" if tag in CONTAINERS else path
             if tag in ("article", "main") and skipped == 1 and MARKS.isdisjoint(words):
@@ -137,17 +184,23 @@ def blocks(html: str) -> list[Block]:
             if left_out:
                 wrapper = tag in ("div", "section", "center", "td") and (MARKS | HEADER_MARKS) & words <= LAYOUT_MARKS
                 skipped = max(skipped, 1 if wrapper else 2)
+            if part:
+                while around and around[-1][0] >= len(opened):
+                    around.pop()
+                around.append((len(opened), (at, step)))
             opened.append((tag, path, skipped))
 
 
 def container_scores(found: list[Block]) -> dict[str, float]:
     """Score of every container: its text without links, less for text further down.
 
-    Semantic containers count double.  Ties are settled where votes are summed.
+    Semantic containers count double.  If the best one lacks the page's headline, the
+    container around both takes its place, unless that is the whole page.  Ties are
+    settled where votes are summed.
     """
     scores: dict[str, float] = defaultdict(float)
     for block in found:
-        weight = float(max(len(block.text) - 2 * block.linked, 0))
+        weight = float(block.unlinked)
         path = block.path
         while path:
             scores[path] += weight
@@ -156,12 +209,24 @@ def container_scores(found: list[Block]) -> dict[str, float]:
     for path in scores:
         if path.rpartition("/")[2].partition(".")[0] in ("article", "main"):
             scores[path] *= 2
+    headline = next((block.path for block in found if block.headline), None)
+    best = max(scores, key=lambda name: (scores[name], name), default="")
+    if headline and not _within(headline, best):
+        around = best
+        while around and not _within(headline, around):
+            around = around.rpartition("/")[0]
+        if around.rpartition("/")[2] not in ("", "html", "body"):
+            scores[around] = 1.01 * scores[best]
     return scores
 
 
+def _within(path: str, container: str) -> bool:
+    return f"{path}/".startswith(f"{container}/")
+
+
 def text_under(found: list[Block], path: str) -> str:
     """The blocks inside the containers at ``path``, one line each; all blocks for an empty path."""
-    return "\n".join(block.text for block in found if not path or f"{block.path}/".startswith(f"{path}/"))
+    return "\n".join(block.text for block in found if not path or _within(block.path, path))
 
 
 def _voter():

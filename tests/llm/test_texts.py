@@ -63,6 +63,30 @@ def test_page_wrappers_keep_their_article(names):
     assert [block.text for block in articles.blocks(page) if "article" in block.path] == ["Story"]
 
 
+STORY = "<h1>Head</h1><p>{n} first part of a story that is long enough to count</p><p>Second part of it</p>"
+AROUND = '<div class="nav"><a href="/">Home</a></div>{}<div class="comments"><p>I disagree with all of it</p></div><div class="footer">Legal</div>'
+LAYOUTS = {
+    "a form around the page": '<form id="aspnetForm"><input name="q">' + AROUND.format("<article>" + STORY + "</article>") + "</form>",
+    "a form without an article": '<form id="aspnetForm">' + AROUND.format('<div class="text">' + STORY + "</div>") + "</form>",
+    "text in widgets": AROUND.format("".join(
+        f'<div class="elementor-widget"><div class="elementor-widget-container">{part}</div></div>' for part in STORY.replace("><", ">|<").split("|"))),
+    "a wrapper named after its sidebar": '<div class="page sidebar-left">' + AROUND.format(
+        '<div class="sidebar"><p>Most read stories</p></div><div class="text">' + STORY + "</div>") + "</div>",
+    "parts side by side": AROUND.format(
+        '<div class="post"><div class="top"><h1>Head</h1></div><div class="lead"><p>{n} first part of a story that is long enough to count</p></div>'
+        '<div class="text"><p>Second part of it</p></div></div>') + '<div class="x"><p>Unmarked line</p></div>',
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_articles_are_whole_in_any_layout(spark, layout):
+    # Made-up pages of one host.
+    rows = [(n, "https://a.example/", f"<html><body>{LAYOUTS[layout].replace('{n}', str(n))}</body></html>") for n in range(3)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {row.page_id: row.article.text for row in articles.extract_text(frame, articles.host_paths(frame), ["page_id"]).collect()}
+    assert texts == {n: f"Head\n{n} first part of a story that is long enough to count\nSecond part of it" for n in range(3)}
+
+
 def test_licence_phrases_match_a_plain_search_and_notices_survive_edits(spark):
     mit = licences.NOTICES[1][1]
     texts = ["Under the MIT License, under the mit license", "CC-BY-NC cc by", mit.replace("charge", "any charge at all"), "under the mit", *ODD]
