@@ -8,6 +8,7 @@ notice is still recognised when words were changed, added or lost.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -23,22 +24,47 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Opening passages of common notices, with their labels.
+# Notices of common licences, or their opening passages where these tell the licence, with their labels.
 NOTICES = (
     ("mit", "Released under the MIT License."),
     ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
     documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
     rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"""),
+    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met"""),
     ("apache-2", "Licensed under the Apache License, Version 2.0."),
     ("apache-2", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
     compliance with the License. You may obtain a copy of the License at"""),
     ("gpl", "This work is licensed under the GNU General Public License"),
     ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
     Public License as published by the Free Software Foundation"""),
-    ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-    the following conditions are met"""),
+    ("lgpl", "This work is licensed under the GNU Lesser General Public License"),
+    ("lgpl", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+    General Public License as published by the Free Software Foundation"""),
+    ("agpl", "This work is licensed under the GNU Affero General Public License"),
+    ("agpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+    General Public License as published by the Free Software Foundation"""),
+    ("mpl-2", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+    not distributed with this file, You can obtain one at"""),
+    ("epl-2", """This program and the accompanying materials are made available under the terms of the Eclipse Public License
+    2.0 which is available at"""),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("cc0", """To the extent possible under law, the author has waived all copyright and related or neighboring rights to
+    this work"""),
+    ("cc-by", "Licensed under CC BY 4.0."),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0."),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0."),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0."),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
 )
 SHORTEST_RUN = 4
 LARGEST_GAP = 12
@@ -150,8 +176,12 @@ def _scanner(given: Notices):
                     places.append((place - size, phrase))
 
     def spans(runs: dict[int, list]) -> list[dict[str, object]]:
-        """Chains of runs in notice order that cover enough of their notice."""
-        found = []
+        """Chains of runs in notice order that cover enough of their notice; where several overlap, the best one.
+
+        Notices of one family differ by a word or two, so the best is the one with
+        the most words found, and then the one with the fewest missing.
+        """
+        found: list[tuple[int, float, dict[str, object]]] = []
         for notice, parts in runs.items():
             chain: list = []
             for start, length, inside in [*sorted(parts), (1 << 60, 0, 0)]:
@@ -166,9 +196,16 @@ def _scanner(given: Notices):
                         covered.update(range(at, at + size))
                     part = len(covered) / len(numbered[notice])
                     if part >= LEAST_COVERED:
-                        found.append({"label": labels[notice], "first_word": chain[0][0], "words": end - chain[0][0], "covered": part})
+                        span = {"label": labels[notice], "first_word": chain[0][0], "words": end - chain[0][0], "covered": part}
+                        found.append((len(covered), part, span))
                 chain = [(start, length, inside)]
-        return sorted(found, key=lambda span: (span["first_word"], span["label"], -span["covered"]))
+        chosen: list[tuple[int, int, dict[str, object]]] = []  # apart from each other, in text order
+        for _, _, span in sorted(found, key=lambda entry: (-entry[0], -entry[1], entry[2]["first_word"], entry[2]["label"])):
+            start, end = span["first_word"], span["first_word"] + span["words"]
+            at = bisect(chosen, start, key=lambda entry: entry[0])
+            if (not at or chosen[at - 1][1] <= start) and (at == len(chosen) or chosen[at][0] >= end):
+                chosen.insert(at, (start, end, span))
+        return [span for _, _, span in chosen]
 
     def scan(batch: list[bytes | None]) -> dict[str, object]:
         counts, phrases, notices = np.zeros(len(batch), np.int64), [[] for _ in batch], [[] for _ in batch]

@@ -99,6 +99,20 @@ def test_licence_phrases_match_a_plain_search_and_notices_survive_edits(spark):
     assert [span.label for span in rows[2].licences.notices] == ["mit"]
 
 
+def test_every_notice_gets_its_own_label(spark):
+    others = [
+        ("lgpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+         "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+        ("gpl", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+         "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ]
+    given = [*licences.NOTICES, *others]
+    texts = [f"Some words before. {notice} Other words." for _, notice in given] + [" ".join(notice for _, notice in given)]
+    rows = licences.find_licences(docs(spark, texts), ["doc_id"]).orderBy("doc_id").collect()
+    assert [[span.label for span in row.licences.notices] for row in rows[:-1]] == [[label] for label, _ in given]
+    assert [span.label for span in rows[-1].licences.notices] == [label for label, _ in given]
+
+
 @pytest.mark.parametrize("filler", [0, 1_300_000])
 def test_scores_equal_a_plain_backoff_model_that_sums_to_one(spark, filler):
     # Beside a long filler text the other n-grams are rare, but still belong to the model.
