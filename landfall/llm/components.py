@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.staging import staged
+from landfall.llm.staging import remove_earlier, staged, staged_tables
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -34,6 +34,7 @@ def component_labels(links: DataFrame, first: str, second: str) -> DataFrame:
     """
     one, other = F.col(first), F.col(second)
     current = links.where(one != other).select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b"))
+    before = staged_tables()
     current = staged(current.distinct(), "links")
     mark = None
     while True:
@@ -42,3 +43,4 @@ def component_labels(links: DataFrame, first: str, second: str) -> DataFrame:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
         mark = seen
         current = staged(_small_star(_large_star(current)), "links")
+        remove_earlier(current, before)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.sources.scratch import scratch_path
+from landfall.sources.scratch import remove_scratch, scratch_path
 
 BROADCAST_ROWS = 200_000
+# Tables staged by this process and not yet removed, in order.
+_STAGED: list[str] = []
 
 
 def staged(frame: DataFrame, label: str) -> DataFrame:
@@ -19,9 +21,26 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, label)
     frame.write.parquet(path)
+    _STAGED.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def staged_tables() -> int:
+    """How many staged tables there are, to remove later ones by."""
+    return len(_STAGED)
+
+
+def remove_earlier(frame: DataFrame, since: int) -> None:
+    """Delete all tables staged after the first ``since``, except the last one.
+
+    For jobs that store one result after another: call it when the latest is
+    stored and nothing else reads the tables that led to it.
+    """
+    for path in _STAGED[since:-1]:
+        remove_scratch(frame.sparkSession, path)
+    del _STAGED[since:-1]
+
+
 def sized(frame: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a staged frame of narrow rows for broadcast if it has at most ``limit`` rows."""
     return F.broadcast(frame) if frame.count() <= limit else frame
