@@ -3,6 +3,8 @@
 import pytest
 
 from landfall.__main__ import main
+from landfall.operators.quality import QualityCheckError
+from landfall.warehouse import Warehouse
 from tests.fixtures import write_inputs
 
 
@@ -14,7 +16,7 @@ def test_command_line(spark, tmp_folder, capsys):
     assert "immigration" in capsys.readouterr().out
     assert main(["refresh", folder, f"{tmp_folder}/wh"]) == 0
     assert "primary_key" in capsys.readouterr().out
-    assert spark.read.parquet(f"{tmp_folder}/wh/fact").count() == 4
+    assert Warehouse(spark, f"{tmp_folder}/wh").read("fact").count() == 4
 
 
 def test_command_line_reads_csv_layout(spark, tmp_folder):
@@ -25,7 +27,7 @@ def test_command_line_reads_csv_layout(spark, tmp_folder):
     temperatures_df(spark).write.option("header", True).option("escape", '"').csv(f"{raw}/city_temperatures.csv")
     ports_df(spark).write.text(f"{raw}/port_lines.txt")
     assert main(["refresh", raw, f"{tmp_folder}/wh", "--raw-format", "csv"]) == 0
-    assert spark.read.parquet(f"{tmp_folder}/wh/fact").count() == 4
+    assert Warehouse(spark, f"{tmp_folder}/wh").read("fact").count() == 4
 
 
 def test_command_line_loads_merges_and_checks_a_warehouse(spark, tmp_folder, capsys):
@@ -33,13 +35,16 @@ def test_command_line_loads_merges_and_checks_a_warehouse(spark, tmp_folder, cap
     assert main(["clean", raw, f"{tmp_folder}/cleaned"]) == 0
     assert main(["load", f"{tmp_folder}/cleaned", wh]) == 0
     assert main(["merge", f"{raw}/arrivals.parquet", wh]) == 0
-    assert spark.read.parquet(f"{wh}/fact").count() == 4
+    tables = Warehouse(spark, wh)
+    assert tables.read("fact").count() == 4
+    with pytest.raises(QualityCheckError, match="not_loaded"):
+        main(["append", f"{raw}/arrivals.parquet", wh])
     assert main(["check", wh]) == 0
-    spark.read.parquet(f"{wh}/fact").limit(1).write.mode("append").parquet(f"{wh}/fact")
+    tables.append("fact", tables.read("fact").limit(1))
     assert main(["check", wh]) == 1
     assert "primary_key" in capsys.readouterr().out
     assert main(["refresh", raw, wh, "--quarantine", f"{tmp_folder}/aside"]) == 0
-    assert spark.read.parquet(f"{wh}/fact").count() == 4 and spark.read.parquet(f"{tmp_folder}/aside").count() == 0
+    assert tables.read("fact").count() == 4 and spark.read.parquet(f"{tmp_folder}/aside").count() == 0
 
 
 def test_command_line_knows_only_reports(spark, tmp_folder):
