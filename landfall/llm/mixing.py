@@ -6,9 +6,14 @@ blocks by its weight and is due when it has earned k + 1.  In each turn the
 released block with the earliest deadline goes next, which keeps every source
 within one block of its share at any point of the mixture.
 
-Weights are taken as given, so the order never repeats and is worked out in
-sequence, over blocks and not over documents.  When a source has no blocks left,
-the others share its turns by their weights.  Everything is DataFrame and SQL work.
+Weights are taken as given, so the order never repeats.  It is still worked out
+in many places at once: each span of turns starts a little early, from the counts
+that shares and deadlines suggest there.  Schedules by earliest deadline soon agree
+wherever they start, and a span that doesn't begin as the one before it ended is
+scheduled again from there.  So the order is that of one schedule from turn 0 on.
+
+When a source has no blocks left, the others share its turns by their weights.
+Everything is DataFrame and SQL work.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.staging import sized, staged
+from landfall.llm.staging import remove_earlier, sized, staged, staged_tables
 from landfall.llm.texts import free_name
 
 BLOCK_ROWS = 64
@@ -27,32 +32,37 @@ ROUND_BLOCKS = 256
 # still lead, but small ones are heard more often than their size alone allows.
 SIZE_POWER = 0.5
 
-# All turns: a fold that keeps how many blocks of each source are placed, and, over
-# the sources with blocks left, the sum of their placed blocks and of their weights.
-# A source has earned its weight's part of that sum.  Turns are gathered in chunks,
-# as every addition copies what it adds to.
-_TURNS = """
+# Turns scheduled in one go, and turns by which a span starts early.
+SPAN_TURNS = 1024
+LEAD_TURNS = 256
+
+# One clock drives all sources: a source earns its weight in blocks for each unit.
+# A phase lasts until the next source runs out; ``turn`` is where it starts.
+_PHASES = """
+filter(
+  transform(array_distinct(concat(array(0D), transform(members, m -> m.blocks / m.weight))), clock -> named_struct(
+    'clock', clock,
+    'turn', aggregate(members, 0D, (sum, m) -> sum + least(m.weight * clock, m.blocks)),
+    'weight', aggregate(members, 0D, (sum, m) -> sum + if(m.blocks / m.weight > clock, m.weight, 0D)))),
+  phase -> phase.weight > 0)
+"""
+
+# The clock after so many turns; it runs faster from phase to phase.
+_CLOCK = "array_max(transform(phases, p -> p.clock + ({turn} - p.turn) / p.weight))"
+
+# The turns from ``first`` up to ``until``: a fold over the clock at the end of each,
+# which keeps how many blocks of each source are placed.
+_TURNS = f"""
 aggregate(
-  sequence(0L, (total - 1) div 512),
-  named_struct('placed', transform(members, m -> 0L), 'sum', 0L, 'weight', weight,
-    'turns', cast(array() as array<array<struct<member: int, block: bigint>>>)),
-  (state, chunk) -> transform(array(aggregate(
-    sequence(chunk * 512, least(total, chunk * 512 + 512) - 1),
-    named_struct('placed', state.placed, 'sum', state.sum, 'weight', state.weight,
-      'turns', cast(array() as array<struct<member: int, block: bigint>>)),
-    (now, turn) -> transform(array(array_min(transform(members, (m, i) -> named_struct(
-        'wait', if(now.placed[i] >= m.blocks, 2, if(now.placed[i] * now.weight <= now.sum * m.weight * (1 + 1e-12D), 0, 1)),
-        'due', (now.placed[i] + 1) / m.weight,
-        'member', i,
-        'block', now.placed[i],
-        'ends', now.placed[i] + 1 = m.blocks,
-        'weight', m.weight)))), next -> named_struct(
-      'placed', transform(now.placed, (n, i) -> if(i = next.member, n + 1, n)),
-      'sum', if(next.ends, now.sum - next.block, now.sum + 1),
-      'weight', if(next.ends, now.weight - next.weight, now.weight),
-      'turns', concat(now.turns, array(named_struct('member', next.member, 'block', next.block)))))[0])),
-    done -> named_struct('placed', done.placed, 'sum', done.sum, 'weight', done.weight, 'turns', concat(state.turns, array(done.turns))))[0],
-  state -> flatten(state.turns))
+  transform(filter(sequence(first, until), turn -> turn > first), turn -> {_CLOCK.format(turn="turn")}),
+  named_struct('placed', placed, 'turns', cast(array() as array<struct<member: int, block: bigint>>)),
+  (now, clock) -> transform(array(array_min(transform(members, (m, i) -> named_struct(
+      'wait', if(now.placed[i] >= m.blocks, 2, if(now.placed[i] < m.weight * clock * (1 - 1e-12D), 0, 1)),
+      'due', (now.placed[i] + 1) / m.weight,
+      'member', i,
+      'block', now.placed[i])))), next -> named_struct(
+    'placed', transform(now.placed, (n, i) -> if(i = next.member, n + 1, n)),
+    'turns', concat(now.turns, array(named_struct('member', next.member, 'block', next.block)))))[0])
 """
 
 
@@ -74,12 +84,48 @@ def source_weights(documents: DataFrame, source: str, targets: dict[str, float]
     return counted.join(F.broadcast(total)).select("source", F.ceil(F.col("rows") / block_rows).alias("blocks"), weight.alias("weight"))
 
 
-def block_turns(sources: DataFrame) -> DataFrame:
+def _suggested(spans: DataFrame) -> DataFrame:
+    """Add the blocks ``placed`` before turn ``first``, as a schedule may have them.
+
+    These are all blocks earned in full and, of those earned in part, the ones due
+    first.  No later deadline is missed from there.
+    """
+    earned = spans.withColumn("clock", F.expr(_CLOCK.format(turn="first")))
+    earned = earned.withColumn("earned", F.expr("transform(members, m -> least(m.weight * clock, m.blocks))"))
+    earned = earned.withColumn("full", F.expr("transform(earned, e -> floor(e + 1e-9D))"))
+    part = "filter(transform(members, (m, i) -> named_struct('due', (full[i] + 1) / m.weight, 'member', i)), x -> earned[x.member] - full[x.member] > 1e-9D)"
+    left = "cast(greatest(first - aggregate(full, 0L, (sum, n) -> sum + n), 0) as int)"
+    earned = earned.withColumn("soon", F.expr(f"slice(array_sort({part}), 1, {left}).member"))
+    return earned.withColumn("placed", F.expr("transform(full, (n, i) -> n + if(array_contains(soon, i), 1L, 0L))"))
+
+
+def _scheduled(spans: DataFrame, turns: int) -> DataFrame:
+    """The turns of each span, from the blocks ``placed`` before it: ``span``, ``begin``, ``end`` and ``turns``."""
+    limits = spans.withColumn("first", F.col("span") * turns).withColumn("until", F.expr(f"least(total, first + {turns})"))
+    done = limits.withColumn("done", F.expr(_TURNS))
+    return done.select("span", F.col("placed").alias("begin"), F.col("done.placed").alias("end"), F.col("done.turns").alias("turns"))
+
+
+def block_turns(sources: DataFrame, turns: int = SPAN_TURNS, lead: int = LEAD_TURNS) -> DataFrame:
     """The ``turn`` of every ``block`` of every source; ``member`` is the source's place in the order of names."""
     members = F.sort_array(F.collect_list(F.struct("source", "weight", "blocks")))
-    every = sources.agg(members.alias("members"), F.sum("weight").alias("weight"), F.sum("blocks").alias("total")).where("total > 0")
-    turns = every.select(F.posexplode(F.expr(_TURNS)).alias("turn", "next"))
-    return turns.select("next.member", "next.block", F.col("turn").cast("long").alias("turn"))
+    every = sources.agg(members.alias("members"), F.coalesce(F.sum("blocks"), F.lit(0)).alias("total"))
+    every = staged(every.withColumn("phases", F.expr(_PHASES)), "mixture")
+    count = -(-every.first().total // turns)
+    spans = sources.sparkSession.range(count).withColumnRenamed("id", "span").join(F.broadcast(every))
+    early = spans.withColumn("until", F.col("span") * turns).withColumn("first", F.greatest(F.col("until") - lead, F.lit(0)))
+    before = staged_tables()
+    done = staged(_scheduled(_suggested(early).withColumn("placed", F.expr(f"{_TURNS}.placed")), turns), "turns")
+    while True:
+        ends = done.select((F.col("span") + 1).alias("span"), F.col("end").alias("placed"))
+        late = staged(done.join(ends, "span").where("begin != placed").select("span", "placed"), "late-spans")
+        if late.isEmpty():
+            break
+        again = _scheduled(late.join(F.broadcast(every)), turns)
+        done = staged(done.join(late, "span", "left_anti").unionByName(again), "turns")
+        remove_earlier(done, before)
+    placed = done.select("span", F.posexplode("turns").alias("at", "next"))
+    return placed.select("next.member", "next.block", (F.col("span") * turns + F.col("at")).alias("turn"))
 
 
 def _block(key: Column, blocks: Column) -> Column:

@@ -110,6 +110,30 @@ def test_sources_keep_to_targets_that_are_no_whole_blocks(spark):
     assert all(abs(block - turn * targets[source]) < 1 for source, block, turn in places if turn < 7000)
 
 
+def test_spans_make_one_schedule_wherever_they_start(spark):
+    rng = np.random.default_rng(5)
+    weights, blocks = rng.pareto(0.8, 12) + 0.01, rng.integers(1, 90, 12)
+    sources = spark.createDataFrame([(f"s{n:02}", float(w), int(b)) for n, (w, b) in enumerate(zip(weights, blocks))], "source string, weight double, blocks long")
+    total = int(blocks.sum())
+    whole = {(r.turn, r.member, r.block) for r in mixing.block_turns(sources, turns=total).collect()}
+    assert {turn for turn, _, _ in whole} == set(range(total))
+    assert {(member, block) for _, member, block in whole} == {(n, block) for n in range(12) for block in range(blocks[n])}
+    for lead in (0, 20):
+        assert {(r.turn, r.member, r.block) for r in mixing.block_turns(sources, turns=50, lead=lead).collect()} == whole
+    # What every source has earned after each turn, also once others ran out.
+    clock, placed = 0.0, np.zeros(12)
+    for turn, member, _ in sorted(whole):
+        left = 1.0
+        while left > 1e-9:
+            going = weights * clock < blocks - 1e-9
+            if not going.any():
+                break
+            step = min(left / weights[going].sum(), (blocks[going] / weights[going] - clock).min())
+            clock, left = clock + step, left - step * weights[going].sum()
+        placed[member] += 1
+        assert (abs(placed - np.minimum(weights * clock, blocks)) < 1 + 1e-6).all()
+
+
 def test_packed_sequences_follow_the_mixture(spark):
     rows = [(n, " ".join(WORDS[: n * 37 % 300]), "a" if n % 9 else "b") for n in range(30_000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(8)
