@@ -23,11 +23,19 @@ from landfall.llm.staging import staged
 from landfall.llm.texts import mixed
 
 THRESHOLD = 0.9
-# At a cosine of 0.9, a pair shares a bucket of one table with probability 0.68,
-# so eight tables miss about 1 pair in 10,000; closer pairs are missed less.
-TABLES = 8
-AXES = 2
-PROBES = 4
+# A bucket is named by the axes of several rotations; more of them make more buckets,
+# so that a bucket holds about this many vectors however many there are.
+BUCKET_ROWS = 64
+# Tables by number of axes.  At a cosine of 0.9, a pair shares a bucket of one table with
+# probability 0.68 for two axes and 0.82 times that for each further one, so these
+# miss about 1 pair in 10,000; closer pairs are missed less.
+TABLES = {2: 8, 3: 12, 4: 15, 5: 20}
+
+
+def bucket_axes(count: int, size: float) -> int:
+    """How many axes name a bucket, for ``count`` vectors of ``size`` components."""
+    width = 1 << max(int(size) - 1, 1).bit_length()
+    return next((axes for axes in TABLES if count <= BUCKET_ROWS * width**axes), max(TABLES))
 
 
 def _hadamard(values: np.ndarray) -> np.ndarray:
@@ -40,18 +48,19 @@ def _hadamard(values: np.ndarray) -> np.ndarray:
     return values / np.sqrt(width)
 
 
-def bucket_keys(vectors: np.ndarray) -> np.ndarray:
-    """The ``TABLES * PROBES`` bucket keys of every row, best bucket of each table first."""
+def bucket_keys(vectors: np.ndarray, axes: int) -> np.ndarray:
+    """The bucket keys of every row, ``2 ** axes`` for each table with the best first."""
+    tables, probes = TABLES[axes], 1 << axes
     count, size = vectors.shape
     width = 1 << max(size - 1, 1).bit_length()
     padded = np.zeros((count, width))
     padded[:, :size] = vectors
-    signs = np.random.default_rng(size).choice((-1.0, 1.0), (TABLES, AXES, 3, width))
-    choices = np.array(list(product((0, 1), repeat=AXES)))
-    keys = np.empty((count, TABLES, PROBES), np.uint64)
+    signs = np.random.default_rng(size).choice((-1.0, 1.0), (tables, axes, 3, width))
+    choices = np.array(list(product((0, 1), repeat=axes)))
+    keys = np.empty((count, tables, probes), np.uint64)
     rows = np.arange(count)[:, None]
-    for table in range(TABLES):
-        axes, losses = [], []
+    for table in range(tables):
+        nearest, losses = [], []
         for flips in signs[table]:
             turned = padded
             for flip in flips:
@@ -60,12 +69,12 @@ def bucket_keys(vectors: np.ndarray) -> np.ndarray:
             best = np.argpartition(-strength, 1, axis=1)[:, :2]
             order = np.argsort(-strength[rows, best], axis=1, kind="stable")
             best = best[rows, order]
-            axes.append(2 * best + (turned[rows, best] > 0))
+            nearest.append(2 * best + (turned[rows, best] > 0))
             losses.append(strength[rows, best[:, :1]][:, 0] - strength[rows, best[:, 1:]][:, 0])
         loss = np.stack(losses, 1) @ choices.T
-        chosen = np.argsort(loss, axis=1, kind="stable")[:, :PROBES]
-        key = np.full((count, PROBES), size * TABLES + table, np.uint64)
-        for axis, found in enumerate(axes):
+        chosen = np.argsort(loss, axis=1, kind="stable")
+        key = np.full((count, probes), size * tables + table, np.uint64)
+        for axis, found in enumerate(nearest):
             picked = np.take_along_axis(found, choices[chosen, axis], 1)
             key = key * np.uint64(2 * width) + picked.astype(np.uint64)
         keys[:, table] = mixed(key)
@@ -95,26 +104,29 @@ def _by_size(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, n
         yield rows, values[bounds[rows][:, None] + np.arange(size)]
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = np.zeros((batch.num_rows, TABLES * PROBES), np.int64)
-        for rows, vectors in _by_size(batch["vector"]):
-            keys[rows] = bucket_keys(units(vectors))
-        lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.reshape(-1))
-        yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "keys"])
+def _hasher(axes: int):
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.zeros((batch.num_rows, TABLES[axes] << axes), np.int64)
+            for rows, vectors in _by_size(batch["vector"]):
+                keys[rows] = bucket_keys(units(vectors), axes)
+            lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.reshape(-1))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "keys"])
+
+    return hashed
 
 
-def _met_before(keys: np.ndarray, key: int, pairs: np.ndarray) -> np.ndarray:
+def _met_before(keys: np.ndarray, probes: int, key: int, pairs: np.ndarray) -> np.ndarray:
     """Which of the ``pairs`` (a square of flags) share a bucket that comes before ``key``.
 
     Buckets are ordered by table, then by key.
     """
     before = np.zeros(pairs.shape, bool)
-    for table in range(0, keys.shape[1], PROBES):
-        own = keys[:, table : table + PROBES]
+    for table in range(0, keys.shape[1], probes):
+        own = keys[:, table : table + probes]
         last = (own == key).any()
-        for column in range(PROBES):
-            for row in range(PROBES):
+        for column in range(probes):
+            for row in range(probes):
                 same = own[:, None, row] == own[None, :, column]
                 if last:
                     same &= (own[:, row] < key)[:, None]
@@ -124,7 +136,7 @@ def _met_before(keys: np.ndarray, key: int, pairs: np.ndarray) -> np.ndarray:
     return before
 
 
-def _links(key: int, vectors: np.ndarray, side: np.ndarray, cross: bool, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _links(key: int, vectors: np.ndarray, side: np.ndarray, cross: bool, threshold: float, axes: int) -> tuple[np.ndarray, np.ndarray]:
     """Flags for the linked pairs of one bucket block (or of two, if ``cross``), and for those that count here.
 
     A pair may meet in several buckets; it counts in the first that it shares.
@@ -135,10 +147,10 @@ def _links(key: int, vectors: np.ndarray, side: np.ndarray, cross: bool, thresho
         near &= side[:, None] != side[None, :]
     if not near.any():
         return near, near
-    return near, near & ~_met_before(bucket_keys(vectors), key, near)
+    return near, near & ~_met_before(bucket_keys(vectors, axes), 1 << axes, key, near)
 
 
-def _matcher(threshold: float):
+def _matcher(threshold: float, axes: int):
     def match(group: pa.Table) -> pa.Table:
         """For every vector with links in this group: how many count here, and its local root."""
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -148,7 +160,7 @@ def _matcher(threshold: float):
         turns = np.flatnonzero((np.diff(key, prepend=key[0] - 1) != 0) | (np.diff(one, prepend=-1) != 0) | (np.diff(other, prepend=-1) != 0))
         for begin, end in zip(turns.tolist(), [*turns[1:].tolist(), len(key)]):
             vectors = values[bounds[begin] : bounds[end]].reshape(end - begin, -1)
-            near, counted = _links(key[begin], units(vectors), side[begin:end], one[begin] != other[begin], threshold)
+            near, counted = _links(key[begin], units(vectors), side[begin:end], one[begin] != other[begin], threshold, axes)
             touched = np.flatnonzero(near.any(1))
             if not len(touched):
                 continue
@@ -185,9 +197,11 @@ def link_vectors(vectors: DataFrame, key: str, vector: str, threshold: float = T
     classes = staged(good.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
     schema = "vector array<{}>, id {}, copies long, keys array<long>".format(
         classes.schema["vector"].dataType.elementType.simpleString(), classes.schema["id"].dataType.simpleString())
-    hashed = staged(classes.mapInArrow(_hashed, schema), "vector-keys")
+    count, size = classes.agg(F.count("*"), F.coalesce(F.avg(F.size("vector")), F.lit(0.0))).first()
+    axes = bucket_axes(count, size)
+    hashed = staged(classes.mapInArrow(_hasher(axes), schema), "vector-keys")
     met = in_blocks(hashed.select(F.explode("keys").alias("key"), "id", "copies", "vector"))
-    found = staged(met.groupBy("group").applyInArrow(_matcher(threshold), "id long, links long, root long"), "vector-links")
+    found = staged(met.groupBy("group").applyInArrow(_matcher(threshold, axes), "id long, links long, root long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = component_labels(found, "id", "root")
     known = classes.join(counts, "id", "left").join(roots, F.col("id") == F.col("node"), "left")

@@ -110,6 +110,21 @@ def test_sources_keep_to_targets_that_are_no_whole_blocks(spark):
     assert all(abs(block - turn * targets[source]) < 1 for source, block, turn in places if turn < 7000)
 
 
+@pytest.mark.parametrize("axes", list(neighbours.TABLES))
+def test_close_vectors_share_a_bucket_for_any_number_of_axes(axes):
+    rng = np.random.default_rng(axes)
+    one = neighbours.units(rng.normal(size=(3000, 64)))
+    aside = rng.normal(size=one.shape)
+    aside = neighbours.units(aside - (aside * one).sum(1, keepdims=True) * one)
+    keys, others = (neighbours.bucket_keys(vectors, axes) for vectors in (one, 0.9 * one + np.sqrt(0.19) * aside))
+    found = [len(np.intersect1d(a, b)) > 0 for a, b in zip(keys, others)]
+    assert np.mean(found) > 0.995
+
+
+def test_buckets_grow_in_number_with_the_vectors():
+    assert [neighbours.bucket_axes(count, 64) for count in (0, 250_000, 300_000, 100_000_000, 10**15)] == [2, 2, 3, 4, 5]
+
+
 def test_spans_make_one_schedule_wherever_they_start(spark):
     rng = np.random.default_rng(5)
     weights, blocks = rng.pareto(0.8, 12) + 0.01, rng.integers(1, 90, 12)
