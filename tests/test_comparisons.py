@@ -4,7 +4,7 @@ import random
 
 from landfall.functions import rounded_reading
 from landfall.operators.latest import with_latest
-from landfall.operators.linkage import likely_pairs
+from landfall.operators.linkage import compared_pairs, likely_pairs
 from landfall.operators.presence import present_by_day
 from landfall.operators.sketches import column_profiles, frequent_values
 from landfall.operators.spelling import nearest_spellings
@@ -86,6 +86,14 @@ def test_records_entered_twice_are_linked(spark, tmp_folder):
     assert len(right) >= 0.95 * 75 and len(right) >= 0.95 * len(found) and all(0.5 <= row.score <= 1 for row in found)
 
 
+def test_compared_records_are_not_broadcast_by_their_stored_size(spark, tmp_folder):
+    spark.range(100).selectExpr("id", "'a' as one", "cast(id % 9 as string) as two", "'c' as three").write.parquet(f"{tmp_folder}/alike")
+    pairs = compared_pairs(spark.read.parquet(f"{tmp_folder}/alike"), "id", [["one"], ["two"], ["three"]])
+    assert pairs.count() == sum(count * (count - 1) // 2 for count in [12] + [11] * 8)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_profiles_of_deliveries_combine_without_their_rows(spark):
     rows = [(str(number % 7), "99" if number % 3 else None, str(number)) for number in range(9000)] + [("x", "", "1")] * 1000
     profiles = column_profiles(spark.createDataFrame(rows, "day string, state string, `odd name` string"), "day", ["day", "state", "odd name"])
