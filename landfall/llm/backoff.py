@@ -19,11 +19,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.staging import staged
-from landfall.llm.texts import SPACED, annotated, paired, remainder, slices, word_groups
+from landfall.llm.staging import remove_staged, staged_parts
+from landfall.llm.texts import SPACED, annotated, paired, remainder, slices, unpaired, word_groups
 
 ORDER = 3
 # An n-gram belongs to the model from this count on.
@@ -31,6 +31,11 @@ LEAST_COUNT = 2
 # Most words kept in every task, and the number of n-grams of one order at most.
 KEPT_WORDS = 1 << 19
 KEPT_GRAMS = 1 << 17
+# N-grams are counted and looked up in shares of all hashes, one after another, which bounds what is on disk at once.
+SHARE_BITS = 2
+SHARES = 1 << SHARE_BITS
+# About how many n-grams meet in one bucket.
+BUCKET_GRAMS = 1 << 20
 DISCOUNT = 0.75
 END = np.uint64(0)
 
@@ -89,53 +94,101 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def gram_counts(texts: DataFrame, order: int = ORDER, least: int = LEAST_COUNT) -> DataFrame:
-    """All n-grams from two words on that occur at least ``least`` times.
+def _share(key: str) -> Column:
+    """The share of all hashes that a hash belongs to."""
+    return F.shiftrightunsigned(key, 64 - SHARE_BITS)
+
+
+def _bucket_bits(tokens: int, order: int) -> int:
+    """How many leading bits of a hash number its bucket, for buckets of bounded size."""
+    return min(SHARE_BITS + (order * tokens // (BUCKET_GRAMS << SHARE_BITS)).bit_length(), 31)
+
+
+def _bucketed(share: int, bits: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
+    """The entries of one share, packed by bucket: (bucket, bytes of the keys and of each column)."""
+    inside = np.flatnonzero(keys >> np.uint64(64 - SHARE_BITS) == share)
+    buckets = (keys[inside] >> np.uint64(64 - bits)).astype(np.int64) - (share << (bits - SHARE_BITS))
+    inside = inside[np.argsort(buckets.astype(np.uint16) if bits - SHARE_BITS <= 16 else buckets, kind="stable")]
+    ends = np.cumsum(np.bincount(buckets, minlength=1))
+    for bucket in np.unique(buckets).tolist():
+        part = inside[ends[bucket - 1] if bucket else 0 : ends[bucket]]
+        yield (share << (bits - SHARE_BITS)) + bucket, [column[part].tobytes() for column in (keys, *columns)]
+
+
+def _unpacked(table: pa.Table, name: str, kind: type = np.uint64) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+
+def gram_counts(texts: DataFrame, share: int, tokens: int, order: int = ORDER, least: int = LEAST_COUNT) -> DataFrame:
+    """The n-grams of one share, from two words on, that occur at least ``least`` times.
 
     ``key`` is the n-gram's hash, ``first`` and ``last`` are those of the n-gram
-    without its last and without its first word.
+    without its last and without its first word.  Each group of texts sends its
+    distinct n-grams packed by bucket, not as rows.
     """
+    bits = _bucket_bits(tokens, order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, batch in slices(batches, 0):
             for _, _, words, bounds in _tokens(batch):
-                for size, _, first, last, keys in _grams(words, bounds, order):
-                    _, at, counts = np.unique(keys, return_index=True, return_counts=True)
-                    columns = [np.full(len(at), size, np.int32), first[at].view(np.int64), last[at].view(np.int64), counts]
-                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["size", "first", "last", "n"])
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, last = (batch[part].to_numpy().view(np.uint64) for part in ("first", "last"))
-            yield batch.append_column("key", pa.array(paired(first, last).view(np.int64)))
-
-    counted = texts.mapInArrow(count, "size int, first long, last long, n long")
-    counted = counted.groupBy("size", "first", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return counted.mapInArrow(name, "size int, first long, last long, n long, key long")
+                for size, _, first, _, keys in _grams(words, bounds, order):
+                    inside = np.flatnonzero(keys >> np.uint64(64 - SHARE_BITS) == share)
+                    keys, at, counts = np.unique(keys[inside], return_index=True, return_counts=True)
+                    for bucket, packed in _bucketed(share, bits, keys, first[inside[at]], counts):
+                        yield pa.RecordBatch.from_pylist([dict(zip(("size", "bucket", "keys", "first", "n"), (size, bucket, *packed)))], sent)
+
+    def merge(table: pa.Table) -> pa.Table:
+        keys, first, counts = _unpacked(table, "keys"), _unpacked(table, "first"), _unpacked(table, "n", np.int64)
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        counts = np.add.reduceat(counts[order], starts)
+        kept = counts >= least
+        keys, first = keys[starts[kept]], first[order[starts[kept]]]
+        columns = [np.full(len(keys), table["size"][0].as_py(), np.int32), *(part.view(np.int64) for part in (keys, first, unpaired(keys, first))), counts[kept]]
+        return pa.table([pa.array(column) for column in columns], names=["size", "key", "first", "last", "n"])
+
+    sent = pa.schema([("size", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary()), ("first", pa.binary()), ("n", pa.binary())])
+    packed = texts.mapInArrow(count, "size int, bucket int, keys binary, first binary, n binary")
+    return packed.groupBy("size", "bucket").applyInArrow(merge, "size int, key long, first long, last long, n long")
 
 
 def model_levels(words: DataFrame, grams: DataFrame, total: int, order: int = ORDER, discount: float = DISCOUNT) -> list[DataFrame]:
     """Stored tables of the words and of the n-grams of each order, with interpolated absolute discounting.
 
     ``chance`` is the probability of the last word after the others, ``left`` what
-    the n-gram as a history leaves to shorter ones, and ``gain`` the factor by which
-    ``chance`` exceeds the probability without this n-gram.  The probabilities of
-    all words after any history sum to one.
+    the n-gram as a history leaves to shorter ones, and ``change`` the log10 of
+    ``left`` and of the factor by which ``chance`` exceeds the probability without
+    this n-gram.  The probabilities of all words after any history sum to one.
     """
-    none = F.lit(0).cast("long")
-    level = words.select("key", none.alias("first"), none.alias("last"), "n", ((F.col("n") + 1) / F.lit(float(total))).alias("chance"), F.lit(1.0).alias("gain"))
-    levels = []
-    for size in range(2, order + 2):
-        longer = grams.where(F.col("size") == size)
-        used = longer.groupBy(F.col("first").alias("key")).agg(F.sum(F.col("n") - discount).alias("used"))
-        left = F.greatest(1 - F.coalesce("used", F.lit(0.0)) / F.col("n"), F.lit(1e-12))
-        level = staged(level.join(used, "key", "left").withColumn("left", left).drop("used"), f"model-{size - 1}")
-        levels.append(level)
-        histories = level.select(F.col("key").alias("first"), F.col("n").alias("seen"), "left")
-        endings = level.select(F.col("key").alias("last"), F.col("chance").alias("shorter"))
+    spark = words.sparkSession
+
+    def longer(share: int) -> DataFrame:
+        # An n-gram and its history are in the same share by the history's hash.
+        histories = levels[-1].where(_share("key") == share).select(F.col("key").alias("first"), F.col("n").alias("seen"), "left")
+        endings = levels[-1].select(F.col("key").alias("last"), F.col("chance").alias("shorter"))
+        own = grams.where((F.col("size") == size) & (_share("first") == share)).drop("size")
         lower = F.col("left") * F.col("shorter")
         chance = (F.col("n") - discount) / F.col("seen") + lower
-        level = longer.join(histories, "first").join(endings, "last").select("key", "first", "last", "n", chance.alias("chance"), (chance / lower).alias("gain"))
+        return own.join(histories, "first").join(endings, "last").select("key", "n", chance.alias("chance"), (chance / lower).alias("gain"))
+
+    def with_left(level: DataFrame) -> DataFrame:
+        left = F.lit(1.0)
+        if size < order:
+            level = level.join(used, "key", "left")
+            left = F.greatest(1 - F.coalesce("used", F.lit(0.0)) / F.col("n"), F.lit(1e-12))
+        return level.select("key", "n", "chance", left.alias("left"), (F.log10("gain") + F.log10(left)).alias("change"))
+
+    levels: list[DataFrame] = []
+    for size in range(1, order + 1):
+        if size < order:
+            continued = grams.where(F.col("size") == size + 1).groupBy(F.col("first").alias("key"))
+            used, path = staged_parts(spark, [continued.agg(F.sum(F.col("n") - discount).alias("used"))], "continued")
+        single = words.select("key", "n", ((F.col("n") + 1) / F.lit(float(total))).alias("chance"), F.lit(1.0).alias("gain"))
+        parts = map(longer, range(SHARES)) if levels else [single]
+        levels.append(staged_parts(spark, map(with_left, parts), f"model-{size}")[0])
+        if size < order:
+            remove_staged(spark, path)
     return levels
 
 
@@ -151,15 +204,19 @@ def frequent_count(counts: DataFrame, limit: int = KEPT_WORDS) -> float:
     return 2.0**least
 
 
-def frequent_grams(level: DataFrame, least: float, lower: Grams | None = None) -> Grams:
-    """The n-grams of a level that occur at least ``least`` times; their parts must be in ``lower``."""
-    kept = level.where(F.col("n") >= least).select("key", "first", "last", "chance", "left").toArrow()
-    keys, first, last = (kept[name].to_numpy().view(np.uint64) for name in ("key", "first", "last"))
+def frequent_grams(level: DataFrame, least: float, grams: DataFrame | None = None, lower: Grams | None = None) -> Grams:
+    """The n-grams of a level that occur at least ``least`` times; ``grams`` has their parts, which must be in ``lower``."""
+    kept = level.where(F.col("n") >= least).select("key", "chance", "left")
+    if grams is not None:
+        kept = kept.join(grams.where(F.col("n") >= least).select("key", "first", "last"), "key")
+    kept = kept.toArrow()
+    keys = kept["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     chance, left = (np.log10(kept[name].to_numpy()[order]) for name in ("chance", "left"))
     if lower is None:
         none = np.zeros(len(keys), np.int64)
         return Grams(keys[order], none, none, np.arange(len(keys)), chance, left)
+    first, last = (kept[name].to_numpy().view(np.uint64) for name in ("first", "last"))
     ending = _located(last[order], lower.keys)
     return Grams(keys[order], _located(first[order], lower.keys), ending, lower.word[ending], chance, left)
 
@@ -221,27 +278,58 @@ def _reader(orders: list[Grams]):
 
     def score(texts: list[bytes | None]) -> dict[str, object]:
         sizes, known = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-        plain, scores, rare = np.zeros(len(texts)), np.zeros(len(texts)), []
+        plain, scores = np.zeros(len(texts)), np.zeros(len(texts))
         for first, last, words, bounds in _tokens(texts):
             at = _located(words, orders[0].keys)
             sizes[first:last] = np.diff(bounds)
             known[first:last] = np.add.reduceat(at >= 0, bounds[:-1], dtype=np.int64)
             plain[first:last] = np.add.reduceat(np.where(at >= 0, base[at] if len(base) else 0.0, 0.0), bounds[:-1])
-            missing = [(np.flatnonzero(at < 0), words[at < 0])]
-            for size, places, _, _, keys in _grams(words, bounds, len(orders)):
-                lacks = _located(keys, orders[size - 1].keys) < 0
-                missing.append((places[lacks], keys[lacks]))
-            places, keys = (np.concatenate(parts) for parts in zip(*missing))
-            order = np.argsort(places, kind="stable")
-            rare.extend(np.split(keys[order].view(np.int64), np.searchsorted(places[order], bounds[1:-1])))
             numbers, edges = at.tolist(), bounds.tolist()
             for row in range(last - first):
                 scores[first + row] = walk(numbers[edges[row] : edges[row + 1]])
-        return {"n_tokens": sizes, "known": known, "plain": plain, "score": scores, "rare": rare}
+        return {"n_tokens": sizes, "known": known, "plain": plain, "score": scores, "text": texts}
 
     return score
 
 
+def rare_changes(texts: DataFrame, entries: DataFrame, kept: list[np.ndarray], share: int, tokens: int) -> DataFrame:
+    """What the words and n-grams of one share that are not in ``kept`` add to each text (``row``, ``text``).
+
+    ``kept`` has sorted hashes for each order.  Texts send their hashes packed by
+    bucket, where they meet the ``entries`` of the model (``key``, ``word``,
+    ``plain``, ``change``).
+    """
+    bits = _bucket_bits(tokens, len(kept))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, batch in slices(batches, 1):
+            rows = part.column(0).to_numpy()
+            for start, _, words, bounds in _tokens(batch):
+                owner = np.repeat(rows[start : start + len(bounds) - 1], np.diff(bounds))
+                every = [(np.arange(len(words)), words), *((places, keys) for _, places, _, _, keys in _grams(words, bounds, len(kept)))]
+                for (places, keys), known in zip(every, kept):
+                    inside = np.flatnonzero(keys >> np.uint64(64 - SHARE_BITS) == share)
+                    inside = inside[_located(keys[inside], known) < 0]
+                    for bucket, packed in _bucketed(share, bits, keys[inside], owner[places[inside]]):
+                        yield pa.RecordBatch.from_pylist([dict(zip(("bucket", "keys", "rows"), (bucket, *packed)))], sent)
+
+    def add(asked: pa.Table, model: pa.Table) -> pa.Table:
+        keys, rows = _unpacked(asked, "keys"), _unpacked(asked, "rows", np.int64)
+        table = model["key"].to_numpy().view(np.uint64)
+        order = np.argsort(table)
+        at = _located(keys, table[order])
+        rows, at = rows[at >= 0], order[at[at >= 0]]
+        rows, number = np.unique(rows, return_inverse=True)
+        sums = [np.bincount(number, model[name].to_numpy()[at], len(rows)).astype(float) for name in ("word", "plain", "change")]
+        return pa.table([pa.array(rows), *map(pa.array, sums)], names=["row", "seen", "plain", "change"])
+
+    sent = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("rows", pa.binary())])
+    asked = texts.mapInArrow(send, "bucket int, keys binary, rows binary").groupBy("bucket")
+    own = entries.where(_share("key") == share).withColumn("bucket", F.shiftrightunsigned("key", 64 - bits).cast("int"))
+    found = asked.cogroup(own.groupBy("bucket")).applyInArrow(add, "row long, seen double, plain double, change double")
+    return found.groupBy("row").agg(*[F.sum(name).alias(name) for name in ("seen", "plain", "change")])
+
+
 def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], order: int = ORDER) -> DataFrame:
     """Log10 probabilities of all texts under a model of the texts of ``training``.
 
@@ -249,25 +337,29 @@ def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], orde
     ``base_score`` (single words, add-one) and ``score`` (the automaton).  Null
     and empty texts consist of the end token alone.
     """
-    texts = training.select("text")
-    counts = staged(word_counts(texts), "word-counts")
+    spark, texts = documents.sparkSession, training.select("text")
+    counts, counts_path = staged_parts(spark, [word_counts(texts)], "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = tokens + distinct + 1
-    levels = model_levels(counts, staged(gram_counts(texts, order), "gram-counts"), total, order)
+    grams, grams_path = staged_parts(spark, (gram_counts(texts, share, tokens, order) for share in range(SHARES)), "gram-counts")
+    levels = model_levels(counts, grams, total, order)
     orders = [frequent_grams(levels[0], frequent_count(counts))]
-    for level in levels[1:]:
+    for size, level in enumerate(levels[1:], 2):
         # No more than KEPT_GRAMS can be as frequent, and their parts are too.
-        orders.append(frequent_grams(level, max(LEAST_COUNT, tokens / KEPT_GRAMS), orders[-1]))
-    fields = "n_tokens long, known long, plain double, score double, rare array<long>"
+        orders.append(frequent_grams(level, max(LEAST_COUNT, tokens / KEPT_GRAMS), grams.where(F.col("size") == size), orders[-1]))
+    for path in (counts_path, grams_path):
+        remove_staged(spark, path)
+    fields = "n_tokens long, known long, plain double, score double, text binary"
     read = annotated(documents, "text", keep, "read", fields, lambda: _reader(orders))
-    read = staged(read.withColumn("row", F.monotonically_increasing_id()), "read-texts")
+    read, _ = staged_parts(spark, [read.withColumn("row", F.monotonically_increasing_id())], "read-texts")
     # What each word or n-gram outside the automaton adds to both scores.
-    change = F.log10("gain") + F.log10("left")
-    entries = levels[0].select("key", F.lit(1).alias("word"), F.log10("chance").alias("plain"), change.alias("change"))
+    entries = levels[0].select("key", F.lit(1.0).alias("word"), F.log10("chance").alias("plain"), "change")
     for level in levels[1:]:
-        entries = entries.unionAll(level.select("key", F.lit(0), F.lit(0.0), change))
-    rare = read.select("row", F.explode("read.rare").alias("key")).join(entries, "key").groupBy("row").agg(
-        F.sum("word").alias("seen"), F.sum("plain").alias("plain"), F.sum("change").alias("change"))
+        entries = entries.unionAll(level.select("key", F.lit(0.0), F.lit(0.0), "change"))
+    kept = [grams.keys for grams in orders]
+    stored = read.select("row", F.col("read.text").alias("text"))
+    rare, _ = staged_parts(spark, (rare_changes(stored, entries, kept, share, tokens) for share in range(SHARES)), "rare-changes")
+    rare = rare.groupBy("row").agg(F.sum("seen").cast("long").alias("seen"), F.sum("plain").alias("plain"), F.sum("change").alias("change"))
     both = read.join(rare, "row", "left")
     known = F.col("read.known") + F.coalesce("seen", F.lit(0))
     unseen = (F.col("read.n_tokens") - known) * F.lit(-math.log10(total))

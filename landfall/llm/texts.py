@@ -53,6 +53,14 @@ def paired(left: np.ndarray, right: np.ndarray, salt: int = 0) -> np.ndarray:
     return mixed(left * np.uint64(0xD6E8FEB86659FD93) + right + np.uint64(salt))
 
 
+def unpaired(pairs: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The right hashes of pairs hashed by :func:`paired`, given the left ones."""
+    for shift, factor in ((31, 0x94D049BB133111EB), (27, 0xBF58476D1CE4E5B9), (30, 1)):
+        pairs = pairs ^ (pairs >> np.uint64(shift)) ^ (pairs >> np.uint64(2 * shift))
+        pairs = pairs * np.uint64(pow(factor, -1, 1 << 64))
+    return pairs - left * np.uint64(0xD6E8FEB86659FD93)
+
+
 def _raised(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2^64, for ``size`` positions."""
     if not _powers or len(_powers["up"]) < size:

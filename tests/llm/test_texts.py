@@ -1,9 +1,11 @@
 """Operators that read one text at a time; all texts are made up for the tests."""
 
 import math
+import random
 import re
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import pytest
 
@@ -140,3 +142,17 @@ def test_scores_equal_a_plain_backoff_model_that_sums_to_one(spark, filler):
         assert row.score == pytest.approx(sum(math.log10(chance(tuple(words[max(at - 2, 0) : at]), word)) for at, word in enumerate(words)))
         assert row.base_score == pytest.approx(sum(math.log10(chance((), word)) for word in words))
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), len(words), total)
+
+
+def stored_bytes(spark):
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    return sum(file.stat().st_size for file in root.rglob("*") if file.is_file())
+
+
+def test_scoring_stores_less_than_a_hash_for_each_ngram(spark):
+    # Words made up for the test; hardly any n-gram of them occurs twice.
+    draw = random.Random(1)
+    frame = docs(spark, [" ".join(f"w{draw.randrange(2000)}" for _ in range(20_000)) for _ in range(5)])
+    before = stored_bytes(spark)
+    backoff.score_texts(frame, frame, ["doc_id"])
+    assert 0 < stored_bytes(spark) - before < 100_000 * 8
