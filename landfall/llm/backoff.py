@@ -5,8 +5,8 @@ twice belongs to the model, however large the corpus.  An arc reads a word at it
 smoothed probability, and where a state has no arc for the next word, its failure
 arc leads to a shorter history at the cost of the backoff weight.
 
-The most frequent n-grams are kept in every task as states and arcs, and each text
-is read once from left to right.  The other n-grams and the rare words stay in
+The most frequent n-grams are kept in every task as states and arcs, which read many
+texts side by side.  The other n-grams and the rare words stay in
 stored tables.  What an arc changes about a text's score depends on its n-gram
 alone, so these changes are joined to the texts and added.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.staging import remove_staged, staged_parts
-from landfall.llm.texts import SPACED, annotated, paired, remainder, slices, unpaired, word_groups
+from landfall.llm.texts import SPACED, annotated, hash_order, mixed, paired, remainder, slices, unpaired, word_groups
 
 ORDER = 3
 # An n-gram belongs to the model from this count on.
@@ -36,6 +36,8 @@ SHARE_BITS = 2
 SHARES = 1 << SHARE_BITS
 # About how many n-grams meet in one bucket.
 BUCKET_GRAMS = 1 << 20
+# About how many bytes of text a word takes, to estimate the number of words before they are counted.
+WORD_BYTES = 6
 DISCOUNT = 0.75
 END = np.uint64(0)
 
@@ -82,18 +84,6 @@ def _grams(words: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[tuple[
         yield size, places, first, last, keys
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """How often every word (by hash, ``key``) and the end token occur: ``n``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, batch in slices(batches, 0):
-            for _, _, words, _ in _tokens(batch):
-                keys, counts = np.unique(words, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
-
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
 def _share(key: str) -> Column:
     """The share of all hashes that a hash belongs to."""
     return F.shiftrightunsigned(key, 64 - SHARE_BITS)
@@ -104,15 +94,22 @@ def _bucket_bits(tokens: int, order: int) -> int:
     return min(SHARE_BITS + (order * tokens // (BUCKET_GRAMS << SHARE_BITS)).bit_length(), 31)
 
 
-def _bucketed(share: int, bits: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
-    """The entries of one share, packed by bucket: (bucket, bytes of the keys and of each column)."""
-    inside = np.flatnonzero(keys >> np.uint64(64 - SHARE_BITS) == share)
-    buckets = (keys[inside] >> np.uint64(64 - bits)).astype(np.int64) - (share << (bits - SHARE_BITS))
-    inside = inside[np.argsort(buckets.astype(np.uint16) if bits - SHARE_BITS <= 16 else buckets, kind="stable")]
-    ends = np.cumsum(np.bincount(buckets, minlength=1))
-    for bucket in np.unique(buckets).tolist():
-        part = inside[ends[bucket - 1] if bucket else 0 : ends[bucket]]
-        yield (share << (bits - SHARE_BITS)) + bucket, [column[part].tobytes() for column in (keys, *columns)]
+def _in_share(keys: np.ndarray, share: int) -> np.ndarray:
+    """Places of the hashes that belong to one share."""
+    return np.flatnonzero(keys >> np.uint64(64 - SHARE_BITS) == share)
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal neighbours starts."""
+    return np.flatnonzero(np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]]))
+
+
+def _bucketed(bits: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
+    """Entries in the order of their buckets, packed by bucket: (bucket, bytes of the keys and of each column)."""
+    buckets = keys >> np.uint64(64 - bits)
+    starts = _runs(buckets)
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
+        yield int(buckets[start]), [column[start:end].tobytes() for column in (keys, *columns)]
 
 
 def _unpacked(table: pa.Table, name: str, kind: type = np.uint64) -> np.ndarray:
@@ -120,32 +117,37 @@ def _unpacked(table: pa.Table, name: str, kind: type = np.uint64) -> np.ndarray:
 
 
 def gram_counts(texts: DataFrame, share: int, tokens: int, order: int = ORDER, least: int = LEAST_COUNT) -> DataFrame:
-    """The n-grams of one share, from two words on, that occur at least ``least`` times.
+    """The words of one share, and its n-grams from two words on that occur at least ``least`` times.
 
     ``key`` is the n-gram's hash, ``first`` and ``last`` are those of the n-gram
-    without its last and without its first word.  Each group of texts sends its
-    distinct n-grams packed by bucket, not as rows.
+    without its last and without its first word (no meaning for single words).  Each
+    group of texts sends its distinct n-grams packed by bucket, not as rows.
     """
     bits = _bucket_bits(tokens, order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, batch in slices(batches, 0):
             for _, _, words, bounds in _tokens(batch):
-                for size, _, first, _, keys in _grams(words, bounds, order):
-                    inside = np.flatnonzero(keys >> np.uint64(64 - SHARE_BITS) == share)
-                    keys, at, counts = np.unique(keys[inside], return_index=True, return_counts=True)
-                    for bucket, packed in _bucketed(share, bits, keys, first[inside[at]], counts):
+                every = [(1, words, words), *((size, first, keys) for size, _, first, _, keys in _grams(words, bounds, order))]
+                for size, first, keys in every:
+                    inside = _in_share(keys, share)
+                    inside = inside[hash_order(keys[inside])]
+                    keys = keys[inside]
+                    starts = _runs(keys)
+                    counts = np.diff(starts, append=len(keys))
+                    for bucket, packed in _bucketed(bits, keys[starts], first[inside[starts]], counts):
                         yield pa.RecordBatch.from_pylist([dict(zip(("size", "bucket", "keys", "first", "n"), (size, bucket, *packed)))], sent)
 
     def merge(table: pa.Table) -> pa.Table:
+        size = table["size"][0].as_py()
         keys, first, counts = _unpacked(table, "keys"), _unpacked(table, "first"), _unpacked(table, "n", np.int64)
-        order = np.argsort(keys)
+        order = hash_order(keys)
         keys = keys[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        starts = _runs(keys)
         counts = np.add.reduceat(counts[order], starts)
-        kept = counts >= least
+        kept = counts >= (least if size > 1 else 1)
         keys, first = keys[starts[kept]], first[order[starts[kept]]]
-        columns = [np.full(len(keys), table["size"][0].as_py(), np.int32), *(part.view(np.int64) for part in (keys, first, unpaired(keys, first))), counts[kept]]
+        columns = [np.full(len(keys), size, np.int32), *(part.view(np.int64) for part in (keys, first, unpaired(keys, first))), counts[kept]]
         return pa.table([pa.array(column) for column in columns], names=["size", "key", "first", "last", "n"])
 
     sent = pa.schema([("size", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary()), ("first", pa.binary()), ("n", pa.binary())])
@@ -153,7 +155,7 @@ def gram_counts(texts: DataFrame, share: int, tokens: int, order: int = ORDER, l
     return packed.groupBy("size", "bucket").applyInArrow(merge, "size int, key long, first long, last long, n long")
 
 
-def model_levels(words: DataFrame, grams: DataFrame, total: int, order: int = ORDER, discount: float = DISCOUNT) -> list[DataFrame]:
+def model_levels(grams: DataFrame, total: int, order: int = ORDER, discount: float = DISCOUNT) -> list[DataFrame]:
     """Stored tables of the words and of the n-grams of each order, with interpolated absolute discounting.
 
     ``chance`` is the probability of the last word after the others, ``left`` what
@@ -161,34 +163,29 @@ def model_levels(words: DataFrame, grams: DataFrame, total: int, order: int = OR
     ``left`` and of the factor by which ``chance`` exceeds the probability without
     this n-gram.  The probabilities of all words after any history sum to one.
     """
-    spark = words.sparkSession
-
-    def longer(share: int) -> DataFrame:
-        # An n-gram and its history are in the same share by the history's hash.
-        histories = levels[-1].where(_share("key") == share).select(F.col("key").alias("first"), F.col("n").alias("seen"), "left")
-        endings = levels[-1].select(F.col("key").alias("last"), F.col("chance").alias("shorter"))
-        own = grams.where((F.col("size") == size) & (_share("first") == share)).drop("size")
-        lower = F.col("left") * F.col("shorter")
-        chance = (F.col("n") - discount) / F.col("seen") + lower
-        return own.join(histories, "first").join(endings, "last").select("key", "n", chance.alias("chance"), (chance / lower).alias("gain"))
-
-    def with_left(level: DataFrame) -> DataFrame:
+    levels: list[DataFrame] = []
+
+    def level(size: int, half: int) -> DataFrame:
+        own = grams.where((F.col("size") == size) & (F.shiftrightunsigned("key", 63) == half)).select("key", "first", "last", "n")
+        if levels:
+            histories = levels[-1].where("left < 1").select(F.col("key").alias("first"), F.col("n").alias("seen"), "left")
+            # What an n-gram ends with occurs at least as often.
+            endings = levels[-1].where(F.col("n") >= LEAST_COUNT).select(F.col("key").alias("last"), F.col("chance").alias("shorter"))
+            lower = F.col("left") * F.col("shorter")
+            chance = (F.col("n") - discount) / F.col("seen") + lower
+            made = own.join(histories, "first").join(endings, "last").select("key", "n", chance.alias("chance"), (chance / lower).alias("gain"))
+        else:
+            made = own.select("key", "n", ((F.col("n") + 1) / F.lit(float(total))).alias("chance"), F.lit(1.0).alias("gain"))
         left = F.lit(1.0)
         if size < order:
-            level = level.join(used, "key", "left")
+            continued = grams.where((F.col("size") == size + 1) & (F.shiftrightunsigned("first", 63) == half)).groupBy(F.col("first").alias("key"))
+            made = made.join(continued.agg(F.sum(F.col("n") - discount).alias("used")), "key", "left")
             left = F.greatest(1 - F.coalesce("used", F.lit(0.0)) / F.col("n"), F.lit(1e-12))
-        return level.select("key", "n", "chance", left.alias("left"), (F.log10("gain") + F.log10(left)).alias("change"))
+        return made.select("key", "n", "chance", left.alias("left"), (F.log10("gain") + F.log10(left)).alias("change"))
 
-    levels: list[DataFrame] = []
     for size in range(1, order + 1):
-        if size < order:
-            continued = grams.where(F.col("size") == size + 1).groupBy(F.col("first").alias("key"))
-            used, path = staged_parts(spark, [continued.agg(F.sum(F.col("n") - discount).alias("used"))], "continued")
-        single = words.select("key", "n", ((F.col("n") + 1) / F.lit(float(total))).alias("chance"), F.lit(1.0).alias("gain"))
-        parts = map(longer, range(SHARES)) if levels else [single]
-        levels.append(staged_parts(spark, map(with_left, parts), f"model-{size}")[0])
-        if size < order:
-            remove_staged(spark, path)
+        # Half of the hashes at a time, which bounds what is shuffled at once.
+        levels.append(staged_parts(grams.sparkSession, [level(size, half) for half in (0, 1)], f"model-{size}")[0])
     return levels
 
 
@@ -224,69 +221,87 @@ def frequent_grams(level: DataFrame, least: float, grams: DataFrame | None = Non
 class Automaton(NamedTuple):
     """State 0 knows no history; ``after`` has the state behind each single word.
 
-    ``arcs`` leads from (state << 32 | word) to (log10 probability, next state);
-    without an arc, ``failure`` has the state to go on from and ``backoff`` its cost.
+    The sorted ``arcs`` (state << 32 | word) read a word at log10 probability
+    ``chance`` and lead to the state ``following``; without an arc, ``failure`` has
+    the state to go on from and ``backoff`` its cost.
     """
 
-    arcs: dict[int, tuple[float, int]]
-    failure: list[int]
-    backoff: list[float]
-    after: list[int]
+    arcs: np.ndarray
+    chance: np.ndarray
+    following: np.ndarray
+    failure: np.ndarray
+    backoff: np.ndarray
+    after: np.ndarray
 
 
 def build_automaton(orders: list[Grams]) -> Automaton:
     """States for all histories among the kept words and n-grams, arcs for the n-grams."""
-    failure, backoff = [0], [0.0]
-    arcs: dict[int, tuple[float, int]] = {}
+    failure, backoff, count = [np.zeros(1, np.int64)], [np.zeros(1)], 1
+    arcs, chance = [np.zeros(0, np.int64)], [np.zeros(0)]
     states: list[np.ndarray] = []  # for each gram, the state of its longest end that is a history
     for grams in orders:
         shorter = states[-1][grams.ending] if states else np.zeros(len(grams.keys), np.int64)
-        state = shorter.copy()
         used = np.flatnonzero(grams.backoff < 0)
-        state[used] = len(failure) + np.arange(len(used))
-        failure.extend(shorter[used].tolist())
-        backoff.extend(grams.backoff[used].tolist())
+        state = shorter.copy()
+        state[used] = count + np.arange(len(used))
+        count += len(used)
+        failure.append(shorter[used])
+        backoff.append(grams.backoff[used])
         if states:
-            keys = (states[-1][grams.history] << 32) | grams.word
-            arcs.update(zip(keys.tolist(), zip(grams.chance.tolist(), state.tolist())))
+            arcs.append((states[-1][grams.history] << 32) | grams.word)
+            chance.append(grams.chance)
         states.append(state)
-    return Automaton(arcs, failure, backoff, states[0].tolist())
+    keys = np.concatenate(arcs)
+    order = np.argsort(keys)
+    following = np.concatenate([arcs[0], *states[1:]])
+    return Automaton(keys[order], np.concatenate(chance)[order], following[order], np.concatenate(failure), np.concatenate(backoff), states[0])
+
+
+def read_words(automaton: Automaton, single: np.ndarray, words: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
+    """The log10 probability at which the automaton reads each word; -1 stands for a word it lacks.
+
+    All texts (at ``starts``) are read side by side.  The state before a word depends
+    on the few words before it alone: after each round, histories are a word longer.
+    """
+    known = words >= 0
+    alone = np.zeros(len(words))
+    alone[known] = single[words[known]]
+    state = np.zeros(len(words), np.int64)
+    state[known] = automaton.after[words[known]]
+    behind, read = state, alone  # without any history
+    for _ in range(1, order):
+        before = np.concatenate([[0], state[:-1]])
+        before[starts] = 0
+        state, read, cost = behind.copy(), alone.copy(), np.zeros(len(words))
+        places = np.flatnonzero(before)
+        before = before[places]
+        while len(places):
+            arc = _located((before << 32) | words[places], automaton.arcs)
+            found = arc >= 0
+            read[places[found]] = automaton.chance[arc[found]]
+            state[places[found]] = automaton.following[arc[found]]
+            places, before = places[~found], before[~found]
+            cost[places] += automaton.backoff[before]
+            before = automaton.failure[before]
+            places, before = places[before > 0], before[before > 0]
+        read += cost
+    return read
 
 
 def _reader(orders: list[Grams]):
-    arcs, failure, backoff, after = build_automaton(orders)
-    base = orders[0].chance
-    single = base.tolist()
-    find = arcs.get
-
-    def walk(words: list[int]) -> float:
-        total, state = 0.0, 0
-        for word in words:
-            while state:
-                arc = find(state << 32 | word)
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = failure[state]
-            else:
-                if word >= 0:
-                    total += single[word]
-                    state = after[word]
-        return total
+    automaton = build_automaton(orders)
+    single = orders[0].chance
 
     def score(texts: list[bytes | None]) -> dict[str, object]:
         sizes, known = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         plain, scores = np.zeros(len(texts)), np.zeros(len(texts))
         for first, last, words, bounds in _tokens(texts):
             at = _located(words, orders[0].keys)
+            starts = bounds[:-1]
             sizes[first:last] = np.diff(bounds)
-            known[first:last] = np.add.reduceat(at >= 0, bounds[:-1], dtype=np.int64)
-            plain[first:last] = np.add.reduceat(np.where(at >= 0, base[at] if len(base) else 0.0, 0.0), bounds[:-1])
-            numbers, edges = at.tolist(), bounds.tolist()
-            for row in range(last - first):
-                scores[first + row] = walk(numbers[edges[row] : edges[row + 1]])
+            known[first:last] = np.add.reduceat(at >= 0, starts, dtype=np.int64)
+            plain[first:last] = np.add.reduceat(np.where(at >= 0, single[at] if len(single) else 0.0, 0.0), starts)
+            scores[first:last] = np.add.reduceat(read_words(automaton, single, at, starts, len(orders)), starts)
         return {"n_tokens": sizes, "known": known, "plain": plain, "score": scores, "text": texts}
 
     return score
@@ -308,20 +323,25 @@ def rare_changes(texts: DataFrame, entries: DataFrame, kept: list[np.ndarray], s
                 owner = np.repeat(rows[start : start + len(bounds) - 1], np.diff(bounds))
                 every = [(np.arange(len(words)), words), *((places, keys) for _, places, _, _, keys in _grams(words, bounds, len(kept)))]
                 for (places, keys), known in zip(every, kept):
-                    inside = np.flatnonzero(keys >> np.uint64(64 - SHARE_BITS) == share)
+                    inside = _in_share(keys, share)
                     inside = inside[_located(keys[inside], known) < 0]
-                    for bucket, packed in _bucketed(share, bits, keys[inside], owner[places[inside]]):
+                    # Rows stay in order inside a bucket, which packs them closer.
+                    buckets = (keys[inside] << np.uint64(SHARE_BITS)) >> np.uint64(64 + SHARE_BITS - bits)
+                    inside = inside[np.argsort(buckets.astype(np.uint16) if bits - SHARE_BITS <= 16 else buckets, kind="stable")]
+                    for bucket, packed in _bucketed(bits, keys[inside], owner[places[inside]]):
                         yield pa.RecordBatch.from_pylist([dict(zip(("bucket", "keys", "rows"), (bucket, *packed)))], sent)
 
     def add(asked: pa.Table, model: pa.Table) -> pa.Table:
         keys, rows = _unpacked(asked, "keys"), _unpacked(asked, "rows", np.int64)
         table = model["key"].to_numpy().view(np.uint64)
-        order = np.argsort(table)
+        order = hash_order(table)
         at = _located(keys, table[order])
         rows, at = rows[at >= 0], order[at[at >= 0]]
-        rows, number = np.unique(rows, return_inverse=True)
-        sums = [np.bincount(number, model[name].to_numpy()[at], len(rows)).astype(float) for name in ("word", "plain", "change")]
-        return pa.table([pa.array(rows), *map(pa.array, sums)], names=["row", "seen", "plain", "change"])
+        order = hash_order(mixed(rows.view(np.uint64)))
+        rows, at = rows[order], at[order]
+        starts = _runs(rows)
+        sums = [np.add.reduceat(model[name].to_numpy()[at], starts) if len(rows) else np.zeros(0) for name in ("word", "plain", "change")]
+        return pa.table([pa.array(rows[starts]), *map(pa.array, sums)], names=["row", "seen", "plain", "change"])
 
     sent = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("rows", pa.binary())])
     asked = texts.mapInArrow(send, "bucket int, keys binary, rows binary").groupBy("bucket")
@@ -338,17 +358,17 @@ def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], orde
     and empty texts consist of the end token alone.
     """
     spark, texts = documents.sparkSession, training.select("text")
-    counts, counts_path = staged_parts(spark, [word_counts(texts)], "word-counts")
+    held = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    grams, grams_path = staged_parts(spark, (gram_counts(texts, share, held // WORD_BYTES, order) for share in range(SHARES)), "gram-counts")
+    counts = grams.where("size = 1")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = tokens + distinct + 1
-    grams, grams_path = staged_parts(spark, (gram_counts(texts, share, tokens, order) for share in range(SHARES)), "gram-counts")
-    levels = model_levels(counts, grams, total, order)
+    levels = model_levels(grams, total, order)
     orders = [frequent_grams(levels[0], frequent_count(counts))]
     for size, level in enumerate(levels[1:], 2):
         # No more than KEPT_GRAMS can be as frequent, and their parts are too.
         orders.append(frequent_grams(level, max(LEAST_COUNT, tokens / KEPT_GRAMS), grams.where(F.col("size") == size), orders[-1]))
-    for path in (counts_path, grams_path):
-        remove_staged(spark, path)
+    remove_staged(spark, grams_path)
     fields = "n_tokens long, known long, plain double, score double, text binary"
     read = annotated(documents, "text", keep, "read", fields, lambda: _reader(orders))
     read, _ = staged_parts(spark, [read.withColumn("row", F.monotonically_increasing_id())], "read-texts")

@@ -43,9 +43,24 @@ _powers: dict[str, np.ndarray] = {}
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers over all bits (the splitmix64 finalizer)."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """Places of hashes in ascending order.
+
+    Sorting numbers that hold a hash's leading bits and its place is several times as
+    fast as ``argsort``, which then only settles hashes that agree in these bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)) & low).astype(np.int64)
+    found = hashes[order]
+    return order if np.all(found[1:] >= found[:-1]) else order[np.argsort(found, kind="stable")]
 
 
 def paired(left: np.ndarray, right: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -84,7 +99,10 @@ def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """One hash for each run of bytes; equal runs have equal hashes wherever they stand."""
     up, down = _raised(len(codes) + 1)
     total = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * up[: len(codes)], out=total[1:])
+    values = codes.astype(np.uint64)
+    values += np.uint64(1)
+    values *= up[: len(codes)]
+    np.cumsum(values, out=total[1:])
     return mixed((total[ends] - total[starts]) * down[starts])
 
 

@@ -7,9 +7,11 @@ from collections import Counter
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from landfall.llm import articles, backoff, language, licences, toxicity
+from landfall.llm.texts import hash_order
 
 EN, DE = "the cat and the dog are in the house with the children ", "der hund und die katze sind in dem haus mit den kindern "
 ODD = [None, "", " \n\t", "12 34 !!", "★", "a", "ab cd", EN * 3000]
@@ -144,6 +146,15 @@ def test_scores_equal_a_plain_backoff_model_that_sums_to_one(spark, filler):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), len(words), total)
 
 
+def test_hashes_that_agree_in_their_leading_bits_are_ordered():
+    # Numbers made up for the test: pairs, triples and single ones that differ in the last bits only.
+    draw = np.random.default_rng(1)
+    hashes = (draw.integers(0, 4, 5000, np.uint64) << np.uint64(62)) | draw.integers(0, 3000, 5000, np.uint64)
+    order = hash_order(hashes)
+    assert sorted(order.tolist()) == list(range(5000)) and hashes[order].tolist() == sorted(hashes.tolist())
+    assert hash_order(hashes[:0]).tolist() == [] and hash_order(hashes[:1]).tolist() == [0]
+
+
 def stored_bytes(spark):
     root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     return sum(file.stat().st_size for file in root.rglob("*") if file.is_file())
