@@ -109,6 +109,25 @@ def test_clean_stream_takes_one_number_with_different_fields(spark, tmp_folder):
     assert rows(got) == [(1, "NYC", "B2"), (1, "POM", "B2")]
 
 
+def test_clean_stream_remembers_keys_as_bits(spark, tmp_folder):
+    chk = f"{tmp_folder}/chk"
+    raw = arrivals_df(spark, [(f"{n}.0", "NYC", "1.0", "B2") for n in range(1000)])
+    feed(raw, f"{tmp_folder}/src", 2)
+    assert clean_arrivals_stream(spark, f"{tmp_folder}/src", f"{tmp_folder}/out", chk, max_files_per_trigger=1).count() == 1000
+    assert spark.read.parquet(f"{chk}-seen/version=1").count() == 16
+    assert not os.path.exists(f"{chk}/state")
+
+
+def test_clean_stream_compares_keys_without_a_number(spark, tmp_folder):
+    # Keys made up for the test.
+    src, out, chk = f"{tmp_folder}/src", f"{tmp_folder}/out", f"{tmp_folder}/chk"
+    feed(arrivals_df(spark, [("a", "NYC", "1.0", "B2"), ("b", "POM", "3.0", "B2"), ("c", "POM", "3.0", "B2")]), src, 1)
+    assert rows(clean_arrivals_stream(spark, src, out, chk)) == [(None, "NYC", "B2")]
+    feed(arrivals_df(spark, [("b", "NYC", "3.0", "B2"), ("d", "NYC", "1.0", "B2")]), src, 1)
+    with pytest.raises(StreamingQueryException, match="(?s)observed=1, example=b.*check_name=distinct_rows, observed=1"):
+        clean_arrivals_stream(spark, src, out, chk)
+
+
 def test_streams_keep_only_the_latest_two_versions(spark, tmp_folder):
     ports, temps = parse_port_lines(ports_df(spark)), city_temperature_stats(temperatures_df(spark))
     feed(arrivals_df(spark), f"{tmp_folder}/arrivals", 4)
